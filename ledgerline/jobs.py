@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import clean, versions
-from ledgerline.plans import counters, reports, tracked
+from ledgerline.plans import audits, counters, history, reports, tracked
 from ledgerline.sources.tables import RawTables
 
 
@@ -177,3 +177,133 @@ def idle_day_fees(spark: SparkSession, folder: str) -> DataFrame:
 def commission_guard_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Rows where the commission guard overrode the formula value."""
     return reports.commission_guard_hits(_tables(spark, folder))
+
+
+# Audits ---------------------------------------------------------------------------
+
+def validate_feed_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Quarantine report of malformed feed cells, written as a table and read back."""
+    from ledgerline.sources.sinks import write_table
+    return write_table(audits.bad_feed_cells(_tables(spark, folder)), output, "feed_quarantine")
+
+
+def validate_deal_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of every deals delivery: missing Default, NULL, disallowed or conflicting rules."""
+    return audits.deal_rule_problems(_tables(spark, folder))
+
+
+def standardize_operators(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current operator spelling with its standard codes and row count."""
+    return audits.standardize_operators(_tables(spark, folder))
+
+
+def unmapped_operators(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator spellings with no alias, with the rows and earnings they carry."""
+    return audits.unmapped_operators(_tables(spark, folder))
+
+
+def unknown_click_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Click brands the brand map does not route to a source."""
+    return audits.unknown_click_brands(_tables(spark, folder))
+
+
+def sources_on_default_deal(spark: SparkSession, folder: str) -> DataFrame:
+    """Active sources priced by the Default rule, with a near-miss deals key."""
+    return audits.sources_on_default_deal(_tables(spark, folder))
+
+
+def conflicting_deal_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals keys holding several formulas, and which one applies."""
+    return audits.conflicting_deal_rules(_tables(spark, folder))
+
+
+def duplicate_click_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """(date, source) pairs with several click rows."""
+    return audits.duplicate_click_keys(_tables(spark, folder))
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: reach of the data and lateness of deliveries."""
+    return audits.feed_freshness(_tables(spark, folder))
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows dated before their file's day."""
+    return audits.late_rows(_tables(spark, folder))
+
+
+def duplicate_counter_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Series-days with several counter readings."""
+    return audits.duplicate_counter_readings(_tables(spark, folder))
+
+
+def series_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Counter series with their span and missing days."""
+    return audits.series_keys(_tables(spark, folder))
+
+
+def monthly_counter_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest reading per month, operator spelling and source."""
+    return audits.monthly_counter_peaks(_tables(spark, folder))
+
+
+def counter_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings below the previous reading of their series."""
+    return audits.counter_resets(_tables(spark, folder))
+
+
+def counter_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing readings per series and whether the fill repairs them."""
+    return audits.counter_gaps(_tables(spark, folder))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected feed files: previous against current delivery."""
+    return audits.correction_impact(_tables(spark, folder))
+
+
+def duplicate_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads that repeat the previous load of their file exactly."""
+    return audits.duplicate_loads(_tables(spark, folder))
+
+
+def empty_current_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose current load is empty."""
+    return audits.empty_current_files(_tables(spark, folder))
+
+
+def raw_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per raw table by lineage status."""
+    return audits.raw_table_audit(_tables(spark, folder))
+
+
+def lineage_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose load is missing from the log or belongs to another dataset."""
+    return audits.lineage_integrity(_tables(spark, folder))
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between the two newest deliveries of each lookup."""
+    return audits.snapshot_changes(_tables(spark, folder))
+
+
+# Restatements ---------------------------------------------------------------------
+
+def alias_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly operator earnings under the previous and newest alias delivery."""
+    return history.alias_change_impact(_tables(spark, folder))
+
+
+def brand_map_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly clicks per source under the previous and newest brand map."""
+    return history.brand_map_change_impact(_tables(spark, folder))
+
+
+def deal_repricing_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly method-1 commission under the previous and newest deals."""
+    return history.deal_repricing_impact(_tables(spark, folder))
+
+
+def commission_as_of(spark: SparkSession, folder: str, cutoff: str = "2024-03-15 00:00:00") -> DataFrame:
+    """The final daily report as it stood at ``cutoff``."""
+    return history.commission_as_of(_tables(spark, folder), cutoff)

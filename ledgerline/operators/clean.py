@@ -47,6 +47,11 @@ def _fail_on_malformed(frame: DataFrame, dataset: str) -> DataFrame:
     return frame.where(F.when(row_is_valid(dataset), F.lit(True)).otherwise(F.raise_error(message)))
 
 
+def typed_feed(tables: RawTables, dataset: str) -> DataFrame:
+    """Current rows of a feed with typed date and measures, ``file_id`` and ``file_name``."""
+    return tables.memo(("typed_feed", dataset), lambda: _typed_feed(tables, dataset))
+
+
 def _typed_feed(tables: RawTables, dataset: str) -> DataFrame:
     rows = _fail_on_malformed(current_rows(tables, dataset), dataset)
     rows = rows.withColumn("date", feed_date(feed_date_text(F.col("date"), F.col("file_name"))))
@@ -57,28 +62,28 @@ def _typed_feed(tables: RawTables, dataset: str) -> DataFrame:
 
 def clean_tracked(tables: RawTables) -> DataFrame:
     """Current tracked-earnings rows, typed; ``countryCode`` and ``file_id`` dropped."""
-    return tables.memo("clean_tracked", lambda: _typed_feed(tables, "tracked").select(
+    return tables.memo("clean_tracked", lambda: typed_feed(tables, "tracked").select(
         "date", "marketing_source", "operator", "country",
         "raw_earnings", "visits", "signups", "loaded_at"))
 
 
 def clean_manual(tables: RawTables) -> DataFrame:
     """Current manually entered earnings rows, typed, with their load id."""
-    return tables.memo("clean_manual", lambda: _typed_feed(tables, "manual").select(
+    return tables.memo("clean_manual", lambda: typed_feed(tables, "manual").select(
         "date", "marketing_source", "operator", "raw_earnings", "visits", "signups",
         "file_id", "loaded_at"))
 
 
 def clean_counters(tables: RawTables) -> DataFrame:
     """Current running-total readings, typed; each keeps its own date."""
-    return tables.memo("clean_counters", lambda: _typed_feed(tables, "counters").select(
+    return tables.memo("clean_counters", lambda: typed_feed(tables, "counters").select(
         "date", "marketing_source", "operator", "country", "total_earnings", "visits",
         "file_id"))
 
 
 def clean_clicks(tables: RawTables) -> DataFrame:
     """Current click rows per campaign brand and day, typed."""
-    return tables.memo("clean_clicks", lambda: _typed_feed(tables, "clicks").select(
+    return tables.memo("clean_clicks", lambda: typed_feed(tables, "clicks").select(
         "date", "brand", "clicks", "file_id", "loaded_at"))
 
 

@@ -69,7 +69,8 @@ def apply_rules(frame: DataFrame, deals: DataFrame,
 
     With ``strict`` the job fails when the deals have no Default row, or when
     a row's chosen formula is NULL, not allowed, or names a measure that is
-    not among ``variables``. Without it such rows get NULL.
+    not among ``variables``. Without it such rows get a NULL value and a
+    false ``rule_usable`` column tells them apart from NULL operands.
     """
     spark = frame.sparkSession
     rules = choose_rules(deals)
@@ -78,7 +79,8 @@ def apply_rules(frame: DataFrame, deals: DataFrame,
     if not default_rows:
         if strict:
             raise RuleError("the deals table has no Default rule")
-        return frame.withColumn(value_column, F.lit(None).cast("bigint"))
+        return frame.withColumns({value_column: F.lit(None).cast("bigint"),
+                                  "rule_usable": F.lit(False)})
 
     ordered = sorted((r["formula"] for r in checks if r["formula"] is not None))
     ids = {text: i for i, text in enumerate(ordered)}
@@ -118,6 +120,7 @@ def apply_rules(frame: DataFrame, deals: DataFrame,
                            F.coalesce(F.col(source), F.lit("NULL")))
         value = F.when(rule_ok, value).otherwise(F.raise_error(message).cast("bigint"))
     else:
-        value = F.when(rule_ok, value)
+        priced = priced.withColumn("rule_usable", rule_ok)
+        value = F.when(F.col("rule_usable"), value)
     return (priced.withColumn(value_column, value)
             .drop("_rule_key", "_rule_id", "_rule_usable", *operands.values()))

@@ -111,11 +111,18 @@ def daily_activity(tables: RawTables) -> DataFrame:
 
 
 def price_activity(activity: DataFrame, deals: DataFrame, strict: bool = True) -> DataFrame:
-    """Daily activity plus the formula value and the guarded commission."""
+    """Daily activity plus the formula value and the guarded commission.
+
+    Without ``strict``, rows whose rule cannot be used get a NULL commission
+    instead of failing the job.
+    """
     priced = apply_rules(activity, deals.select("marketing_source", "calc_formula"),
                          variables=("raw_earnings", "clicks", "signups"), strict=strict)
-    return priced.withColumn("commission",
-                             guard_commission(F.col("formula_value"), F.col("raw_earnings")))
+    commission = guard_commission(F.col("formula_value"), F.col("raw_earnings"))
+    if strict:
+        return priced.withColumn("commission", commission)
+    return (priced.withColumn("commission", F.when(F.col("rule_usable"), commission))
+            .drop("rule_usable"))
 
 
 def reported_commission_by_source(tables: RawTables, keep_value: bool = False) -> DataFrame:
