@@ -14,6 +14,7 @@ from ledgerline.functions.formulas import (
     extract_formula,
     formula_is_allowed,
     formula_names,
+    formula_text_is_allowed,
     paren_count,
 )
 from ledgerline.functions.money import (
@@ -27,6 +28,6 @@ from ledgerline.functions.money import (
 __all__ = [
     "DATE_PATTERN", "MEASURE_PATTERN", "feed_date", "feed_date_is_valid", "feed_date_text",
     "measure", "measure_is_valid", "FORMULA_PREFIX", "extract_formula", "formula_is_allowed",
-    "formula_names", "paren_count", "clamp_delta", "guard_commission", "month_start",
+    "formula_names", "formula_text_is_allowed", "paren_count", "clamp_delta", "guard_commission", "month_start",
     "null_safe_total", "sum_or_null",
 ]

@@ -10,6 +10,8 @@ comments, SQL text, division) can get through.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ _OPERAND = r"(raw_earnings|clicks|signups|[0-9]+)"
 _CHAIN = rf"{_OPERAND}( *[-+*] *{_OPERAND})*"
 # An innermost parenthesised group; each pass replaces all of them by 0.
 _GROUP = rf"\( *{_CHAIN} *\)"
-_FLAT = rf"^{_CHAIN}$"
+_FLAT = rf"^{_CHAIN}\z"
 
 
 def extract_formula(comments: Column) -> Column:
@@ -50,6 +52,24 @@ def formula_is_allowed(formula: Column, passes: int) -> Column:
     return reduced.rlike(_FLAT)
 
 
+def formula_text_is_allowed(text: str | None) -> bool:
+    """:func:`formula_is_allowed` for one formula held on the driver (same patterns)."""
+    if text is None:
+        return False
+    reduced = text.strip(" ")
+    while True:
+        step = re.sub(_GROUP, "0", reduced)
+        if step == reduced:
+            break
+        reduced = step
+    return re.fullmatch(_CHAIN, reduced) is not None
+
+
+def formula_text_names(text: str, variable: str) -> bool:
+    """True when a formula text mentions the given measure."""
+    return variable in text
+
+
 def formula_names(formula: Column, variable: str) -> Column:
     """True when an (allowed) formula mentions the given measure."""
     return F.instr(formula, variable) > 0

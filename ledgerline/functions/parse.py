@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 # A feed date after '/' is read as '-': year-month-day, optionally followed by
 # a space and an h:m:s time whose fields have one or two digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z"
 
 # A measure: optional minus and digits, surrounded by any number of spaces.
-MEASURE_PATTERN = r"^ *-?[0-9]+ *$"
+# (Patterns end in \z, not $, which in Java also matches before a final line break.)
+MEASURE_PATTERN = r"^ *-?[0-9]+ *\z"
 
 
 def feed_date_text(date: Column, file_name: Column) -> Column:

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, bound: int | None = None,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(frame)`` when it holds at most ``max_rows`` rows, else ``frame``.
 
-    The count stops early: only ``max_rows + 1`` rows are ever counted.
+    ``bound`` is a proven upper bound on the frame's rows, typically the row
+    count of the snapshot table it was derived from (read from Parquet
+    metadata, so free). Without it the frame is counted, stopping after
+    ``max_rows + 1`` rows. Beyond the limit the join stays a shuffled join.
     """
-    rows = frame.limit(max_rows + 1).count()
+    rows = bound if bound is not None else frame.limit(max_rows + 1).count()
     return F.broadcast(frame) if rows <= max_rows else frame
 
 

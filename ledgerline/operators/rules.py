@@ -5,25 +5,26 @@ every priced row the formula of its source applies, or else the ``Default``
 formula. Rules have no dates: the current deals price all of history.
 
 Spark-side design: the rule of each source is chosen with a grouped
-aggregate, joined onto the priced rows as a small integer formula id, and all
+aggregate and joined onto the priced rows as a small integer formula id; all
 formulas are evaluated by one ``CASE`` over that id, one branch per *distinct*
-formula text. Only the distinct formula texts reach the driver (to become
-expressions), and each one is checked by :func:`formula_is_allowed` first, so
-no unchecked text is ever parsed.
+formula text, inside generated code. Only the distinct formula texts reach the
+driver (one small collect), and each is checked by the allowed-formula
+patterns before Spark's expression parser sees it, so no unchecked text is
+ever parsed.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.formulas import (
     FORMULA_VARIABLES,
-    formula_is_allowed,
-    formula_names,
-    paren_count,
+    formula_text_is_allowed,
+    formula_text_names,
 )
 from ledgerline.operators.lookups import broadcast_if_small
 
@@ -45,25 +46,58 @@ def choose_rules(deals: DataFrame) -> DataFrame:
         .otherwise(F.min("calc_formula")).alias("formula"))
 
 
-def _formula_checks(rules: DataFrame, variables: tuple[str, ...]) -> DataFrame:
-    """Distinct formulas with ``allowed`` and ``usable`` (names only available measures)."""
-    passes = rules.agg(F.max(paren_count(F.col("formula")))).first()[0] or 0
-    allowed = F.coalesce(formula_is_allowed(F.col("formula"), passes), F.lit(False))
-    usable = allowed
-    for name in FORMULA_VARIABLES:
-        if name not in variables:
-            usable = usable & ~formula_names(F.col("formula"), name)
-    return (rules.select("formula").distinct()
-            .select("formula", allowed.alias("allowed"), usable.alias("usable")))
+@dataclass(frozen=True)
+class RuleBook:
+    """The chosen rule of every deals key, ready to join and evaluate.
 
+    ``keyed`` maps each non-Default key to a formula id (NULL for a NULL
+    formula); ``formulas[i]`` is the text of id ``i``.
+    """
+
+    keyed: DataFrame
+    formulas: tuple[str, ...]
+    has_default: bool
+    default_formula: str | None
+
+    def usable_ids(self, variables: tuple[str, ...]) -> list[int]:
+        """Ids of allowed formulas naming only the given measures."""
+        missing = [v for v in FORMULA_VARIABLES if v not in variables]
+        return [i for i, text in enumerate(self.formulas)
+                if formula_text_is_allowed(text) and not any(formula_text_names(text, v) for v in missing)]
+
+    @property
+    def default_id(self) -> int | None:
+        if self.default_formula is None:
+            return None
+        return self.formulas.index(self.default_formula)
+
+
+def rule_book(deals: DataFrame, bound: int | None = None) -> RuleBook:
+    """Choose the rule of every key of ``deals`` (``marketing_source``, ``calc_formula``).
+
+    ``bound`` is an upper bound on the deals rows (for the broadcast decision).
+    """
+    spark = deals.sparkSession
+    rules = choose_rules(deals)
+    rows = (rules.select("formula", (F.col("marketing_source") == DEFAULT_KEY).alias("is_default"))
+            .distinct().collect())
+    formulas = tuple(sorted({r["formula"] for r in rows if r["formula"] is not None}))
+    defaults = [r["formula"] for r in rows if r["is_default"]]
+    ids = spark.createDataFrame([(text, i) for i, text in enumerate(formulas)],
+                                "formula string, _rule_id int")
+    keyed = (rules.where(F.col("marketing_source") != DEFAULT_KEY)
+             .join(F.broadcast(ids), "formula", "left")
+             .select(F.col("marketing_source").alias("_rule_key"), "_rule_id"))
+    return RuleBook(broadcast_if_small(keyed, bound), formulas, bool(defaults),
+                    defaults[0] if defaults else None)
 
-def apply_rules(frame: DataFrame, deals: DataFrame,
+
+def apply_rules(frame: DataFrame, book: RuleBook,
                 variables: tuple[str, ...] = ("raw_earnings", "clicks", "signups"),
                 source: str = "marketing_source", strict: bool = True,
                 value_column: str = "formula_value") -> DataFrame:
     """Add the unguarded formula value of each row's rule as ``value_column`` (bigint).
 
-    ``deals`` holds ``marketing_source`` and ``calc_formula`` (see clean_deals).
     Operands are the row's ``variables`` in 64-bit integer arithmetic (an
     overflow fails rather than wraps); a NULL operand makes the value NULL.
 
@@ -72,47 +106,25 @@ def apply_rules(frame: DataFrame, deals: DataFrame,
     not among ``variables``. Without it such rows get a NULL value and a
     false ``rule_usable`` column tells them apart from NULL operands.
     """
-    spark = frame.sparkSession
-    rules = choose_rules(deals)
-    checks = _formula_checks(rules, variables).collect()
-    default_rows = rules.where(F.col("marketing_source") == DEFAULT_KEY).select("formula").collect()
-    if not default_rows:
+    if not book.has_default:
         if strict:
             raise RuleError("the deals table has no Default rule")
         return frame.withColumns({value_column: F.lit(None).cast("bigint"),
                                   "rule_usable": F.lit(False)})
-
-    ordered = sorted((r["formula"] for r in checks if r["formula"] is not None))
-    ids = {text: i for i, text in enumerate(ordered)}
-    usable = {text for text in ordered if next(r for r in checks if r["formula"] == text)["usable"]}
-    formula_ids = spark.createDataFrame(
-        [(text, ids[text], text in usable) for text in ordered],
-        "formula string, _rule_id int, _rule_usable boolean")
-    default_formula = default_rows[0]["formula"]
-    default_id = ids.get(default_formula) if default_formula is not None else None
-    default_usable = default_formula in usable
-
-    keyed = (rules.where(F.col("marketing_source") != DEFAULT_KEY)
-             .join(F.broadcast(formula_ids), "formula", "left")
-             .select(F.col("marketing_source").alias("_rule_key"), "_rule_id", "_rule_usable"))
-    keyed = broadcast_if_small(keyed)
-
-    priced = frame.join(keyed, frame[source] == keyed["_rule_key"], "left")
+    usable = book.usable_ids(variables)
+    default_id = book.default_id
+    priced = frame.join(book.keyed, frame[source] == book.keyed["_rule_key"], "left")
     matched = F.col("_rule_key").isNotNull()
     rule_id = F.when(matched, F.col("_rule_id")).otherwise(F.lit(default_id).cast("int"))
-    rule_ok = F.when(matched, F.coalesce(F.col("_rule_usable"), F.lit(False))).otherwise(
-        F.lit(default_usable))
+    rule_ok = F.coalesce(rule_id.isin(usable), F.lit(False)) if usable else F.lit(False)
 
     operands = {name: f"_rule_operand_{name}" for name in variables}
     priced = priced.withColumns({alias: F.col(name).cast("bigint") for name, alias in operands.items()})
     value: Column | None = None
-    for text in ordered:
-        if text not in usable:
-            continue
-        bound = re.sub(r"[a-z_]+", lambda m: operands[m.group(0)], text)
+    for i in usable:
+        bound = re.sub(r"[a-z_]+", lambda m: operands[m.group(0)], book.formulas[i])
         branch = F.expr(bound).cast("bigint")
-        value = F.when(rule_id == ids[text], branch) if value is None else value.when(
-            rule_id == ids[text], branch)
+        value = F.when(rule_id == i, branch) if value is None else value.when(rule_id == i, branch)
     if value is None:
         value = F.lit(None).cast("bigint")
     if strict:
@@ -123,4 +135,4 @@ def apply_rules(frame: DataFrame, deals: DataFrame,
         priced = priced.withColumn("rule_usable", rule_ok)
         value = F.when(F.col("rule_usable"), value)
     return (priced.withColumn(value_column, value)
-            .drop("_rule_key", "_rule_id", "_rule_usable", *operands.values()))
+            .drop("_rule_key", "_rule_id", *operands.values()))

@@ -40,7 +40,8 @@ def latest_loads(log: DataFrame) -> DataFrame:
 
 def current_loads(tables: RawTables) -> DataFrame:
     """Latest loads of the state, broadcast when their count allows."""
-    return tables.memo("current_loads", lambda: broadcast_if_small(latest_loads(tables.log)))
+    return tables.memo("current_loads", lambda: broadcast_if_small(latest_loads(tables.log),
+                                                                     tables.row_bound()))
 
 
 def current_rows(tables: RawTables, dataset: str) -> DataFrame:

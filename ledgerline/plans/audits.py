@@ -61,7 +61,7 @@ def _log_names(tables: RawTables) -> DataFrame:
         named = log.join(current_ids, log["_log_id"] == current_ids["_cur_id"], "left").select(
             "_log_id", "_log_dataset", "file_name", "loaded_at",
             F.col("_cur_id").isNotNull().alias("is_current"))
-        return broadcast_if_small(named)
+        return broadcast_if_small(named, tables.row_bound())
     return tables.memo("log_names", build)
 
 
@@ -161,26 +161,29 @@ def _spellings(tables: RawTables) -> DataFrame:
 def standardize_operators(tables: RawTables) -> DataFrame:
     """Every current operator spelling with each standard code its exact aliases give."""
     counts = _spellings(tables).groupBy("operator").agg(F.count(F.lit(1)).alias("rows"))
-    aliases = broadcast_if_small(clean_operator_map(tables).select("variants", "std_operator").distinct())
+    aliases = broadcast_if_small(clean_operator_map(tables).select("variants", "std_operator").distinct(),
+                                 tables.row_bound("operator_aliases"))
     joined = counts.join(aliases, counts["operator"] == aliases["variants"], "left")
     return joined.select("operator", "std_operator", "rows").distinct()
 
 
 def unmapped_operators(tables: RawTables) -> DataFrame:
     """Spellings with no exact alias, per feed, with the rows and earnings they carry."""
-    aliases = broadcast_if_small(clean_operator_map(tables).select("variants").distinct())
+    aliases = broadcast_if_small(clean_operator_map(tables).select("variants").distinct(),
+                                 tables.row_bound("operator_aliases"))
     spellings = _spellings(tables).where(F.col("operator").isNotNull())
     unmatched = spellings.join(aliases, spellings["operator"] == aliases["variants"], "left_anti")
     return (unmatched.groupBy("feed", "operator")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.when(F.first("feed") == "counters", F.max("amount"))
+                 F.when(F.col("feed") == "counters", F.max("amount"))
                  .otherwise(F.sum("amount")).cast("bigint").alias("earnings")))
 
 
 def unknown_click_brands(tables: RawTables) -> DataFrame:
     """Click brands that reach no marketing source through the current map."""
     known = broadcast_if_small(clean_brand_map(tables).where(F.col("marketing_source").isNotNull())
-                               .select(F.col("brand").alias("_known")).distinct())
+                               .select(F.col("brand").alias("_known")).distinct(),
+                               tables.row_bound("brand_map"))
     clicks = clean_clicks(tables).where(F.col("brand").isNotNull())
     unknown = clicks.join(known, clicks["brand"] == known["_known"], "left_anti")
     return unknown.groupBy("brand").agg(
@@ -192,7 +195,7 @@ def sources_on_default_deal(tables: RawTables) -> DataFrame:
     """Active sources without a deal of their own, with the nearest deals key."""
     keys = clean_deals(tables).where(F.col("marketing_source").isNotNull()).select(
         F.col("marketing_source").alias("_key")).distinct()
-    keys = broadcast_if_small(keys)
+    keys = broadcast_if_small(keys, tables.row_bound("deals"))
     activity = daily_activity(tables).where(
         F.col("marketing_source").isNotNull() & (F.col("marketing_source") != DEFAULT_KEY))
     own = activity.join(keys.where(F.col("_key") != DEFAULT_KEY),
@@ -221,7 +224,8 @@ def conflicting_deal_rules(tables: RawTables) -> DataFrame:
 def duplicate_click_keys(tables: RawTables) -> DataFrame:
     """(date, source) pairs with several click rows, which multiply tracked earnings."""
     lookup = broadcast_if_small(clean_brand_map(tables).select(F.col("brand").alias("_map_brand"),
-                                                               "marketing_source"))
+                                                               "marketing_source"),
+                                tables.row_bound("brand_map"))
     clicks = clean_clicks(tables)
     mapped = clicks.join(lookup, clicks["brand"] == lookup["_map_brand"], "left").where(
         F.col("marketing_source").isNotNull())
@@ -234,7 +238,7 @@ def duplicate_click_keys(tables: RawTables) -> DataFrame:
 # Feed timing ---------------------------------------------------------------------
 
 def _file_day(file_name: Column) -> Column:
-    return F.when(F.substring(file_name, 1, 10).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(F.substring(file_name, 1, 10).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.substring(file_name, 1, 10).try_cast("date"))
 
 
@@ -384,7 +388,7 @@ def correction_impact(tables: RawTables) -> DataFrame:
               .withColumn("loads", F.count(F.lit(1)).over(Window.partitionBy("dataset", "file_name"))))
     pairs = ranked.where((F.col("loads") >= 2) & (F.col("version") <= 2)).select(
         "dataset", "file_name", "id", "version")
-    pairs = broadcast_if_small(pairs)
+    pairs = broadcast_if_small(pairs, tables.row_bound())
     stats = []
     for dataset in FEED_TABLES:
         raw = tables.table(dataset)
@@ -425,7 +429,7 @@ def duplicate_loads(tables: RawTables) -> DataFrame:
     pairs = (tables.log.withColumn("previous_id", F.lag("id").over(w))
              .withColumn("_prev_at", F.lag("loaded_at").over(w))
              .where(F.col("previous_id").isNotNull()))
-    pairs = broadcast_if_small(pairs)
+    pairs = broadcast_if_small(pairs, tables.row_bound())
     contents = _content_counts(tables, RAW_TABLES)
     as_current = contents.join(pairs, (contents["file_id"] == pairs["id"])
                                & (contents["dataset"] == pairs["dataset"])).select(
@@ -519,7 +523,8 @@ def snapshot_versions(tables: RawTables, dataset: str) -> DataFrame:
 def snapshot_rows(tables: RawTables, dataset: str, version: int) -> DataFrame:
     """Rows of the ``version``-th newest load of a lookup dataset."""
     ids = broadcast_if_small(snapshot_versions(tables, dataset).where(F.col("version") == version)
-                             .select(F.col("id").alias("_v_id"), F.col("loaded_at").alias("_v_at")))
+                             .select(F.col("id").alias("_v_id"), F.col("loaded_at").alias("_v_at")),
+                             tables.row_bound())
     raw = tables.table(dataset)
     return raw.join(ids, raw["file_id"] == ids["_v_id"]).drop("_v_id")
 
@@ -529,7 +534,8 @@ def snapshot_changes(tables: RawTables) -> DataFrame:
     parts = []
     for dataset, (key, value, detail) in _SNAPSHOT_FIELDS.items():
         detail_col = F.col(detail) if detail else F.lit(None).cast("string")
-        versions = broadcast_if_small(snapshot_versions(tables, dataset).where(F.col("version") <= 2))
+        versions = broadcast_if_small(snapshot_versions(tables, dataset).where(F.col("version") <= 2),
+                                      tables.row_bound())
         raw = tables.table(dataset)
         rows = raw.join(versions, raw["file_id"] == versions["id"])
         counts = rows.groupBy(F.col(key).alias("key"), F.col(value).alias("value"),

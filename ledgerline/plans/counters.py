@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import guard_commission, month_start, sum_or_null
-from ledgerline.operators.clean import clean_counters, clean_deals, clean_operator_map
+from ledgerline.functions.parse import feed_date, feed_date_text
+from ledgerline.operators.clean import clean_counters, clean_operator_map
 from ledgerline.operators.lookups import attach_standard_operator, broadcast_if_small
 from ledgerline.operators.rules import apply_rules
 from ledgerline.operators.series import (
@@ -24,15 +25,24 @@ from ledgerline.operators.series import (
     running_to_daily,
     series_grid,
 )
-from ledgerline.plans.tracked import KEYS, mapped_clicks
+from ledgerline.operators.versions import current_rows
+from ledgerline.plans.tracked import KEYS, current_rule_book, mapped_clicks
 from ledgerline.sources.tables import RawTables
 
 SERIES = ["operator", "marketing_source"]
 
 
 def default_calendar(tables: RawTables) -> tuple[dt.date, dt.date] | None:
-    """Earliest and latest feed date among current counter readings."""
-    return tables.memo("calendar", lambda: calendar_bounds(clean_counters(tables)))
+    """Earliest and latest feed date among current counter readings.
+
+    Reads only the date text of current rows; malformed text is left to the
+    cleaning step of the job that uses the calendar, which fails on it.
+    """
+    def build():
+        dates = current_rows(tables, "counters").select(
+            feed_date(feed_date_text(F.col("date"), F.col("file_name"))).alias("date"))
+        return calendar_bounds(dates)
+    return tables.memo("calendar", build)
 
 
 def calendar(tables: RawTables, start=None, end=None) -> DataFrame:
@@ -123,8 +133,8 @@ def counter_commission_by_source(tables: RawTables, keep_value: bool = False) ->
     def build():
         daily = counter_daily_earnings(tables).select(*KEYS, "raw_earnings", "visits")
         rows = attach_click_rows(daily, mapped_clicks(tables))
-        priced = apply_rules(rows, clean_deals(tables).select("marketing_source", "calc_formula"),
-                             variables=("raw_earnings", "clicks"), strict=True)
+        priced = apply_rules(rows, current_rule_book(tables), variables=("raw_earnings", "clicks"),
+                             strict=True)
         return priced.withColumn("commission",
                                  guard_commission(F.col("formula_value"), F.col("raw_earnings")))
     priced = tables.memo("counter_priced", build)
@@ -153,7 +163,8 @@ def counter_commission_by_operator(tables: RawTables) -> DataFrame:
     per_spelling = (clean_counters(tables)
                     .groupBy(month_start(F.col("date")).alias("month"), "operator")
                     .agg(F.max("total_earnings").alias("peak")))
-    lookup = broadcast_if_small(clean_operator_map(tables).select("variants", "std_operator"))
+    lookup = broadcast_if_small(clean_operator_map(tables).select("variants", "std_operator"),
+                                tables.row_bound("operator_aliases"))
     peaks = attach_standard_operator(per_spelling, lookup).groupBy("month", "operator").agg(
         F.max("peak").alias("peak"))
     return peak_growth(peaks, ["operator"]).select(

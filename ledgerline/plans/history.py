@@ -15,6 +15,7 @@ from ledgerline.functions.formulas import extract_formula
 from ledgerline.functions.money import month_start, sum_or_null
 from ledgerline.plans.audits import rejected_deal_loads, rejected_feed_loads, snapshot_rows, snapshot_versions
 from ledgerline.plans.reports import total_commission_by_source
+from ledgerline.operators.rules import rule_book
 from ledgerline.plans.tracked import daily_activity, mapped_clicks, price_activity, reported_commission_by_operator
 from ledgerline.sources.tables import RawTables
 
@@ -93,7 +94,7 @@ def deal_repricing_impact(tables: RawTables) -> DataFrame:
     activity = daily_activity(tables)
 
     def monthly(deals: DataFrame, strict: bool) -> DataFrame:
-        priced = price_activity(activity, deals, strict=strict)
+        priced = price_activity(activity, rule_book(deals, tables.row_bound("deals")), strict=strict)
         return priced.groupBy(month_start(F.col("date")).alias("month"), "marketing_source").agg(
             sum_or_null("commission").alias("commission"))
     previous = monthly(deals_of(earlier["id"]), strict=False)

@@ -22,31 +22,32 @@ from ledgerline.operators.clean import (
     clean_tracked,
 )
 from ledgerline.operators.lookups import attach_standard_operator, broadcast_if_small
-from ledgerline.operators.rules import apply_rules
+from ledgerline.operators.rules import RuleBook, apply_rules, rule_book
 from ledgerline.sources.tables import RawTables
 
 KEYS = ["date", "marketing_source"]
 
 
-def map_clicks(clicks: DataFrame, brand_map: DataFrame) -> DataFrame:
+def map_clicks(clicks: DataFrame, brand_map: DataFrame, bound: int | None = None) -> DataFrame:
     """Attach a marketing source to every click row through the brand map.
 
     Exact brand match (case counts, NULL never matches); a brand listed k
     times yields k rows; an unknown brand keeps one row with a NULL source.
-    Click rows are never summed here.
+    Click rows are never summed here. ``bound`` caps the map's rows.
     """
     lookup = broadcast_if_small(brand_map.select(F.col("brand").alias("_map_brand"),
-                                                 "marketing_source"))
+                                                 "marketing_source"), bound)
     joined = clicks.join(lookup, clicks["brand"] == lookup["_map_brand"], "left")
     return joined.select("date", "marketing_source", "clicks")
 
 
 def mapped_clicks(tables: RawTables, brand_map: DataFrame | None = None) -> DataFrame:
     """Current click rows with their marketing source (see :func:`map_clicks`)."""
+    bound = tables.row_bound("brand_map")
     if brand_map is None:
         return tables.memo("mapped_clicks", lambda: map_clicks(clean_clicks(tables),
-                                                               clean_brand_map(tables)))
-    return map_clicks(clean_clicks(tables), brand_map)
+                                                               clean_brand_map(tables), bound))
+    return map_clicks(clean_clicks(tables), brand_map, bound)
 
 
 def tracked_daily_totals(tables: RawTables) -> DataFrame:
@@ -110,14 +111,20 @@ def daily_activity(tables: RawTables) -> DataFrame:
         tracked_daily_totals(tables), clean_manual(tables), click_summary(mapped_clicks(tables))))
 
 
-def price_activity(activity: DataFrame, deals: DataFrame, strict: bool = True) -> DataFrame:
+def current_rule_book(tables: RawTables) -> RuleBook:
+    """The rules of the current deals, chosen once per state."""
+    return tables.memo("rule_book", lambda: rule_book(
+        clean_deals(tables).select("marketing_source", "calc_formula"), tables.row_bound("deals")))
+
+
+def price_activity(activity: DataFrame, book: RuleBook, strict: bool = True) -> DataFrame:
     """Daily activity plus the formula value and the guarded commission.
 
     Without ``strict``, rows whose rule cannot be used get a NULL commission
     instead of failing the job.
     """
-    priced = apply_rules(activity, deals.select("marketing_source", "calc_formula"),
-                         variables=("raw_earnings", "clicks", "signups"), strict=strict)
+    priced = apply_rules(activity, book, variables=("raw_earnings", "clicks", "signups"),
+                         strict=strict)
     commission = guard_commission(F.col("formula_value"), F.col("raw_earnings"))
     if strict:
         return priced.withColumn("commission", commission)
@@ -128,7 +135,7 @@ def price_activity(activity: DataFrame, deals: DataFrame, strict: bool = True) -
 def reported_commission_by_source(tables: RawTables, keep_value: bool = False) -> DataFrame:
     """Method 1 commission per (date, source)."""
     priced = tables.memo("reported_priced",
-                         lambda: price_activity(daily_activity(tables), clean_deals(tables)))
+                         lambda: price_activity(daily_activity(tables), current_rule_book(tables)))
     columns = [*KEYS, "raw_earnings", "visits", "signups", "clicks", "commission"]
     return priced.select(*columns, "formula_value") if keep_value else priced.select(*columns)
 
@@ -139,7 +146,8 @@ def earning_terms(tables: RawTables) -> DataFrame:
     return clean_tracked(tables).select(*cols).unionByName(clean_manual(tables).select(*cols))
 
 
-def monthly_operator_earnings(terms: DataFrame, aliases: DataFrame) -> DataFrame:
+def monthly_operator_earnings(terms: DataFrame, aliases: DataFrame,
+                              bound: int | None = None) -> DataFrame:
     """Monthly earnings per standard operator.
 
     Terms are first reduced per (month, spelling) — the alias join then runs
@@ -148,7 +156,7 @@ def monthly_operator_earnings(terms: DataFrame, aliases: DataFrame) -> DataFrame
     """
     per_spelling = (terms.groupBy(month_start(F.col("date")).alias("month"), "operator")
                     .agg(sum_or_null("raw_earnings").alias("commission")))
-    lookup = broadcast_if_small(aliases.select("variants", "std_operator"))
+    lookup = broadcast_if_small(aliases.select("variants", "std_operator"), bound)
     standardized = attach_standard_operator(per_spelling, lookup)
     return standardized.groupBy("month", "operator").agg(
         sum_or_null("commission").alias("commission"))
@@ -158,7 +166,8 @@ def reported_commission_by_operator(tables: RawTables, aliases: DataFrame | None
     """Method 1 per (month, standard operator): tracked plus manual earnings, no deals."""
     if aliases is None:
         aliases = clean_operator_map(tables)
-    return monthly_operator_earnings(earning_terms(tables), aliases)
+    return monthly_operator_earnings(earning_terms(tables), aliases,
+                                     tables.row_bound("operator_aliases"))
 
 
 def source_operator_monthly(tables: RawTables) -> DataFrame:
@@ -171,7 +180,8 @@ def source_operator_monthly(tables: RawTables) -> DataFrame:
              sum_or_null("signups").alias("signups"),
              F.count(F.lit(1)).alias("rows"))
     )
-    lookup = broadcast_if_small(clean_operator_map(tables).select("variants", "std_operator"))
+    lookup = broadcast_if_small(clean_operator_map(tables).select("variants", "std_operator"),
+                                tables.row_bound("operator_aliases"))
     standardized = attach_standard_operator(per_spelling, lookup)
     return standardized.groupBy("month", "marketing_source", "operator").agg(
         sum_or_null("raw_earnings").alias("raw_earnings"),

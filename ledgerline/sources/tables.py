@@ -74,6 +74,7 @@ def raw_schema(dataset: str) -> str:
 LOG_SCHEMA = "id bigint, dataset string, file_name string, loaded_at timestamp_ntz"
 
 
+
 @dataclass(frozen=True)
 class RawTables:
     """The load log and the raw table of every dataset."""
@@ -104,9 +105,20 @@ class RawTables:
             self._memo[key] = build()
         return self._memo[key]
 
+    def row_bound(self, dataset: str | None = None) -> int:
+        """Rows in a raw table (or the log when ``dataset`` is None).
+
+        An upper bound for any lookup derived from that table; counting a
+        plain Parquet scan reads only file footers.
+        """
+        key = ("row_bound", dataset)
+        frame = self.log if dataset is None else self.raw[dataset]
+        return self.memo(key, frame.count)
+
     def with_log(self, log: DataFrame) -> "RawTables":
         """The same raw tables seen through another load log."""
-        return replace(self, log=log, _memo={})
+        bounds = {k: v for k, v in self._memo.items() if isinstance(k, tuple) and k[0] == "row_bound"}
+        return replace(self, log=log, _memo=bounds)
 
     def with_raw(self, dataset: str, frame: DataFrame) -> "RawTables":
         raw = dict(self.raw)
