@@ -48,7 +48,10 @@ REJECTED_TABLE = "rejected_files.parquet"
 # which identify a delivery (a changed file loads again as a new version).
 INGEST_LOG_SCHEMA = ("id bigint, dataset string, file_name string, loaded_at timestamp_ntz, "
                      "size bigint, modified_at bigint")
-LISTING_SCHEMA = "dataset string, file_name string, path string, size bigint, modified_at bigint"
+# A listed file: ``path`` to read it, ``raw_path`` (URI-encoded path part) to
+# match the rows Spark reads from it.
+LISTING_SCHEMA = ("dataset string, file_name string, path string, raw_path string, "
+                  "size bigint, modified_at bigint")
 
 # Never occurs in delivered text; lets an unquoted empty field read as NULL
 # while a quoted empty field stays ''.
@@ -66,15 +69,15 @@ def _visible(name: str) -> bool:
     return not name.startswith(".") and not name.startswith("_")
 
 
-def _list_csv(spark: SparkSession, folder: str) -> list[tuple[str, str, int, int]]:
-    """(name, raw URI path, size, modification ms) of the ``*.csv`` files directly in a folder."""
+def _list_csv(spark: SparkSession, folder: str) -> list[tuple[str, str, str, int, int]]:
+    """(name, path, raw path, size, modification ms) of the ``*.csv`` files directly in a folder."""
     fs, path = _hadoop(spark, folder)
     out = []
     for status in fs.listStatus(path):
         p = status.getPath()
         name = p.getName()
         if status.isFile() and name.endswith(".csv") and _visible(name):
-            out.append((name, p.toUri().getRawPath(), int(status.getLen()),
+            out.append((name, p.toString(), p.toUri().getRawPath(), int(status.getLen()),
                         int(status.getModificationTime())))
     return out
 
@@ -86,13 +89,14 @@ def discover_files(spark: SparkSession, root: str) -> DataFrame:
     for dataset in RAW_TABLES:
         fs, folder = _hadoop(spark, f"{base}/{dataset}")
         if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
-            rows += [(dataset, name, raw, size, mtime)
-                     for name, raw, size, mtime in _list_csv(spark, f"{base}/{dataset}")]
+            rows += [(dataset, name, path, raw, size, mtime)
+                     for name, path, raw, size, mtime in _list_csv(spark, f"{base}/{dataset}")]
             continue
         fs, single = _hadoop(spark, f"{base}/{dataset}.csv")
         if fs.exists(single) and fs.getFileStatus(single).isFile():
             status = fs.getFileStatus(single)
-            rows.append((dataset, f"{dataset}.csv", status.getPath().toUri().getRawPath(),
+            rows.append((dataset, f"{dataset}.csv", status.getPath().toString(),
+                         status.getPath().toUri().getRawPath(),
                          int(status.getLen()), int(status.getModificationTime())))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
@@ -198,7 +202,8 @@ def stage_files(spark: SparkSession, pending: list, start_id: int, now: dt.datet
     next_id = start_id
     tagged, entries, loaded, rejected = {}, [], [], []
     for dataset in sorted(by_dataset):
-        files = sorted(by_dataset[dataset], key=lambda r: r["file_name"])
+        # Two deliveries of one file in a batch: the later path (delivery) gets the higher id.
+        files = sorted(by_dataset[dataset], key=lambda r: (r["file_name"], r["path"]))
         text = read_delivery_text(spark, dataset, [r["path"] for r in files])
         # A hash over every column keeps all of them in the read, so field
         # counts are checked on every line (pruned CSV reads skip that check).
@@ -207,11 +212,11 @@ def stage_files(spark: SparkSession, pending: list, start_id: int, now: dt.datet
             F.max(F.xxhash64(*COLUMNS[dataset])).alias("_all_columns")).collect()}
         ids = []
         for f in files:
-            rows, bad = stats.get(f["path"], (0, 0))
+            rows, bad = stats.get(f["raw_path"], (0, 0))
             if bad:
                 rejected.append((dataset, f["file_name"]))
                 continue
-            ids.append((f["path"], next_id))
+            ids.append((f["raw_path"], next_id))
             entries.append((next_id, dataset, f["file_name"], now, f["size"], f["modified_at"]))
             loaded.append((dataset, f["file_name"], int(rows)))
             next_id += 1
