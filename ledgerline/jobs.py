@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import clean, versions
-from ledgerline.plans import audits, counters, history, reports, tracked
+from ledgerline.plans import audits, counters, history, refresh, reports, tracked
+from ledgerline.session import scratch_path
+from ledgerline.sources import retract
+from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RawTables
 
 
@@ -183,7 +186,6 @@ def commission_guard_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_feed_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine report of malformed feed cells, written as a table and read back."""
-    from ledgerline.sources.sinks import write_table
     return write_table(audits.bad_feed_cells(_tables(spark, folder)), output, "feed_quarantine")
 
 
@@ -307,3 +309,27 @@ def deal_repricing_impact(spark: SparkSession, folder: str) -> DataFrame:
 def commission_as_of(spark: SparkSession, folder: str, cutoff: str = "2024-03-15 00:00:00") -> DataFrame:
     """The final daily report as it stood at ``cutoff``."""
     return history.commission_as_of(_tables(spark, folder), cutoff)
+
+
+# Load management and the daily run -----------------------------------------------
+
+def retract_load(spark: SparkSession, folder: str, ids: list[int] | None = None,
+                 warehouse: str | None = None) -> DataFrame:
+    """Withdraw loads (default: the newest load of every corrected file).
+
+    Reports, per affected file, the load now current and its rows; records
+    the retracted loads in ``warehouse`` (default: a new workspace folder) so
+    later ingest runs skip them.
+    """
+    tables = _tables(spark, folder)
+    chosen = (retract.newest_of_corrected_files(tables.log) if ids is None
+              else spark.createDataFrame([(int(i),) for i in ids], "id bigint"))
+    chosen = write_table(chosen, None, "retracted-ids")
+    after = retract.retract(tables, chosen)
+    retract.record_retraction(spark, warehouse or scratch_path(spark, "warehouse"), tables.log, chosen)
+    return retract.retraction_report(tables, after, chosen)
+
+
+def daily_refresh(spark: SparkSession, folder: str, publish_root: str | None = None) -> DataFrame:
+    """Rebuild and publish every cleaned table and report; return the final daily report."""
+    return refresh.daily_refresh(_tables(spark, folder), publish_root or scratch_path(spark, "published"))

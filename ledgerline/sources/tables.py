@@ -105,6 +105,10 @@ class RawTables:
             self._memo[key] = build()
         return self._memo[key]
 
+    def pin(self, key, frame: DataFrame) -> None:
+        """Use ``frame`` (for instance a table just written) for a derived step from now on."""
+        self._memo[key] = frame
+
     def row_bound(self, dataset: str | None = None) -> int:
         """Rows in a raw table (or the log when ``dataset`` is None).
 
