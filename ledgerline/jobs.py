@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import clean, versions
-from ledgerline.plans import audits, counters, history, refresh, reports, tracked
+from ledgerline.plans import audits, counters, history, refresh, replay, reports, tracked
 from ledgerline.session import scratch_path
 from ledgerline.sources import retract
 from ledgerline.sources.sinks import write_table
@@ -333,3 +333,8 @@ def retract_load(spark: SparkSession, folder: str, ids: list[int] | None = None,
 def daily_refresh(spark: SparkSession, folder: str, publish_root: str | None = None) -> DataFrame:
     """Rebuild and publish every cleaned table and report; return the final daily report."""
     return refresh.daily_refresh(_tables(spark, folder), publish_root or scratch_path(spark, "published"))
+
+
+def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals of the final daily report as each day's run would have produced them."""
+    return replay.replay_daily_runs(_tables(spark, folder))

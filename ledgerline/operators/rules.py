@@ -92,6 +92,21 @@ def rule_book(deals: DataFrame, bound: int | None = None) -> RuleBook:
                     defaults[0] if defaults else None)
 
 
+def formula_case(rule_id: Column, formulas: tuple[str, ...], ids: list[int],
+                 operands: dict[str, str]) -> Column:
+    """One CASE over ``rule_id`` with a branch per formula id in ``ids`` (bigint values).
+
+    ``operands`` maps each measure name to the column holding it as bigint;
+    the formulas must have passed the allowed-formula check.
+    """
+    value: Column | None = None
+    for i in ids:
+        bound = re.sub(r"[a-z_]+", lambda m: operands[m.group(0)], formulas[i])
+        branch = F.expr(bound).cast("bigint")
+        value = F.when(rule_id == i, branch) if value is None else value.when(rule_id == i, branch)
+    return F.lit(None).cast("bigint") if value is None else value
+
+
 def apply_rules(frame: DataFrame, book: RuleBook,
                 variables: tuple[str, ...] = ("raw_earnings", "clicks", "signups"),
                 source: str = "marketing_source", strict: bool = True,
@@ -120,13 +135,7 @@ def apply_rules(frame: DataFrame, book: RuleBook,
 
     operands = {name: f"_rule_operand_{name}" for name in variables}
     priced = priced.withColumns({alias: F.col(name).cast("bigint") for name, alias in operands.items()})
-    value: Column | None = None
-    for i in usable:
-        bound = re.sub(r"[a-z_]+", lambda m: operands[m.group(0)], book.formulas[i])
-        branch = F.expr(bound).cast("bigint")
-        value = F.when(rule_id == i, branch) if value is None else value.when(rule_id == i, branch)
-    if value is None:
-        value = F.lit(None).cast("bigint")
+    value = formula_case(rule_id, book.formulas, usable, operands)
     if strict:
         message = F.concat(F.lit("no usable commission formula for marketing source "),
                            F.coalesce(F.col(source), F.lit("NULL")))

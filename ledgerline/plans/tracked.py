@@ -70,7 +70,8 @@ def click_summary(mapped: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("click_rows"), sum_or_null("clicks").alias("clicks")))
 
 
-def merge_daily_activity(totals: DataFrame, manual: DataFrame, clicks: DataFrame) -> DataFrame:
+def merge_daily_activity(totals: DataFrame, manual: DataFrame, clicks: DataFrame,
+                         keys: list[str] = KEYS) -> DataFrame:
     """One row per (date, source) of the tracked totals or the manual rows.
 
     A tracked total counts once per click row of its day and source (at least
@@ -78,16 +79,16 @@ def merge_daily_activity(totals: DataFrame, manual: DataFrame, clicks: DataFrame
     clicks. Clicks reach only days with tracked totals; NULL sums become 0.
     """
     tracked_terms = (
-        totals.join(clicks, KEYS, "left")
+        totals.join(clicks, keys, "left")
         .select(
-            *KEYS,
+            *keys,
             *[(F.col(c) * F.coalesce(F.col("click_rows"), F.lit(1))).alias(c)
               for c in ("raw_earnings", "visits", "signups")],
             F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
         )
     )
     manual_terms = manual.select(
-        *KEYS,
+        *keys,
         F.col("raw_earnings").cast("bigint").alias("raw_earnings"),
         F.col("visits").cast("bigint").alias("visits"),
         F.col("signups").cast("bigint").alias("signups"),
@@ -95,7 +96,7 @@ def merge_daily_activity(totals: DataFrame, manual: DataFrame, clicks: DataFrame
     )
     return (
         tracked_terms.unionByName(manual_terms)
-        .groupBy(*KEYS)
+        .groupBy(*keys)
         .agg(
             sum_or_null("raw_earnings").alias("raw_earnings"),
             sum_or_null("visits").alias("visits"),
