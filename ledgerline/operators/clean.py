@@ -3,9 +3,15 @@
 Each cleaner keeps exactly the rows of current loads (repeats included, never
 deduplicated), types feed dates and measures, and keeps text columns verbatim.
 Malformed text in a current row fails the job; superseded rows are never
-judged, because the validation runs after the join that keeps current rows
-and refers to the load's file name, so the optimizer cannot push it below
-that join.
+judged.
+
+Each row's date and measures are parsed once into a checked struct,
+``CASE WHEN <all cells valid> THEN struct(<typed cells>) ELSE raise_error(...)
+END``, and the typed columns are read from that struct. So the check runs in
+the projection after the join that keeps current rows (projections are not
+pushed below joins), each regex runs once per cell, and no typed value can be
+used without the whole row having been checked. Text columns are read
+directly, so a job that needs only some of them still scans only those.
 """
 
 from __future__ import annotations
@@ -35,29 +41,26 @@ def row_is_valid(dataset: str) -> Column:
     return ok
 
 
-def _fail_on_malformed(frame: DataFrame, dataset: str) -> DataFrame:
-    """Keep every row, raising an error at the first malformed current value."""
-    message = F.concat(
-        F.lit(f"malformed date or measure text in {RAW_TABLES[dataset]}, file "),
-        F.coalesce(F.col("file_name"), F.lit("?")),
-        F.lit(", load "),
-        F.col("file_id").cast("string"),
-    )
-    # One CASE expression (not a conjunction), so it is not split or pushed down.
-    return frame.where(F.when(row_is_valid(dataset), F.lit(True)).otherwise(F.raise_error(message)))
-
-
 def typed_feed(tables: RawTables, dataset: str) -> DataFrame:
     """Current rows of a feed with typed date and measures, ``file_id`` and ``file_name``."""
     return tables.memo(("typed_feed", dataset), lambda: _typed_feed(tables, dataset))
 
 
 def _typed_feed(tables: RawTables, dataset: str) -> DataFrame:
-    rows = _fail_on_malformed(current_rows(tables, dataset), dataset)
-    rows = rows.withColumn("date", feed_date(feed_date_text(F.col("date"), F.col("file_name"))))
+    rows = current_rows(tables, dataset)
+    day = feed_date(feed_date_text(F.col("date"), F.col("file_name")))
+    typed = {"date": day, **{name: measure(F.col(name)) for name in MEASURES[dataset]}}
+    valid = day.isNotNull()
     for name in MEASURES[dataset]:
-        rows = rows.withColumn(name, measure(F.col(name)))
-    return rows
+        valid = valid & (F.col(name).isNull() | typed[name].isNotNull())
+    checked = F.struct(*[value.alias(name) for name, value in typed.items()])
+    message = F.concat(
+        F.lit(f"malformed date or measure text in {RAW_TABLES[dataset]}, file "),
+        F.coalesce(F.col("file_name"), F.lit("?")), F.lit(", load "), F.col("file_id").cast("string"))
+    row_type = rows.select(checked.alias("_row")).schema["_row"].dataType
+    guarded = F.when(valid, checked).otherwise(F.raise_error(message).cast(row_type))
+    return rows.select(*[c for c in rows.columns if c not in typed], guarded.alias("_row")).select(
+        *[F.col("_row")[c].alias(c) if c in typed else F.col(c) for c in rows.columns])
 
 
 def clean_tracked(tables: RawTables) -> DataFrame:
