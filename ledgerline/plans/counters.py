@@ -59,21 +59,29 @@ def calendar(tables: RawTables, start=None, end=None) -> DataFrame:
 def densify(readings: DataFrame, start, end) -> DataFrame:
     """One row per reading on a series day, or one NULL reading when there is none.
 
-    The grid is generated per series; readings are attached by an equi-join
-    on (date, operator, source), so NULL keys never match and readings outside
-    the calendar drop out.
+    Readings are hash-partitioned once by series; the grid of series and
+    calendar days is generated inside those partitions (``explode`` over
+    the distinct keys) and unioned with the readings, and a window over
+    (series, day) drops the placeholder of every day that has a reading. The
+    later gap-filling window uses the same partitioning, so the grid is
+    never shuffled. Readings with a NULL key never match (their series keeps
+    only placeholders) and readings outside the calendar drop out.
     """
-    keys = readings.select(*SERIES).distinct()
-    grid = series_grid(keys, start, end)
-    obs = readings.select(
-        F.col("date").alias("_r_date"), F.col("operator").alias("_r_operator"),
-        F.col("marketing_source").alias("_r_source"),
-        F.col("total_earnings").alias("raw_total_earnings"),
-        F.col("visits").alias("raw_visits"))
-    cond = ((grid["date"] == obs["_r_date"]) & (grid["operator"] == obs["_r_operator"])
-            & (grid["marketing_source"] == obs["_r_source"]))
-    return grid.join(obs, cond, "left").select(
-        "date", "operator", "marketing_source", "raw_total_earnings", "raw_visits")
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    by_series = readings.select(
+        "date", *SERIES, F.col("total_earnings").alias("raw_total_earnings"),
+        F.col("visits").alias("raw_visits")).repartition(*SERIES)
+    placeholders = series_grid(by_series.select(*SERIES).distinct(), start, end).select(
+        "date", *SERIES, F.lit(None).cast("int").alias("raw_total_earnings"),
+        F.lit(None).cast("int").alias("raw_visits"), F.lit(False).alias("_reading"))
+    observed = by_series.where(
+        F.col("operator").isNotNull() & F.col("marketing_source").isNotNull()
+        & (F.col("date") >= lo) & (F.col("date") <= hi)).withColumn("_reading", F.lit(True))
+    day = Window.partitionBy(*SERIES, "date")
+    return (placeholders.unionByName(observed)
+            .withColumn("_has_reading", F.max("_reading").over(day))
+            .where(F.col("_reading") | ~F.col("_has_reading"))
+            .select("date", "operator", "marketing_source", "raw_total_earnings", "raw_visits"))
 
 
 def filled_counters(tables: RawTables, start=None, end=None) -> DataFrame:
