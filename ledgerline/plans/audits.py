@@ -372,14 +372,76 @@ def _loads_with_rows(tables: RawTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _content_counts(tables: RawTables, datasets) -> DataFrame:
-    """Count of each distinct row content per (dataset, load id)."""
-    parts = [tables.table(d).groupBy("file_id", F.to_json(_content(d)).alias("content"))
-             .agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(d).alias("dataset"), "file_id", "content", "n") for d in datasets]
+def _content_counts(tables: RawTables, datasets, loads: DataFrame | None = None) -> DataFrame:
+    """Count of each distinct row content per (dataset, load id).
+
+    With ``loads`` (column ``id``), only rows of those loads are read and
+    grouped: the full-row grouping is the expensive part, so it runs only
+    where an exact comparison is needed.
+    """
+    parts = []
+    for d in datasets:
+        rows = tables.table(d)
+        if loads is not None:
+            wanted = broadcast_if_small(loads.select(F.col("id").alias("file_id")).distinct(), tables.row_bound())
+            rows = rows.join(wanted, "file_id", "left_semi")
+        parts.append(rows.groupBy("file_id", F.to_json(_content(d)).alias("content"))
+                     .agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(d).alias("dataset"), "file_id", "content", "n"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _fingerprints(tables: RawTables, datasets) -> DataFrame:
+    """Per (dataset, load): row count and two order-independent sums of row hashes.
+
+    Equal multisets of rows have equal fingerprints, so loads with different
+    fingerprints differ; only loads whose fingerprints agree need an exact
+    comparison. The aggregate combines map-side, so it costs one pass.
+    """
+    parts = []
+    for d in datasets:
+        cols = [F.col(c) for c in COLUMNS[d]]
+        parts.append(tables.table(d).groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")).alias("h2"))
+            .select(F.lit(d).alias("dataset"), "file_id", "rows", "h1", "h2"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _equal_pairs(tables: RawTables, pairs: DataFrame, datasets) -> DataFrame:
+    """The (id, previous_id) pairs of ``pairs`` whose loads hold equal multisets of rows.
+
+    ``pairs`` has ``dataset``, ``id`` and ``previous_id``. Fingerprints rule
+    out most pairs; the rest are compared exactly on full row content.
+    """
+    prints = _fingerprints(tables, datasets)
+    empty = F.struct(F.lit(0).cast("bigint").alias("rows"), F.lit(None).cast("decimal(38,0)").alias("h1"),
+                     F.lit(None).cast("decimal(38,0)").alias("h2"))
+    cur = prints.select(F.col("dataset").alias("_d1"), F.col("file_id").alias("_f1"),
+                        F.struct("rows", "h1", "h2").alias("_p1"))
+    prev = prints.select(F.col("dataset").alias("_d2"), F.col("file_id").alias("_f2"),
+                         F.struct("rows", "h1", "h2").alias("_p2"))
+    matched = (pairs.join(cur, (pairs["dataset"] == cur["_d1"]) & (pairs["id"] == cur["_f1"]), "left")
+               .join(prev, (pairs["dataset"] == prev["_d2"]) & (pairs["previous_id"] == prev["_f2"]), "left")
+               .where(F.coalesce(F.col("_p1"), empty).eqNullSafe(F.coalesce(F.col("_p2"), empty)))
+               .select("dataset", "id", "previous_id"))
+    candidates = matched.select("id").unionByName(matched.select(F.col("previous_id").alias("id")))
+    contents = _content_counts(tables, datasets, candidates).select(
+        F.col("dataset").alias("_cd"), F.col("file_id").alias("_cf"), "content", "n")
+    m = matched.select(F.col("dataset").alias("_md"), F.col("id").alias("_mid"),
+                       F.col("previous_id").alias("_mprev"))
+    as_current = contents.join(m, (F.col("_cf") == F.col("_mid")) & (F.col("_cd") == F.col("_md"))).select(
+        F.col("_mid").alias("load"), "content", F.col("n").alias("cur"), F.lit(0).alias("prev"))
+    as_previous = contents.join(m, (F.col("_cf") == F.col("_mprev")) & (F.col("_cd") == F.col("_md"))).select(
+        F.col("_mid").alias("load"), "content", F.lit(0).alias("cur"), F.col("n").alias("prev"))
+    differing = (as_current.unionByName(as_previous).groupBy("load", "content")
+                 .agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
+                 .where(F.col("cur") != F.col("prev")).select("load").distinct())
+    return matched.join(differing.withColumnRenamed("load", "_diff_id"), F.col("id") == F.col("_diff_id"),
+                        "left_anti")
+
+
 def correction_impact(tables: RawTables) -> DataFrame:
     """Corrected feed files: previous against current delivery in rows, amount and content."""
     w = Window.partitionBy("dataset", "file_name").orderBy(F.col("id").desc())
@@ -409,18 +471,15 @@ def correction_impact(tables: RawTables) -> DataFrame:
         .alias("current_rows"),
         F.max(F.when(F.col("version") == 2, F.col("amount"))).alias("previous_amount"),
         F.max(F.when(F.col("version") == 1, F.col("amount"))).alias("current_amount"))
-    contents = _content_counts(tables, FEED_TABLES)
-    compared = (contents.join(pairs, (contents["file_id"] == pairs["id"])
-                              & (contents["dataset"] == pairs["dataset"]))
-                .groupBy(pairs["dataset"], pairs["file_name"], contents["content"])
-                .agg(F.sum(F.when(F.col("version") == 1, F.col("n")).otherwise(0)).alias("cur"),
-                     F.sum(F.when(F.col("version") == 2, F.col("n")).otherwise(0)).alias("prev"))
-                .groupBy("dataset", "file_name")
-                .agg(F.max(F.col("cur") != F.col("prev")).alias("changed")))
-    return (summary.join(compared, ["dataset", "file_name"], "left")
+    versions = pairs.groupBy("dataset", "file_name").agg(
+        F.max(F.when(F.col("version") == 1, F.col("id"))).alias("id"),
+        F.max(F.when(F.col("version") == 2, F.col("id"))).alias("previous_id"))
+    same = _equal_pairs(tables, versions.select("dataset", "id", "previous_id"), FEED_TABLES)
+    same = same.select(F.col("dataset").alias("_sd"), F.col("id").alias("_sid"), F.lit(True).alias("_same"))
+    return (summary.join(same, (summary["dataset"] == same["_sd"]) & (summary["current_id"] == same["_sid"]), "left")
             .select("dataset", "file_name", "previous_id", "current_id", "previous_rows",
                     "current_rows", "previous_amount", "current_amount",
-                    F.coalesce(F.col("changed"), F.lit(False)).alias("changed")))
+                    F.col("_same").isNull().alias("changed")))
 
 
 def duplicate_loads(tables: RawTables) -> DataFrame:
@@ -430,18 +489,9 @@ def duplicate_loads(tables: RawTables) -> DataFrame:
              .withColumn("_prev_at", F.lag("loaded_at").over(w))
              .where(F.col("previous_id").isNotNull()))
     pairs = broadcast_if_small(pairs, tables.row_bound())
-    contents = _content_counts(tables, RAW_TABLES)
-    as_current = contents.join(pairs, (contents["file_id"] == pairs["id"])
-                               & (contents["dataset"] == pairs["dataset"])).select(
-        pairs["id"].alias("load"), contents["content"], F.col("n").alias("cur"), F.lit(0).alias("prev"))
-    as_previous = contents.join(pairs, (contents["file_id"] == pairs["previous_id"])
-                                & (contents["dataset"] == pairs["dataset"])).select(
-        pairs["id"].alias("load"), contents["content"], F.lit(0).alias("cur"), F.col("n").alias("prev"))
-    differing = (as_current.unionByName(as_previous).groupBy("load", "content")
-                 .agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
-                 .where(F.col("cur") != F.col("prev")).select("load").distinct())
+    equal = _equal_pairs(tables, pairs.select("dataset", "id", "previous_id"), RAW_TABLES)
+    equal = pairs.join(equal.select(F.col("id").alias("_eid")), pairs["id"] == F.col("_eid"), "left_semi")
     counts = _loads_with_rows(tables)
-    equal = pairs.join(differing, pairs["id"] == differing["load"], "left_anti")
     with_rows = equal.join(counts, (equal["id"] == counts["file_id"]) & (equal["dataset"] == counts["dataset"]),
                            "left")
     minutes = F.floor(F.expr("timestampdiff(SECOND, _prev_at, loaded_at)") / 60).cast("bigint")
@@ -472,7 +522,9 @@ def raw_table_audit(tables: RawTables) -> DataFrame:
     for dataset, table in RAW_TABLES.items():
         raw = tables.table(dataset)
         per_load = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        repeated = (raw.groupBy(*COLUMNS[dataset], "file_id").agg(F.count(F.lit(1)).alias("n"))
+        # Repeats are counted among current rows only, so only those are grouped on full content.
+        current = raw.join(current_loads(tables).select(F.col("id").alias("file_id")), "file_id", "left_semi")
+        repeated = (current.groupBy(*COLUMNS[dataset], "file_id").agg(F.count(F.lit(1)).alias("n"))
                     .groupBy("file_id").agg(F.sum(F.col("n") - 1).alias("extra")))
         joined = (per_load.join(repeated, "file_id", "left")
                   .join(log, F.col("file_id") == log["_log_id"], "left"))
