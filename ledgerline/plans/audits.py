@@ -306,13 +306,21 @@ def monthly_counter_peaks(tables: RawTables) -> DataFrame:
 
 
 def counter_resets(tables: RawTables) -> DataFrame:
-    """Readings below the previous reading of their series on an earlier date."""
-    readings = clean_counters(tables).where(F.col("total_earnings").isNotNull())
-    w = Window.partitionBy(*SERIES).orderBy(
-        F.col("date").asc(), F.col("total_earnings").asc_nulls_last(), F.col("visits").asc_nulls_last())
-    with_prev = (readings.withColumn("previous_date", F.lag("date").over(w))
-                 .withColumn("previous_total", F.lag("total_earnings").over(w)))
-    return (with_prev.where((F.col("previous_date") < F.col("date"))
+    """Readings below the previous reading of their series on an earlier date.
+
+    The previous reading is the last earlier row with a total (NULL totals
+    are skipped inside the window rather than filtered out before it, so the
+    row check of the cleaning step is not evaluated a second time).
+    """
+    readings = clean_counters(tables)
+    w = (Window.partitionBy(*SERIES)
+         .orderBy(F.col("date").asc(), F.col("total_earnings").asc_nulls_last(), F.col("visits").asc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    has_total = F.col("total_earnings").isNotNull()
+    with_prev = (readings
+                 .withColumn("previous_date", F.last(F.when(has_total, F.col("date")), ignorenulls=True).over(w))
+                 .withColumn("previous_total", F.last("total_earnings", ignorenulls=True).over(w)))
+    return (with_prev.where(has_total & (F.col("previous_date") < F.col("date"))
                             & (F.col("total_earnings") < F.col("previous_total")))
             .select("date", "operator", "marketing_source", "previous_date", "previous_total",
                     "total_earnings",

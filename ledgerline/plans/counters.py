@@ -56,7 +56,7 @@ def calendar(tables: RawTables, start=None, end=None) -> DataFrame:
     return calendar_days(tables.spark, start, end)
 
 
-def densify(readings: DataFrame, start, end) -> DataFrame:
+def densify(readings: DataFrame, start, end, bounds_from_readings: bool = False) -> DataFrame:
     """One row per reading on a series day, or one NULL reading when there is none.
 
     Readings are hash-partitioned once by series; the grid of series and
@@ -65,7 +65,10 @@ def densify(readings: DataFrame, start, end) -> DataFrame:
     (series, day) drops the placeholder of every day that has a reading. The
     later gap-filling window uses the same partitioning, so the grid is
     never shuffled. Readings with a NULL key never match (their series keeps
-    only placeholders) and readings outside the calendar drop out.
+    only placeholders) and readings outside the calendar drop out. When the
+    bounds are the readings' own first and last day (``bounds_from_readings``)
+    no reading can fall outside, and the range test is left out: a filter on
+    the typed date would be evaluated again below the cleaning projection.
     """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     by_series = readings.select(
@@ -74,9 +77,9 @@ def densify(readings: DataFrame, start, end) -> DataFrame:
     placeholders = series_grid(by_series.select(*SERIES).distinct(), start, end).select(
         "date", *SERIES, F.lit(None).cast("int").alias("raw_total_earnings"),
         F.lit(None).cast("int").alias("raw_visits"), F.lit(False).alias("_reading"))
-    observed = by_series.where(
-        F.col("operator").isNotNull() & F.col("marketing_source").isNotNull()
-        & (F.col("date") >= lo) & (F.col("date") <= hi)).withColumn("_reading", F.lit(True))
+    keyed = F.col("operator").isNotNull() & F.col("marketing_source").isNotNull()
+    in_range = keyed if bounds_from_readings else keyed & (F.col("date") >= lo) & (F.col("date") <= hi)
+    observed = by_series.where(in_range).withColumn("_reading", F.lit(True))
     day = Window.partitionBy(*SERIES, "date")
     return (placeholders.unionByName(observed)
             .withColumn("_has_reading", F.max("_reading").over(day))
@@ -97,7 +100,7 @@ def filled_counters(tables: RawTables, start=None, end=None) -> DataFrame:
         else:
             lo, hi = start, end
         dense = densify(clean_counters(tables), lo if start is None else start,
-                        hi if end is None else end)
+                        hi if end is None else end, bounds_from_readings=start is None and end is None)
         order = [F.col("date").asc(), F.col("raw_total_earnings").asc_nulls_last(),
                  F.col("raw_visits").asc_nulls_last()]
         filled = fill_single_gaps(dense, SERIES, order,
