@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.formulas import formula_is_allowed, formula_names, paren_count
 from ledgerline.functions.money import month_start, sum_or_null
 from ledgerline.functions.parse import (
-    feed_date,
     feed_date_is_valid,
     feed_date_text,
     measure,
@@ -45,13 +44,9 @@ from ledgerline.sources.tables import (
     FEED_TABLES,
     MEASURES,
     RAW_TABLES,
-    SNAPSHOT_TABLES,
     RawTables,
 )
 
-FEED_NAMES = {"tracked": "tracked", "manual": "manual", "counters": "counters", "clicks": "clicks"}
-
-
 def _log_names(tables: RawTables) -> DataFrame:
     """Load id to file name and currency, small enough to broadcast after a check."""
     def build():

@@ -241,7 +241,7 @@ FROM reported_operator l FULL JOIN counter_operator r
 """
 
 # Report name -> SQL restating it.
-REFERENCE_SQL = {
+RESTATED_SQL = {
     "latest_loads": LATEST_LOADS_SQL,
     "clean_tracked": CLEAN_TRACKED_SQL,
     "clean_manual": CLEAN_MANUAL_SQL,
@@ -550,7 +550,7 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, marketing_source,
 FROM counter_priced WHERE raw_earnings = 0 AND commission > 0 GROUP BY ALL
 """
 
-REFERENCE_SQL.update({
+RESTATED_SQL.update({
     "load_log_view": LOAD_LOG_VIEW_SQL,
     "load_history": LOAD_HISTORY_SQL,
     "changed_datasets": CHANGED_DATASETS_SQL,
@@ -810,7 +810,7 @@ WHERE (SELECT count(*) FROM versions) >= 2
            AND previous_commission = current_commission)
 """
 
-REFERENCE_SQL.update({
+RESTATED_SQL.update({
     "validate_feed_values": VALIDATE_FEED_VALUES_SQL,
     "validate_deal_rules": VALIDATE_DEAL_RULES_SQL,
     "duplicate_loads": DUPLICATE_LOADS_SQL,
@@ -901,7 +901,7 @@ SELECT month, marketing_source, previous_commission, current_commission,
 FROM monthly WHERE (SELECT id FROM previous_load) IS NOT NULL
 """
 
-REFERENCE_SQL.update({
+RESTATED_SQL.update({
     "commission_as_of": COMMISSION_AS_OF_SQL,
     "deal_repricing_impact": DEAL_REPRICING_IMPACT_SQL,
     "daily_refresh": TOTAL_COMMISSION_BY_SOURCE_SQL,

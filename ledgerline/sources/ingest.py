@@ -38,7 +38,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import COLUMNS, FEED_TABLES, LOG_COLUMNS, RAW_TABLES, RawTables, raw_schema
+from ledgerline.sources.tables import COLUMNS, LOG_COLUMNS, RAW_TABLES, RawTables, raw_schema
 
 LOG_TABLE = "load_log.parquet"
 RETRACTED_TABLE = "retracted_loads.parquet"

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from ledgerline import jobs
-from ledgerline.plans.reference_sql import REFERENCE_SQL
+from ledgerline.plans.restated_sql import RESTATED_SQL
 from ledgerline.sources.tables import RAW_TABLES
 
 
@@ -26,10 +26,10 @@ def _norm(row):
     return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(RESTATED_SQL))
 def test_job_matches_sql(spark, duck, sf_small, name):
     frame = getattr(jobs, name)(spark, sf_small)
-    result = duck.execute(REFERENCE_SQL[name])
+    result = duck.execute(RESTATED_SQL[name])
     assert frame.columns == [d[0] for d in result.description]
     expected = collections.Counter(_norm(r) for r in result.fetchall())
     actual = collections.Counter(_norm(tuple(r)) for r in frame.collect())
