@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import clamp_delta
+
 
 class CalendarError(ValueError):
     """Calendar bounds are missing or reversed."""
@@ -82,6 +84,5 @@ def running_to_daily(frame: DataFrame, keys: list[str], order: str,
     w = Window.partitionBy(*keys).orderBy(order)
     deltas = {}
     for running, target in columns.items():
-        delta = F.col(running) - F.lag(running).over(w)
-        deltas[target] = F.coalesce(F.greatest(delta, F.lit(0)), F.lit(0)).cast("bigint")
+        deltas[target] = clamp_delta(F.col(running) - F.lag(running).over(w)).cast("bigint")
     return frame.withColumns(deltas)
