@@ -59,19 +59,22 @@ def series_grid(keys: DataFrame, start, end) -> DataFrame:
 
 
 def fill_single_gaps(frame: DataFrame, keys: list[str], order: list[Column],
-                     columns: dict[str, str]) -> DataFrame:
+                     columns: dict[str, str], copies: str | None = None) -> DataFrame:
     """Fill a NULL that has non-NULL neighbours on both sides with their mean.
 
     ``columns`` maps each observed column to the filled column it produces.
     The mean is truncated toward zero; longer runs and edge gaps stay NULL,
-    observed values never change.
+    observed values never change. With ``copies`` the rows are collapsed
+    identical rows: a NULL repeated two or more times has a NULL copy as a
+    neighbour, so it is never filled.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
+    single = F.lit(True) if copies is None else (F.col(copies) == 1)
     filled = {}
     for observed, target in columns.items():
         prev, nxt = F.lag(observed).over(w), F.lead(observed).over(w)
         mean = F.call_function("div", prev.cast("bigint") + nxt.cast("bigint"), F.lit(2))
-        filled[target] = F.coalesce(F.col(observed), mean.cast("int"))
+        filled[target] = F.coalesce(F.col(observed), F.when(single, mean.cast("int")))
     return frame.withColumns(filled)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import guard_commission, month_start, sum_or_null
 from ledgerline.functions.parse import feed_date, feed_date_text
 from ledgerline.operators.clean import clean_counters, clean_operator_map
+from ledgerline.operators.copies import collapse_copies, expand_copies
 from ledgerline.operators.lookups import attach_standard_operator, broadcast_if_small
 from ledgerline.operators.rules import apply_rules
 from ledgerline.operators.series import (
@@ -57,45 +58,49 @@ def calendar(tables: RawTables, start=None, end=None) -> DataFrame:
 
 
 def densify(readings: DataFrame, start, end, bounds_from_readings: bool = False) -> DataFrame:
-    """One row per reading on a series day, or one NULL reading when there is none.
-
-    Readings are hash-partitioned once by series; the grid of series and
-    calendar days is generated inside those partitions (``explode`` over
-    the distinct keys) and unioned with the readings, and a window over
-    (series, day) drops the placeholder of every day that has a reading. The
-    later gap-filling window uses the same partitioning, so the grid is
-    never shuffled. Readings with a NULL key never match (their series keeps
-    only placeholders) and readings outside the calendar drop out. When the
-    bounds are the readings' own first and last day (``bounds_from_readings``)
-    no reading can fall outside, and the range test is left out: a filter on
-    the typed date would be evaluated again below the cleaning projection.
+    """Distinct readings per series day with their copy count, or one NULL placeholder.
+
+    Identical readings are first collapsed to one row with ``copies`` (a
+    map-side combined aggregate, so a large group of copies shrinks before
+    any shuffle). The distinct readings are hash-partitioned by series; the
+    grid of series and calendar days is generated inside those partitions
+    and unioned with the readings, and a window over (series, day) drops the
+    placeholder of every day that has a reading. The gap-filling window uses
+    the same partitioning, so the grid is never shuffled. Readings with a
+    NULL key never match (their series keeps only placeholders) and readings
+    outside the calendar drop out. When the bounds are the readings' own
+    first and last day (``bounds_from_readings``) no reading can fall
+    outside, and the range test is left out: a filter on the typed date would
+    be evaluated again below the cleaning projection.
     """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    by_series = readings.select(
+    distinct = collapse_copies(readings.select(
         "date", *SERIES, F.col("total_earnings").alias("raw_total_earnings"),
-        F.col("visits").alias("raw_visits")).repartition(*SERIES)
-    placeholders = series_grid(by_series.select(*SERIES).distinct(), start, end).select(
+        F.col("visits").alias("raw_visits")),
+        ["date", *SERIES, "raw_total_earnings", "raw_visits"]).repartition(*SERIES)
+    placeholders = series_grid(distinct.select(*SERIES).distinct(), start, end).select(
         "date", *SERIES, F.lit(None).cast("int").alias("raw_total_earnings"),
-        F.lit(None).cast("int").alias("raw_visits"), F.lit(False).alias("_reading"))
+        F.lit(None).cast("int").alias("raw_visits"), F.lit(1).cast("bigint").alias("copies"),
+        F.lit(False).alias("_reading"))
     keyed = F.col("operator").isNotNull() & F.col("marketing_source").isNotNull()
     in_range = keyed if bounds_from_readings else keyed & (F.col("date") >= lo) & (F.col("date") <= hi)
-    observed = by_series.where(in_range).withColumn("_reading", F.lit(True))
+    observed = distinct.where(in_range).withColumn("_reading", F.lit(True))
     day = Window.partitionBy(*SERIES, "date")
     return (placeholders.unionByName(observed)
             .withColumn("_has_reading", F.max("_reading").over(day))
             .where(F.col("_reading") | ~F.col("_has_reading"))
-            .select("date", "operator", "marketing_source", "raw_total_earnings", "raw_visits"))
+            .select("date", "operator", "marketing_source", "raw_total_earnings", "raw_visits", "copies"))
 
 
-def filled_counters(tables: RawTables, start=None, end=None) -> DataFrame:
-    """Dense daily readings per series, single missing readings filled."""
+def filled_series(tables: RawTables, start=None, end=None) -> DataFrame:
+    """Distinct dense readings per series with ``copies``, single missing readings filled."""
     def build():
         if start is None or end is None:
             bounds = default_calendar(tables)
             if bounds is None:
                 return tables.spark.createDataFrame(
-                    [], "date date, operator string, marketing_source string, "
-                        "raw_total_earnings int, total_earnings int, raw_visits int, visits int")
+                    [], "date date, operator string, marketing_source string, raw_total_earnings int, "
+                        "total_earnings int, raw_visits int, visits int, copies bigint")
             lo, hi = bounds
         else:
             lo, hi = start, end
@@ -104,20 +109,27 @@ def filled_counters(tables: RawTables, start=None, end=None) -> DataFrame:
         order = [F.col("date").asc(), F.col("raw_total_earnings").asc_nulls_last(),
                  F.col("raw_visits").asc_nulls_last()]
         filled = fill_single_gaps(dense, SERIES, order,
-                                  {"raw_total_earnings": "total_earnings", "raw_visits": "visits"})
+                                  {"raw_total_earnings": "total_earnings", "raw_visits": "visits"},
+                                  copies="copies")
         return filled.select("date", "operator", "marketing_source", "raw_total_earnings",
-                             "total_earnings", "raw_visits", "visits")
+                             "total_earnings", "raw_visits", "visits", "copies")
     if start is None and end is None:
-        return tables.memo("filled_counters", build)
+        return tables.memo("filled_series", build)
     return build()
 
 
+def filled_counters(tables: RawTables, start=None, end=None) -> DataFrame:
+    """Dense daily readings per series, single missing readings filled; one row per reading."""
+    return expand_copies(filled_series(tables, start, end))
+
+
 def counter_daily_earnings(tables: RawTables) -> DataFrame:
     """Daily earnings and visits per (date, source) from the filled running totals."""
     def build():
-        totals = filled_counters(tables).groupBy(*KEYS).agg(
-            sum_or_null("total_earnings").alias("running_total_earnings"),
-            sum_or_null("visits").alias("running_total_visits"))
+        # Identical readings count once per copy.
+        totals = filled_series(tables).groupBy(*KEYS).agg(
+            sum_or_null(F.col("total_earnings") * F.col("copies")).alias("running_total_earnings"),
+            sum_or_null(F.col("visits") * F.col("copies")).alias("running_total_visits"))
         daily = running_to_daily(totals, ["marketing_source"], "date",
                                  {"running_total_earnings": "raw_earnings",
                                   "running_total_visits": "visits"})
@@ -127,20 +139,27 @@ def counter_daily_earnings(tables: RawTables) -> DataFrame:
 
 
 def attach_click_rows(daily: DataFrame, mapped: DataFrame) -> DataFrame:
-    """One row per matching click row (same date and non-NULL source), or one with NULL clicks.
+    """Pair each daily row with the click rows of its date and non-NULL source.
 
-    The click side of a (date, source) holds at most one row per brand the
-    brand map assigns to the source, so the fan-out is bounded by the fixed
-    size of that map.
+    Identical click rows are collapsed first, so each output row stands for
+    ``copies`` click rows with the same clicks value (NULL ``copies`` and
+    ``clicks`` when the day has none). A (date, source) with many repeated
+    click rows thus joins as a handful of rows instead of skewing one task.
     """
-    clicks = mapped.where(F.col("marketing_source").isNotNull()).select(
-        F.col("date").alias("_c_date"), F.col("marketing_source").alias("_c_source"), "clicks")
+    clicks = collapse_copies(
+        mapped.where(F.col("marketing_source").isNotNull()).select(
+            F.col("date").alias("_c_date"), F.col("marketing_source").alias("_c_source"), "clicks"),
+        ["_c_date", "_c_source", "clicks"])
     cond = (daily["date"] == clicks["_c_date"]) & (daily["marketing_source"] == clicks["_c_source"])
     return daily.join(clicks, cond, "left").drop("_c_date", "_c_source")
 
 
-def counter_commission_by_source(tables: RawTables, keep_value: bool = False) -> DataFrame:
-    """Method 2 commission per (date, source) and click row."""
+def counter_commission_by_source(tables: RawTables, keep_value: bool = False,
+                                 collapsed: bool = False) -> DataFrame:
+    """Method 2 commission per (date, source) and click row.
+
+    With ``collapsed`` identical rows come once with their ``copies`` count.
+    """
     def build():
         daily = counter_daily_earnings(tables).select(*KEYS, "raw_earnings", "visits")
         rows = attach_click_rows(daily, mapped_clicks(tables))
@@ -150,7 +169,9 @@ def counter_commission_by_source(tables: RawTables, keep_value: bool = False) ->
                                  guard_commission(F.col("formula_value"), F.col("raw_earnings")))
     priced = tables.memo("counter_priced", build)
     columns = [*KEYS, "raw_earnings", "visits", "clicks", "commission"]
-    return priced.select(*columns, "formula_value") if keep_value else priced.select(*columns)
+    if collapsed:
+        return priced.select(*columns, "copies")
+    return expand_copies(priced.select(*columns, *(["formula_value"] if keep_value else []), "copies"))
 
 
 def peak_growth(peaks: DataFrame, keys: list[str]) -> DataFrame:

@@ -83,7 +83,7 @@ def build_all(tables: RawTables, version: str) -> None:
     tables.pin("daily_activity", write("daily_activity", tracked.daily_activity(tables)))
     reported = write("reported_commission_by_source", tracked.reported_commission_by_source(tables))
     reported_op = write("reported_commission_by_operator", tracked.reported_commission_by_operator(tables))
-    tables.pin("filled_counters", write("filled_counters", counters.filled_counters(tables)))
+    write("filled_counters", counters.filled_counters(tables))
     counter = write("counter_commission_by_source", counters.counter_commission_by_source(tables))
     counter_op = write("counter_commission_by_operator", counters.counter_commission_by_operator(tables))
     keys = ["date", "marketing_source"]

@@ -6,33 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import month_start, null_safe_total, sum_or_null
+from ledgerline.operators.copies import expand_copies
 from ledgerline.plans.counters import counter_commission_by_operator, counter_commission_by_source
 from ledgerline.plans.tracked import KEYS, reported_commission_by_operator, reported_commission_by_source
 from ledgerline.sources.tables import RawTables
 
 
-def reconcile(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def reconcile(left: DataFrame, right: DataFrame, keys: list[str], copies: str | None = None) -> DataFrame:
     """Full outer join of two commission tables on ``keys``.
 
     ``left`` and ``right`` each hold the keys and a ``commission`` column.
     Rows pair when every key is equal and non-NULL (so NULL keys appear once
-    per side, unpaired); the key columns are coalesced from both sides.
+    per side, unpaired); the key columns are coalesced from both sides. When
+    ``right`` carries a ``copies`` column (identical rows collapsed), the join
+    runs on the collapsed rows and each result row is repeated afterwards.
     """
     l = left.select(*keys, F.col("commission").alias("sol_1_commission"))
-    r = right.select(*keys, F.col("commission").alias("sol_2_commission"))
+    extra = [F.col(copies).alias("_copies")] if copies else []
+    r = right.select(*keys, F.col("commission").alias("sol_2_commission"), *extra)
     joined = l.join(r, keys, "full")
-    return joined.select(
+    out = joined.select(
         *keys, "sol_1_commission", "sol_2_commission",
         null_safe_total(F.col("sol_1_commission"), F.col("sol_2_commission"))
-        .cast("bigint").alias("total_commission"))
+        .cast("bigint").alias("total_commission"), *([F.col("_copies")] if copies else []))
+    return expand_copies(out, "_copies") if copies else out
 
 
 def total_commission_by_source(tables: RawTables) -> DataFrame:
     """Daily report per (date, source): method 1, method 2 and their total."""
     return tables.memo("total_by_source", lambda: reconcile(
         reported_commission_by_source(tables).select(*KEYS, "commission"),
-        counter_commission_by_source(tables).select(*KEYS, "commission"),
-        KEYS))
+        counter_commission_by_source(tables, collapsed=True).select(*KEYS, "commission", "copies"),
+        KEYS, copies="copies"))
 
 
 def total_commission_by_operator(tables: RawTables) -> DataFrame:
