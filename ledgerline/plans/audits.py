@@ -305,9 +305,12 @@ def counter_resets(tables: RawTables) -> DataFrame:
 
     The previous reading is the last earlier row with a total (NULL totals
     are skipped inside the window rather than filtered out before it, so the
-    row check of the cleaning step is not evaluated a second time).
+    row check of the cleaning step is not evaluated a second time). Identical
+    readings are reduced to one first: a later copy has its twin, on the same
+    date, as previous reading and never qualifies, so the result is the same
+    while a large group of copies no longer fills one window partition.
     """
-    readings = clean_counters(tables)
+    readings = clean_counters(tables).select("date", *SERIES, "total_earnings", "visits").distinct()
     w = (Window.partitionBy(*SERIES)
          .orderBy(F.col("date").asc(), F.col("total_earnings").asc_nulls_last(), F.col("visits").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, -1))

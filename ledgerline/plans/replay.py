@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.formulas import extract_formula, formula_text_is_allowed
 from ledgerline.functions.money import guard_commission, month_start, sum_or_null
 from ledgerline.functions.parse import feed_date, feed_date_text, measure
+from ledgerline.operators.copies import collapse_copies
 from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.operators.rules import DEFAULT_KEY, formula_case
 from ledgerline.operators.series import fill_single_gaps, running_to_daily
@@ -135,28 +136,32 @@ def replay_daily_runs(tables: RawTables) -> DataFrame:
         "file_id", _feed_date().alias("date"), "operator", "marketing_source",
         measure(F.col("total_earnings")).alias("raw_total_earnings"),
         measure(F.col("visits")).alias("raw_visits")), validity, "counters").drop("file_id")
+    # Identical readings of a run day travel as one row with a copy count.
+    readings = collapse_copies(readings, [RUN, "date", *SERIES, "raw_total_earnings", "raw_visits"])
     bounds = readings.groupBy(RUN).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     grid = (readings.select(RUN, *SERIES).distinct().join(bounds, RUN)
             .select(RUN, *SERIES, F.explode(F.sequence("_lo", "_hi")).alias("date")))
     obs = readings.select(*[F.col(c).alias(f"_r_{c}") for c in (RUN, "date", *SERIES)],
-                          "raw_total_earnings", "raw_visits")
+                          "raw_total_earnings", "raw_visits", "copies")
     cond = [grid[c] == obs[f"_r_{c}"] for c in (RUN, "date", *SERIES)]
-    dense = grid.join(obs, cond, "left").select(RUN, "date", *SERIES, "raw_total_earnings", "raw_visits")
+    dense = grid.join(obs, cond, "left").select(RUN, "date", *SERIES, "raw_total_earnings", "raw_visits",
+                                                F.coalesce(F.col("copies"), F.lit(1)).alias("copies"))
     order = [F.col("date").asc(), F.col("raw_total_earnings").asc_nulls_last(),
              F.col("raw_visits").asc_nulls_last()]
     filled = fill_single_gaps(dense, [RUN, *SERIES], order,
-                              {"raw_total_earnings": "total_earnings", "raw_visits": "visits"})
-    running = filled.groupBy(*keys).agg(sum_or_null("total_earnings").alias("running_total_earnings"),
-                                        sum_or_null("visits").alias("running_total_visits"))
+                              {"raw_total_earnings": "total_earnings", "raw_visits": "visits"}, copies="copies")
+    running = filled.groupBy(*keys).agg(
+        sum_or_null(F.col("total_earnings") * F.col("copies")).alias("running_total_earnings"),
+        sum_or_null(F.col("visits") * F.col("copies")).alias("running_total_visits"))
     daily = running_to_daily(running, [RUN, "marketing_source"], "date",
                              {"running_total_earnings": "raw_earnings", "running_total_visits": "visits"})
-    click_rows = mapped.where(F.col("marketing_source").isNotNull()).select(
-        *[F.col(c).alias(f"_c_{c}") for c in keys], "clicks")
+    click_rows = collapse_copies(mapped.where(F.col("marketing_source").isNotNull()).select(
+        *[F.col(c).alias(f"_c_{c}") for c in keys], "clicks"), [f"_c_{c}" for c in keys] + ["clicks"])
     paired = daily.join(click_rows, [daily[c] == click_rows[f"_c_{c}"] for c in keys], "left").select(
-        *keys, "raw_earnings", "clicks")
-    method_2 = price(paired, ("raw_earnings", "clicks")).select(*keys, "commission")
+        *keys, "raw_earnings", "clicks", "copies")
+    method_2 = price(paired, ("raw_earnings", "clicks")).select(*keys, "commission", "copies")
 
-    report = reconcile(method_1, method_2, keys)
+    report = reconcile(method_1, method_2, keys, copies="copies")
     return (report.groupBy(RUN, month_start(F.col("date")).alias("month"))
             .agg(sum_or_null("sol_1_commission").alias("sol_1_commission"),
                  sum_or_null("sol_2_commission").alias("sol_2_commission"),
