@@ -4,8 +4,8 @@ Repeated rows are legal everywhere in the feeds (a line delivered twice
 counts twice), and a single group of identical copies may hold a large share
 of a table. Such rows are collapsed to ``(row, copies)`` with a map-side
 combined aggregate before any shuffle, windows and joins run on the distinct
-rows, and the copies are restored only where a report lists one row per
-original row.
+rows, and the copies are restored only at the end, where a report lists one
+row per original row.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies generated from one row in a single step; larger groups are first
-# split into chunks of this size that are spread over all tasks.
+# Copies generated from one row in a single step; larger groups are
+# generated chunk by chunk.
 CHUNK = 1024
 
 
@@ -26,18 +26,15 @@ def collapse_copies(frame: DataFrame, columns: list[str], copies: str = "copies"
 def expand_copies(frame: DataFrame, copies: str = "copies") -> DataFrame:
     """Restore one row per copy (a NULL count means one row), dropping the count.
 
-    Rows with at most ``CHUNK`` copies expand in place. A larger group is
-    first cut into chunks, the chunk rows are spread round-robin over the
-    tasks, and each chunk expands there, so no task writes a whole hot group.
+    A narrow step: each row is exploded into chunks of at most ``CHUNK``
+    copies and each chunk into its copies, so no array ever holds more than
+    ``CHUNK`` elements or ``copies / CHUNK`` chunks, whatever the group size.
+    The input is evaluated once; no shuffle is added.
     """
     columns = [c for c in frame.columns if c != copies]
-    count = F.coalesce(F.col(copies), F.lit(1))
-    small = frame.where(count <= CHUNK).select(
-        *columns, F.explode(F.sequence(F.lit(1), count)).alias("_copy"))
-    big = frame.where(count > CHUNK)
-    chunks = big.select(*columns, F.col(copies), F.explode(
-        F.sequence(F.lit(0), ((F.col(copies) - 1) / CHUNK).cast("bigint"))).alias("_chunk"))
-    size = F.least(F.lit(CHUNK).cast("bigint"), F.col(copies) - F.col("_chunk") * CHUNK)
-    spread = chunks.repartition(frame.sparkSession.sparkContext.defaultParallelism).select(
-        *columns, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy"))
-    return small.drop("_copy").unionByName(spread.drop("_copy"))
+    count = F.coalesce(F.col(copies), F.lit(1)).cast("bigint")
+    chunks = frame.select(*columns, count.alias("_count"), F.explode(
+        F.sequence(F.lit(0).cast("bigint"), ((count - 1) / CHUNK).cast("bigint"))).alias("_chunk"))
+    size = F.least(F.lit(CHUNK).cast("bigint"), F.col("_count") - F.col("_chunk") * CHUNK)
+    return chunks.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).drop(
+        "_copy")
