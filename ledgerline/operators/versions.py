@@ -79,8 +79,3 @@ def changed_datasets(log: DataFrame, since) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("loads"), F.max("loaded_at").alias("latest_loaded_at"))
     )
 
-
-def previous_loads(log: DataFrame) -> DataFrame:
-    """Loads of each file ranked from the newest: ``version`` 1 is current, 2 the one before."""
-    w = Window.partitionBy("dataset", "file_name").orderBy(F.col("id").desc())
-    return log.withColumn("version", F.row_number().over(w))
