@@ -258,16 +258,21 @@ def feed_freshness(tables: RawTables) -> DataFrame:
 
 
 def late_rows(tables: RawTables) -> DataFrame:
-    """Current rows dated before the day their file covers, per feed, file and day."""
+    """Current rows dated before the day their file covers, per feed, file and day.
+
+    Rows are counted per (feed, file, day) first and lateness is judged on the
+    groups: a row filter on the typed date would be moved below the cleaning
+    projection and run the row check a second time.
+    """
     parts = []
     for dataset in FEED_TABLES:
-        rows = typed_feed(tables, dataset).withColumn("_file_day", _file_day(F.col("file_name")))
-        parts.append(rows.where(F.col("date") < F.col("_file_day")).select(
-            F.lit(dataset).alias("feed"), "file_name", "date", "_file_day"))
+        rows = typed_feed(tables, dataset)
+        parts.append(rows.select(F.lit(dataset).alias("feed"), "file_name", "date"))
+    days_late = F.datediff(_file_day(F.col("file_name")), F.col("date"))
     return (reduce(DataFrame.unionByName, parts)
             .groupBy("feed", "file_name", "date")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.first(F.datediff(F.col("_file_day"), F.col("date"))).cast("int").alias("days_late")))
+            .agg(F.count(F.lit(1)).alias("rows"), F.max(days_late).cast("int").alias("days_late"))
+            .where(F.col("days_late") > 0))
 
 
 # Counter series -------------------------------------------------------------------
