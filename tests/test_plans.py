@@ -31,3 +31,17 @@ def test_tracked_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.tracked_daily_totals(spark, sf_small))
     scans = [l for l in plan.splitlines() if "tracked_raw" in l and "ReadSchema" in l]
     assert scans and all("countryCode" not in s and "operator" not in s for s in scans)
+
+
+def test_no_cross_products_anywhere(spark, data_dir):
+    import inspect
+    import os
+
+    folder = os.path.join(data_dir, "sf0.001")
+    writers = {"daily_refresh", "retract_load", "validate_feed_values"}
+    for name, job in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or job.__module__ != "ledgerline.jobs" or name in writers:
+            continue
+        plan = _plan(job(spark, folder))
+        for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert marker not in plan, (name, marker)
