@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import clean, versions
 from ledgerline.plans import audits, counters, history, refresh, replay, reports, tracked
 from ledgerline.session import scratch_path
-from ledgerline.sources import retract
+from ledgerline.sources import ingest, retract
 from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RawTables
 
 
 def _tables(spark: SparkSession, folder: str) -> RawTables:
+    """The raw state in ``folder``; a warehouse with recorded retractions leaves them out."""
+    if ingest.has_retractions(spark, folder):
+        return ingest.read_warehouse(spark, folder)
     return RawTables.read(spark, folder)
 
 

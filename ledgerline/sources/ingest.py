@@ -108,6 +108,12 @@ def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def has_retractions(spark: SparkSession, warehouse: str) -> bool:
+    """True when the warehouse records withdrawn loads."""
+    fs, path = _hadoop(spark, f"{warehouse.rstrip('/')}/{RETRACTED_TABLE}")
+    return bool(fs.exists(path))
+
+
 def read_ingest_log(spark: SparkSession, warehouse: str) -> DataFrame:
     return _read_table(spark, f"{warehouse}/{LOG_TABLE}", INGEST_LOG_SCHEMA)
 

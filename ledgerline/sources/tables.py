@@ -91,7 +91,7 @@ class RawTables:
         log = spark.read.parquet(f"{base}/load_log.parquet").select(*LOG_COLUMNS)
         raw = {
             dataset: spark.read.parquet(f"{base}/{table}.parquet").select(
-                *COLUMNS[dataset], "file_id")
+                *COLUMNS[dataset], F.col("file_id").cast("bigint").alias("file_id"))
             for dataset, table in RAW_TABLES.items()
         }
         return cls(spark, log, raw)
