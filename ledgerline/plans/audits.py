@@ -4,8 +4,9 @@ These reports help maintain the feeds and lookup tables (unknown aliases and
 brands, conflicting deals), find broken or suspicious deliveries (malformed
 values, corrections, repeats, empty replacements, orphaned rows) and inspect
 counter series (gaps, resets, duplicate readings). All are aggregates over
-whole tables; row-content comparisons group on the full row, so they are
-exact (no hashing) and NULLs compare equal, as in set semantics.
+whole tables. Row-content comparisons are exact: per-load hash fingerprints
+only rule out pairs that differ, and the remaining candidates are grouped on
+the full row, where NULLs compare equal, as in set semantics.
 """
 
 from __future__ import annotations
