@@ -73,7 +73,7 @@ def build_all(tables: RawTables, version: str) -> None:
 
     def write(name: str, frame: DataFrame) -> DataFrame:
         path = f"{version}/{name}"
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.parquet(path)
         return spark.read.parquet(path)
 
     write("latest_loads", versions.latest_loads(tables.log))

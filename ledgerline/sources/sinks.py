@@ -13,8 +13,11 @@ from ledgerline.session import scratch_path
 
 
 def write_table(frame: DataFrame, path: str | None = None, name: str = "table") -> DataFrame:
-    """Write ``frame`` to ``path`` (default: a fresh folder in the workspace) and read it back."""
+    """Write ``frame`` to ``path`` (default: a fresh folder in the workspace) and read it back.
+
+    An existing ``path`` is an error: nothing already there is replaced.
+    """
     spark = frame.sparkSession
     target = path or scratch_path(spark, name)
-    frame.write.mode("overwrite").parquet(target)
+    frame.write.parquet(target)
     return spark.read.parquet(target)
