@@ -65,3 +65,11 @@ def test_unique_aliases_preserve_total_earnings(spark, data_dir):
     by_operator = tracked.reported_commission_by_operator(state).agg(F.sum("commission")).first()[0]
     terms = tracked.earning_terms(state).agg(F.sum("raw_earnings")).first()[0]
     assert by_operator == terms
+
+
+def test_as_of_after_the_last_load_is_the_report(spark, data_dir):
+    from ledgerline.plans import history
+
+    tables = RawTables.read(spark, _tiny(data_dir))
+    late = history.commission_as_of(tables, "2100-01-01 00:00:00")
+    assert _bag(late) == _bag(reports.total_commission_by_source(RawTables.read(spark, _tiny(data_dir))))
