@@ -21,9 +21,13 @@ FORMULA_PREFIX = "total commision="
 # The measures a formula may name.
 FORMULA_VARIABLES = ("raw_earnings", "clicks", "signups")
 
-_OPERAND = r"(raw_earnings|clicks|signups|[0-9]+)"
+# A resolved parenthesised group is replaced by this placeholder operand. It
+# cannot merge with a neighbouring digit or name (as a literal would), and a
+# formula containing it is rejected outright.
+_GROUP_MARK = "#"
+_OPERAND = r"(raw_earnings|clicks|signups|[0-9]+|#)"
 _CHAIN = rf"{_OPERAND}( *[-+*] *{_OPERAND})*"
-# An innermost parenthesised group; each pass replaces all of them by 0.
+# An innermost parenthesised group; each pass replaces all of them by the mark.
 _GROUP = rf"\( *{_CHAIN} *\)"
 _FLAT = rf"^{_CHAIN}\z"
 
@@ -48,17 +52,17 @@ def formula_is_allowed(formula: Column, passes: int) -> Column:
     """
     reduced = F.trim(formula)
     for _ in range(max(passes, 0)):
-        reduced = F.regexp_replace(reduced, _GROUP, "0")
-    return reduced.rlike(_FLAT)
+        reduced = F.regexp_replace(reduced, _GROUP, _GROUP_MARK)
+    return reduced.rlike(_FLAT) & (F.instr(formula, _GROUP_MARK) == 0)
 
 
 def formula_text_is_allowed(text: str | None) -> bool:
     """:func:`formula_is_allowed` for one formula held on the driver (same patterns)."""
-    if text is None:
+    if text is None or _GROUP_MARK in text:
         return False
     reduced = text.strip(" ")
     while True:
-        step = re.sub(_GROUP, "0", reduced)
+        step = re.sub(_GROUP, _GROUP_MARK, reduced)
         if step == reduced:
             break
         reduced = step

@@ -611,9 +611,10 @@ SELECT tbl AS "table", file_id, col AS "column", value, any_value(file_name) AS
 FROM cells GROUP BY tbl, file_id, col, value
 """
 
-_CHAIN_SQL = "(raw_earnings|clicks|signups|[0-9]+)( *[-+*] *(raw_earnings|clicks|signups|[0-9]+))*"
-_ALLOWED = ("regexp_full_match(regexp_replace(regexp_replace(trim({x}), '\\\\( *" + _CHAIN_SQL + " *\\\\)', '0', 'g'), "
-            "'\\\\( *" + _CHAIN_SQL + " *\\\\)', '0', 'g'), '" + _CHAIN_SQL + "')")
+_CHAIN_SQL = "(raw_earnings|clicks|signups|[0-9]+|#)( *[-+*] *(raw_earnings|clicks|signups|[0-9]+|#))*"
+_ALLOWED = ("(NOT contains({x}, '#') AND "
+            "regexp_full_match(regexp_replace(regexp_replace(trim({x}), '\\\\( *" + _CHAIN_SQL + " *\\\\)', '#', 'g'), "
+            "'\\\\( *" + _CHAIN_SQL + " *\\\\)', '#', 'g'), '" + _CHAIN_SQL + "'))")
 
 VALIDATE_DEAL_RULES_SQL = f"""
 WITH d AS (
