@@ -1,0 +1 @@
+"""Composed reports: both pricing methods, final reports, audits, restatements, replay, refresh."""

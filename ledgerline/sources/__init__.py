@@ -1,0 +1 @@
+"""Raw tables, CSV ingest with lineage, retraction and table sinks."""
