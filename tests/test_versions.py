@@ -42,3 +42,21 @@ def test_calendar_bounds(spark):
                     dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
     with pytest.raises(series.CalendarError):
         series.calendar_days(spark, "2024-03-02", "2024-03-01")
+
+
+def test_feed_freshness(spark):
+    from ledgerline.plans import audits
+
+    log = [
+        (1, "tracked", "2024-03-26_a.csv", ts("2024-03-27", 3)),     # 27 h after the file day
+        (2, "tracked", "2024-03-26_a.csv", ts("2024-04-02", 3)),     # a later correction, not a first load
+        (3, "tracked", "2024-03-27_a.csv", ts("2024-03-30", 1)),     # 73 h: late
+        (4, "clicks", "2024-03-27_a.csv", None),                     # first load without a time
+        (5, "clicks", "2024-03-28_a.csv", ts("2024-03-28", 0)),
+        (6, "deals", "deals.csv", ts("2024-03-20")),                 # snapshots are not feeds
+    ]
+    got = {r["dataset"]: tuple(r)[1:] for r in audits.feed_freshness(make_tables(spark, log)).collect()}
+    assert got == {
+        "tracked": (2, 3, dt.date(2024, 3, 27), ts("2024-04-02", 3), 1, 73),
+        "clicks": (2, 2, dt.date(2024, 3, 28), ts("2024-03-28", 0), 0, 0),
+    }
