@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import decontamination, exact_dedup, packing, simhash_dedup, toxicity
+from ledgerline.llm import (
+    chat_format, decontamination, exact_dedup, html_text, license_scan, lm_scoring, packing, simhash_dedup, token_counts, toxicity,
+)
 from ledgerline.llm.texts import read, tokenizer_path
+from ledgerline.sources.sinks import write_table
 
 
 def _fold(of: Column) -> Column:
@@ -50,3 +53,40 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of the documents with the same text stays."""
     return exact_dedup.mark_duplicates(read(spark, folder, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four folds of five."""
+    documents = read(spark, folder, "documents")
+    trained_on = F.coalesce(_fold(F.col("doc_id")) != 1, F.lit(True))
+    scored = lm_scoring.score(documents, trained_on)
+    return scored.select("doc_id", F.coalesce(_fold(F.col("doc_id")) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.find_licenses(read(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size("licenses").cast("long").alias("n_licenses"), F.array_join(F.col("licenses")["license"], ",").alias("licenses"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.add_text(read(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def context_limit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens that fit, for every context limit."""
+    return token_counts.context_limits(write_table(token_counts.count_lengths(read(spark, folder, "documents"), tokenizer_path()), name="lengths"))
+
+
+def formatted_chats(rows: DataFrame) -> DataFrame:
+    """Digests of formatted conversations, read back from the training text."""
+    chats = chat_format.format_chats(chat_format.gather_messages(rows))
+    turns = chat_format.read_turns(F.col("formatted"))
+    learned = chat_format.read_learned(F.col("formatted"), F.col("loss_mask"))
+    return chats.withColumns({"turns": turns, "learned": learned}).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))

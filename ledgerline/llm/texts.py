@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class PackedTokenizer:
+class PackedTokenizer(dict):
     """Token ids of a text as little-endian unsigned 32-bit numbers.
 
     For a vocabulary of lower-cased words whose tokens never span white space:
@@ -61,34 +62,33 @@ class PackedTokenizer:
     other piece takes the tokenizer's full path.
     """
 
-    HELD = 300_000
+    HELD = 500_000
     PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         self.letters = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}  # byte-level alphabet
-        self.known: dict[str, bytes] = {}
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
-
-    def _piece(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
         plain = self.PLAIN.fullmatch(piece)
         if plain and max(plain[1]) < "İ":
-            letters = plain[1].lower().encode().decode("latin-1").translate(self.letters)
-            return self._pack([t.id for t in self.model.tokenize(letters)]) + (self.encode(plain[2]) if plain[2] else b"")
-        return self._pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            word, marks = plain[1].lower(), plain[2]
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.merge(word)]).tobytes()
+            if marks:
+                ids += self[marks]
+        else:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        known, out = self.known, []
-        for piece in text.replace("\n", " ").split(" "):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= self.HELD:
-                    known.clear()
-                ids = known[piece] = self._piece(piece) if piece else b""
-            out.append(ids)
-        return b"".join(out)
+        if len(self) > self.HELD:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

@@ -40,7 +40,7 @@ LEAD_IN = bytes(range(1, 9)) + bytes(range(14, 32)) + bytes(range(1, 9))[::-1] +
 #: Every window ends in this string, as the compressor starts no match in the last eight bytes.
 LEAD_OUT = bytes(range(9, 1, -1))
 #: Savings in bytes at which a window counts as evidence.
-EVIDENCE = (1, 2, 3)
+EVIDENCE = (1, 2, 3, 5)
 #: Savings of distinct windows that a task keeps at hand.
 HELD = 300_000
 
@@ -145,7 +145,7 @@ def _contrasting(own: list[np.ndarray], other: list[np.ndarray], size: int, rati
     others, other_counts = _frequencies(other, size)
     at = np.minimum(np.searchsorted(others, grams), max(len(others) - 1, 0))
     elsewhere = np.where(others[at] == grams, other_counts[at], 0) if len(others) else np.zeros(len(grams))
-    return grams[counts / len(own) >= ratio * (elsewhere + 0.5) / len(other)]
+    return grams[counts / len(own) >= ratio * (elsewhere + 3) / len(other)]
 
 
 def _covered(held: np.ndarray, wanted: dict[int, np.ndarray]) -> np.ndarray:
