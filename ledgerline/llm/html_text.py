@@ -68,6 +68,8 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, CONTAINERS)
         if tag == "body":
             self._close({"head"}, set())
+        if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            self.handle_starttag("tr", [])
         given = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in given or given.get("aria-hidden") == "true" or bool(INVISIBLE.search(given.get("style") or ""))
         number = given.get("start") or ""

@@ -24,6 +24,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,9 @@ def count_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
 
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                totals.update(token_counts(value))
+                totals[END] += 1
+                for words in word_blocks((value or b"").lower()):
+                    totals.update(words)
                 if len(totals) > HELD:
                     yield flush()
         yield flush()
@@ -198,33 +201,34 @@ def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, max_cont
     vocabulary = write_table(count_tokens(documents.where(trained_on)), name="token-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = spark.sparkContext.broadcast(fit(count_contexts(vocabulary, depth, max_contexts)))
-    frequent = spark.sparkContext.broadcast(
-        {bytes(r.token): r.n for r in vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT).toLocalIterator()})
     smooth = total + 0.5 * (distinct + 1)
+    frequent = spark.sparkContext.broadcast({
+        bytes(r.token): math.log10((r.n + 0.5) / smooth) for r in vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT).toLocalIterator()})
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
         for batch in batches:
-            counts = [token_counts(x) for x in batch.column(2).to_pylist()]
+            texts = [(x or b"").lower() for x in batch.column(2).to_pylist()]
             if len(known) > HELD:
                 known.clear()
-            new = list({t for c in counts for t in c if t not in known})
+            new = {END}
+            for text in texts:
+                for words in word_blocks(text):
+                    new.update(words)
+            new = [t for t in new if t not in known]
             for start in range(0, len(new), 100_000):
                 some = new[start:start + 100_000]
                 known.update(zip(some, score_tokens(tree.value, some).tolist(), strict=True))
             rows = []
-            for count in counts:
-                cost, base, seen, size, rare = 0.0, 0.0, 0, 0, []
-                for token, n in count.items():
-                    cost += n * known[token]
-                    size += n * (len(token) + 1)
-                    held = frequent.value.get(token)
-                    if held is None:
-                        rare.append({"token": token, "n": n})
-                    else:
-                        base += n * math.log10((held + 0.5) / smooth)
-                        seen += n
-                rows.append((count.total(), size, cost, base, seen, rare))
+            for text in texts:
+                tokens, size, cost, base, rare = 0, 0, 0.0, 0.0, Counter()
+                for words in chain(word_blocks(text), [[END]]):
+                    tokens += len(words)
+                    size += len(words) + sum(map(len, words))
+                    cost += sum(map(known.__getitem__, words))
+                    base += sum(map(frequent.value.get, words, repeat(0.0)))
+                    rare.update(filterfalse(frequent.value.__contains__, words))
+                rows.append((tokens, size, cost, base, tokens - rare.total(), [{"token": t, "n": n} for t, n in rare.items()]))
             tokens, sizes, costs, bases, seens, rares = zip(*rows, strict=True) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.int64()), pa.array(sizes, pa.int64()), pa.array(costs, pa.float64()),
