@@ -42,17 +42,15 @@ def paren_count(formula: Column) -> Column:
     return F.length(formula) - F.length(F.replace(formula, F.lit("("), F.lit("")))
 
 
-def formula_is_allowed(formula: Column, passes: int) -> Column:
+def formula_is_allowed(formula: Column) -> Column:
     """True when the trimmed formula is a well-formed allowed expression.
 
     Nested parentheses are resolved from the inside out: each pass replaces
-    every innermost group by a literal. ``passes`` must be at least the
-    deepest nesting among the formulas judged (see :func:`paren_count`).
-    NULL formulas yield NULL.
+    every innermost group by a placeholder, with one pass per opening
+    parenthesis of the formula. NULL formulas yield NULL.
     """
-    reduced = F.trim(formula)
-    for _ in range(max(passes, 0)):
-        reduced = F.regexp_replace(reduced, _GROUP, _GROUP_MARK)
+    passes = F.sequence(F.lit(1), F.greatest(paren_count(formula), F.lit(1)))
+    reduced = F.aggregate(passes, F.trim(formula), lambda text, _: F.regexp_replace(text, _GROUP, _GROUP_MARK))
     return reduced.rlike(_FLAT) & (F.instr(formula, _GROUP_MARK) == 0)
 
 

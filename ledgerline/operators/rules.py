@@ -101,7 +101,8 @@ def formula_case(rule_id: Column, formulas: tuple[str, ...], ids: list[int],
     """
     value: Column | None = None
     for i in ids:
-        bound = re.sub(r"[a-z_]+", lambda m: operands[m.group(0)], formulas[i])
+        # Literals are 64-bit too, else a product of two of them could overflow.
+        bound = re.sub(r"[a-z_]+|[0-9]+", lambda m: operands.get(m.group(0), f"{m.group(0)}L"), formulas[i])
         branch = F.expr(bound).cast("bigint")
         value = F.when(rule_id == i, branch) if value is None else value.when(rule_id == i, branch)
     return F.lit(None).cast("bigint") if value is None else value

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.formulas import formula_is_allowed, formula_names, paren_count
+from ledgerline.functions.formulas import formula_is_allowed, formula_names
 from ledgerline.functions.money import month_start, sum_or_null
 from ledgerline.functions.parse import (
     feed_date_is_valid,
@@ -109,8 +109,7 @@ def deal_rule_problems(tables: RawTables) -> DataFrame:
         "file_id", "marketing_source",
         F.replace(F.col("comments"), F.lit("total commision="), F.lit("")).alias("calc_formula"),
         F.coalesce(F.col("is_current"), F.lit(False)).alias("is_current"))
-    passes = deals.agg(F.max(paren_count(F.col("calc_formula")))).first()[0] or 0
-    allowed = formula_is_allowed(F.col("calc_formula"), passes)
+    allowed = formula_is_allowed(F.col("calc_formula"))
     per_row = deals.select(
         "file_id", "marketing_source", "calc_formula", "is_current",
         F.when(F.col("calc_formula").isNull(), F.lit("null_formula"))
@@ -246,10 +245,12 @@ def feed_freshness(tables: RawTables) -> DataFrame:
     first = (log.groupBy("dataset", "file_name", "file_day")
              .agg(F.min_by("loaded_at", "id").alias("first_loaded_at")))
     delay = F.expr("timestampdiff(SECOND, CAST(file_day AS TIMESTAMP_NTZ), first_loaded_at)")
-    per_file = first.withColumn("_delay", delay)
+    # Compared as timestamps: a difference in whole seconds would lose fractions.
+    late = F.expr("first_loaded_at > CAST(file_day AS TIMESTAMP_NTZ) + INTERVAL 48 HOURS")
+    per_file = first.withColumns({"_delay": delay, "_late": late})
     files = per_file.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("files"),
-        F.count(F.when(F.col("_delay") > 48 * 3600, 1)).alias("late_files"),
+        F.count(F.when(F.col("_late"), 1)).alias("late_files"),
         F.floor(F.max("_delay") / 3600).cast("bigint").alias("max_delay_hours"))
     loads = log.groupBy("dataset").agg(F.count(F.lit(1)).alias("loads"),
                                        F.max("file_day").alias("last_day"),

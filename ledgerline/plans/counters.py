@@ -36,12 +36,14 @@ SERIES = ["operator", "marketing_source"]
 def default_calendar(tables: RawTables) -> tuple[dt.date, dt.date] | None:
     """Earliest and latest feed date among current counter readings.
 
-    Reads only the date text of current rows; malformed text is left to the
-    cleaning step of the job that uses the calendar, which fails on it.
+    Reads only the date text of current rows; malformed text fails the job.
     """
     def build():
+        text = feed_date_text(F.col("date"), F.col("file_name"))
+        day = feed_date(text)
         dates = current_rows(tables, "counters").select(
-            feed_date(feed_date_text(F.col("date"), F.col("file_name"))).alias("date"))
+            F.when(text.isNull() | day.isNotNull(), day)
+            .otherwise(F.raise_error(F.concat(F.lit("malformed feed date: "), text)).cast("date")).alias("date"))
         return calendar_bounds(dates)
     return tables.memo("calendar", build)
 

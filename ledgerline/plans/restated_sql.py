@@ -68,139 +68,6 @@ mapped AS (
 )"""
 
 
-def _evaluate(formula: str, variables: dict[str, str]) -> str:
-    """SQL for a parenthesis-free formula: signed terms of products."""
-    cases = " ".join(f"WHEN '{name}' THEN CAST({col} AS BIGINT)" for name, col in variables.items())
-    factor = f"CASE f {cases} ELSE CAST(f AS BIGINT) END"
-    term = (f"(CASE WHEN starts_with(t, '-') THEN -1 ELSE 1 END) * "
-            f"list_reduce(list_transform(string_split(ltrim(t, '+-'), '*'), lambda f: {factor}), "
-            f"lambda x, y: x * y)")
-    terms = f"regexp_extract_all(replace(trim({formula}), ' ', ''), '[+-]?[^+-]+')"
-    return f"list_reduce(list_transform({terms}, lambda t: {term}), lambda x, y: x + y)"
-
-
-_ACTIVITY = """
-tracked_totals AS (
-  SELECT date, marketing_source, CAST(sum(raw_earnings) AS BIGINT) AS raw_earnings,
-         CAST(sum(visits) AS BIGINT) AS visits, CAST(sum(signups) AS BIGINT) AS signups
-  FROM tracked GROUP BY date, marketing_source
-),
-tracked_with_clicks AS (
-  SELECT t.date, t.marketing_source, t.raw_earnings, t.visits, t.signups,
-         coalesce(k.clicks, 0) AS clicks
-  FROM tracked_totals t
-  LEFT JOIN (SELECT * FROM mapped WHERE marketing_source IS NOT NULL) k
-    ON t.date = k.date AND t.marketing_source = k.marketing_source
-),
-activity AS (
-  SELECT date, marketing_source, CAST(sum(raw_earnings) AS BIGINT) AS raw_earnings,
-         CAST(sum(visits) AS BIGINT) AS visits, CAST(sum(signups) AS BIGINT) AS signups,
-         CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks
-  FROM (
-    SELECT date, marketing_source, raw_earnings, visits, signups, clicks FROM tracked_with_clicks
-    UNION ALL
-    SELECT date, marketing_source, raw_earnings, visits, signups, NULL FROM manual
-  ) u
-  GROUP BY date, marketing_source
-),
-activity_rules AS (
-  SELECT a.*, CASE WHEN r.marketing_source IS NULL
-                   THEN (SELECT formula FROM rules WHERE marketing_source = 'Default')
-                   ELSE r.formula END AS formula
-  FROM activity a LEFT JOIN rules r
-    ON a.marketing_source = r.marketing_source AND r.marketing_source <> 'Default'
-),
-reported AS (
-  SELECT date, marketing_source, raw_earnings, visits, signups, clicks,
-         CAST(CASE WHEN v < 0 THEN 0 WHEN v IS NULL THEN raw_earnings ELSE v END AS BIGINT) AS commission
-  FROM (SELECT *, """ + _evaluate("formula", {"raw_earnings": "raw_earnings", "clicks": "clicks",
-                                              "signups": "signups"}) + """ AS v FROM activity_rules) e
-)"""
-
-_COUNTER = """
-calendar AS (
-  SELECT CAST(unnest(generate_series((SELECT min(date) FROM counters), (SELECT max(date) FROM counters),
-                                     INTERVAL 1 DAY)) AS DATE) AS date
-),
-series AS (SELECT DISTINCT operator, marketing_source FROM counters),
-dense AS (
-  SELECT g.date, g.operator, g.marketing_source, c.total_earnings AS raw_total_earnings,
-         c.visits AS raw_visits
-  FROM (SELECT s.operator, s.marketing_source, k.date FROM series s CROSS JOIN calendar k) g
-  LEFT JOIN counters c
-    ON g.date = c.date AND g.operator = c.operator AND g.marketing_source = c.marketing_source
-),
-filled AS (
-  SELECT date, operator, marketing_source, raw_total_earnings,
-         CAST(coalesce(raw_total_earnings,
-              CAST(trunc((CAST(lag(raw_total_earnings) OVER w AS BIGINT)
-                          + CAST(lead(raw_total_earnings) OVER w AS BIGINT)) / 2) AS BIGINT)) AS INTEGER)
-           AS total_earnings,
-         raw_visits,
-         CAST(coalesce(raw_visits,
-              CAST(trunc((CAST(lag(raw_visits) OVER w AS BIGINT)
-                          + CAST(lead(raw_visits) OVER w AS BIGINT)) / 2) AS BIGINT)) AS INTEGER) AS visits
-  FROM dense
-  WINDOW w AS (PARTITION BY operator, marketing_source
-               ORDER BY date, raw_total_earnings NULLS LAST, raw_visits NULLS LAST)
-),
-running AS (
-  SELECT date, marketing_source, CAST(sum(total_earnings) AS BIGINT) AS running_total_earnings,
-         CAST(sum(visits) AS BIGINT) AS running_total_visits
-  FROM filled GROUP BY date, marketing_source
-),
-counter_daily AS (
-  SELECT date, marketing_source, running_total_earnings, running_total_visits,
-         CAST(CASE WHEN de IS NULL OR de < 0 THEN 0 ELSE de END AS BIGINT) AS raw_earnings,
-         CAST(CASE WHEN dv IS NULL OR dv < 0 THEN 0 ELSE dv END AS BIGINT) AS visits
-  FROM (SELECT *, running_total_earnings - lag(running_total_earnings) OVER w AS de,
-               running_total_visits - lag(running_total_visits) OVER w AS dv
-        FROM running WINDOW w AS (PARTITION BY marketing_source ORDER BY date)) x
-),
-counter_rules AS (
-  SELECT d.date, d.marketing_source, d.raw_earnings, d.visits, k.clicks,
-         CASE WHEN r.marketing_source IS NULL
-              THEN (SELECT formula FROM rules WHERE marketing_source = 'Default')
-              ELSE r.formula END AS formula
-  FROM counter_daily d
-  LEFT JOIN (SELECT * FROM mapped WHERE marketing_source IS NOT NULL) k
-    ON d.date = k.date AND d.marketing_source = k.marketing_source
-  LEFT JOIN rules r ON d.marketing_source = r.marketing_source AND r.marketing_source <> 'Default'
-),
-counter_priced AS (
-  SELECT date, marketing_source, raw_earnings, visits, clicks,
-         CAST(CASE WHEN v < 0 THEN 0 WHEN v IS NULL THEN raw_earnings ELSE v END AS BIGINT) AS commission
-  FROM (SELECT *, """ + _evaluate("formula", {"raw_earnings": "raw_earnings", "clicks": "clicks"}) + """ AS v
-        FROM counter_rules) e
-)"""
-
-_OPERATOR = """
-standard_terms AS (
-  SELECT date, CASE WHEN a.variants IS NULL THEN t.operator ELSE a.std_operator END AS operator,
-         raw_earnings
-  FROM (SELECT date, operator, raw_earnings FROM tracked
-        UNION ALL SELECT date, operator, raw_earnings FROM manual) t
-  LEFT JOIN aliases a ON t.operator = a.variants
-),
-reported_operator AS (
-  SELECT CAST(date_trunc('month', date) AS DATE) AS month, operator,
-         CAST(sum(raw_earnings) AS BIGINT) AS commission
-  FROM standard_terms GROUP BY ALL
-),
-counter_operator AS (
-  SELECT month, operator,
-         CAST(peak AS BIGINT) - coalesce(CAST(lag(peak) OVER (PARTITION BY operator ORDER BY month) AS BIGINT), 0)
-           AS commission
-  FROM (
-    SELECT CAST(date_trunc('month', c.date) AS DATE) AS month,
-           CASE WHEN a.variants IS NULL THEN c.operator ELSE a.std_operator END AS operator,
-           max(c.total_earnings) AS peak
-    FROM counters c LEFT JOIN aliases a ON c.operator = a.variants
-    GROUP BY ALL
-  ) p
-)"""
-
-
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(parts)
 
@@ -215,30 +82,7 @@ CLEAN_MANUAL_SQL = _with(_BASE) + " SELECT * FROM manual"
 CLEAN_COUNTERS_SQL = _with(_BASE) + " SELECT * FROM counters"
 CLEAN_CLICKS_SQL = _with(_BASE) + " SELECT * FROM clicks"
 MAPPED_CLICKS_SQL = _with(_BASE) + " SELECT * FROM mapped"
-TRACKED_DAILY_TOTALS_SQL = _with(_BASE, _ACTIVITY) + " SELECT * FROM tracked_totals"
-DAILY_ACTIVITY_SQL = _with(_BASE, _ACTIVITY) + " SELECT * FROM activity"
-REPORTED_COMMISSION_BY_SOURCE_SQL = _with(_BASE, _ACTIVITY) + " SELECT * FROM reported"
-REPORTED_COMMISSION_BY_OPERATOR_SQL = _with(_BASE, _OPERATOR) + " SELECT * FROM reported_operator"
-FILLED_COUNTERS_SQL = _with(_BASE, _COUNTER) + " SELECT * FROM filled"
-COUNTER_DAILY_EARNINGS_SQL = _with(_BASE, _COUNTER) + " SELECT * FROM counter_daily"
-COUNTER_COMMISSION_BY_SOURCE_SQL = _with(_BASE, _COUNTER) + " SELECT * FROM counter_priced"
-COUNTER_COMMISSION_BY_OPERATOR_SQL = _with(_BASE, _OPERATOR) + " SELECT * FROM counter_operator"
-
-TOTAL_COMMISSION_BY_SOURCE_SQL = _with(_BASE, _ACTIVITY, _COUNTER) + """
-SELECT coalesce(l.date, r.date) AS date, coalesce(l.marketing_source, r.marketing_source) AS marketing_source,
-       l.commission AS sol_1_commission, r.commission AS sol_2_commission,
-       CAST(coalesce(l.commission, 0) + coalesce(r.commission, 0) AS BIGINT) AS total_commission
-FROM reported l FULL JOIN counter_priced r
-  ON l.date = r.date AND l.marketing_source = r.marketing_source
-"""
 
-TOTAL_COMMISSION_BY_OPERATOR_SQL = _with(_BASE, _OPERATOR) + """
-SELECT coalesce(l.month, r.month) AS month, coalesce(l.operator, r.operator) AS operator,
-       l.commission AS sol_1_commission, r.commission AS sol_2_commission,
-       CAST(coalesce(l.commission, 0) + coalesce(r.commission, 0) AS BIGINT) AS total_commission
-FROM reported_operator l FULL JOIN counter_operator r
-  ON l.month = r.month AND l.operator = r.operator
-"""
 
 # Report name -> SQL restating it.
 RESTATED_SQL = {
@@ -248,16 +92,6 @@ RESTATED_SQL = {
     "clean_counters": CLEAN_COUNTERS_SQL,
     "clean_clicks": CLEAN_CLICKS_SQL,
     "mapped_clicks": MAPPED_CLICKS_SQL,
-    "tracked_daily_totals": TRACKED_DAILY_TOTALS_SQL,
-    "daily_activity": DAILY_ACTIVITY_SQL,
-    "reported_commission_by_source": REPORTED_COMMISSION_BY_SOURCE_SQL,
-    "reported_commission_by_operator": REPORTED_COMMISSION_BY_OPERATOR_SQL,
-    "filled_counters": FILLED_COUNTERS_SQL,
-    "counter_daily_earnings": COUNTER_DAILY_EARNINGS_SQL,
-    "counter_commission_by_source": COUNTER_COMMISSION_BY_SOURCE_SQL,
-    "counter_commission_by_operator": COUNTER_COMMISSION_BY_OPERATOR_SQL,
-    "total_commission_by_source": TOTAL_COMMISSION_BY_SOURCE_SQL,
-    "total_commission_by_operator": TOTAL_COMMISSION_BY_OPERATOR_SQL,
 }
 
 # Load bookkeeping and lookups ------------------------------------------------------
@@ -322,14 +156,6 @@ SELECT date, operator, marketing_source, count(*) AS readings,
 FROM counters GROUP BY date, operator, marketing_source HAVING count(*) >= 2
 """
 
-SERIES_MONTHLY_GROWTH_SQL = _with(_BASE) + """
-SELECT month, operator, marketing_source, peak,
-       CAST(peak AS BIGINT) - coalesce(CAST(lag(peak) OVER (PARTITION BY operator, marketing_source ORDER BY month)
-                                            AS BIGINT), 0) AS growth
-FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS month, operator, marketing_source,
-             max(total_earnings) AS peak
-      FROM counters GROUP BY ALL) p
-"""
 
 COUNTER_RESETS_SQL = _with(_BASE) + """
 SELECT date, operator, marketing_source, previous_date, previous_total, total_earnings,
@@ -506,49 +332,6 @@ WHERE n.file_id IS NULL OR g.id IS NULL OR g.dataset <> n.dataset
 
 # Reports on the final daily report ------------------------------------------------------
 
-_FINAL = """
-final AS (
-  SELECT coalesce(l.date, r.date) AS date, coalesce(l.marketing_source, r.marketing_source) AS marketing_source,
-         l.commission AS sol_1_commission, r.commission AS sol_2_commission,
-         CAST(coalesce(l.commission, 0) + coalesce(r.commission, 0) AS BIGINT) AS total_commission
-  FROM reported l FULL JOIN counter_priced r
-    ON l.date = r.date AND l.marketing_source = r.marketing_source
-),
-by_month AS (
-  SELECT CAST(date_trunc('month', date) AS DATE) AS month, marketing_source,
-         CAST(sum(sol_1_commission) AS BIGINT) AS sol_1_commission,
-         CAST(sum(sol_2_commission) AS BIGINT) AS sol_2_commission,
-         CAST(sum(total_commission) AS BIGINT) AS total_commission, count(DISTINCT date) AS days
-  FROM final GROUP BY ALL
-)"""
-
-COMMISSION_BY_SOURCE_MONTH_SQL = _with(_BASE, _ACTIVITY, _COUNTER, _FINAL) + " SELECT * FROM by_month"
-
-TOP_SOURCES_MONTHLY_SQL = _with(_BASE, _ACTIVITY, _COUNTER, _FINAL) + """
-SELECT month, CAST(rank AS INTEGER) AS rank, marketing_source, total_commission, share
-FROM (SELECT month, marketing_source, total_commission,
-             row_number() OVER (PARTITION BY month ORDER BY total_commission DESC NULLS LAST, marketing_source) AS rank,
-             CASE WHEN sum(total_commission) OVER (PARTITION BY month) = 0 THEN NULL
-                  ELSE total_commission / sum(total_commission) OVER (PARTITION BY month) END AS share
-      FROM by_month WHERE marketing_source IS NOT NULL) x
-WHERE rank <= 10
-"""
-
-METHOD_COMPARISON_SQL = _with(_BASE, _ACTIVITY, _COUNTER, _FINAL) + """
-SELECT CAST(date_trunc('month', date) AS DATE) AS month, marketing_source,
-       CAST(coalesce(sum(sol_1_commission), 0) AS BIGINT) AS sol_1,
-       CAST(coalesce(sum(sol_2_commission), 0) AS BIGINT) AS sol_2,
-       CAST(coalesce(sum(sol_2_commission), 0) - coalesce(sum(sol_1_commission), 0) AS BIGINT) AS difference,
-       count(DISTINCT date) FILTER (WHERE sol_1_commission IS NOT NULL AND sol_2_commission IS NULL) AS only_1_days,
-       count(DISTINCT date) FILTER (WHERE sol_2_commission IS NOT NULL AND sol_1_commission IS NULL) AS only_2_days
-FROM final WHERE marketing_source IS NOT NULL GROUP BY ALL
-"""
-
-IDLE_DAY_FEES_SQL = _with(_BASE, _COUNTER) + """
-SELECT CAST(date_trunc('month', date) AS DATE) AS month, marketing_source,
-       count(DISTINCT date) AS idle_days, count(*) AS idle_rows, CAST(sum(commission) AS BIGINT) AS fees
-FROM counter_priced WHERE raw_earnings = 0 AND commission > 0 GROUP BY ALL
-"""
 
 RESTATED_SQL.update({
     "load_log_view": LOAD_LOG_VIEW_SQL,
@@ -561,7 +344,6 @@ RESTATED_SQL.update({
     "series_keys": SERIES_KEYS_SQL,
     "monthly_counter_peaks": MONTHLY_COUNTER_PEAKS_SQL,
     "duplicate_counter_readings": DUPLICATE_COUNTER_READINGS_SQL,
-    "series_monthly_growth": SERIES_MONTHLY_GROWTH_SQL,
     "counter_resets": COUNTER_RESETS_SQL,
     "counter_gaps": COUNTER_GAPS_SQL,
     "unknown_click_brands": UNKNOWN_CLICK_BRANDS_SQL,
@@ -574,10 +356,6 @@ RESTATED_SQL.update({
     "late_rows": LATE_ROWS_SQL,
     "empty_current_files": EMPTY_CURRENT_FILES_SQL,
     "lineage_integrity": LINEAGE_INTEGRITY_SQL,
-    "commission_by_source_month": COMMISSION_BY_SOURCE_MONTH_SQL,
-    "top_sources_monthly": TOP_SOURCES_MONTHLY_SQL,
-    "method_comparison": METHOD_COMPARISON_SQL,
-    "idle_day_fees": IDLE_DAY_FEES_SQL,
 })
 
 # Quarantine, rules, corrections and snapshots ----------------------------------------
@@ -738,28 +516,6 @@ LEFT JOIN amounts a1 ON a1.dataset = p.dataset AND a1.file_id = p.current_id
 LEFT JOIN amounts a2 ON a2.dataset = p.dataset AND a2.file_id = p.previous_id
 """
 
-COMMISSION_GUARD_HITS_SQL = _with(_BASE, _ACTIVITY, _COUNTER) + """,
-values_1 AS (SELECT marketing_source, """ + _evaluate("formula", {"raw_earnings": "raw_earnings", "clicks": "clicks",
-                                                                   "signups": "signups"}) + """ AS v FROM activity_rules),
-values_2 AS (SELECT marketing_source, """ + _evaluate("formula", {"raw_earnings": "raw_earnings",
-                                                                   "clicks": "clicks"}) + """ AS v FROM counter_rules),
-hits AS (SELECT 1 AS method, * FROM values_1 UNION ALL SELECT 2, * FROM values_2)
-SELECT CAST(method AS INTEGER) AS method, marketing_source,
-       count(*) FILTER (WHERE v < 0) AS negative_days, count(*) FILTER (WHERE v IS NULL) AS null_days,
-       CAST(sum(v) FILTER (WHERE v < 0) AS BIGINT) AS lost_amount
-FROM hits WHERE v < 0 OR v IS NULL GROUP BY method, marketing_source
-"""
-
-SOURCES_ON_DEFAULT_DEAL_SQL = _with(_BASE, _ACTIVITY) + """
-SELECT a.marketing_source, count(*) AS days, CAST(sum(a.raw_earnings) AS BIGINT) AS raw_earnings,
-       (SELECT min(d.marketing_source) FROM deals d
-        WHERE lower(trim(d.marketing_source)) = lower(trim(a.marketing_source))) AS near_key
-FROM activity a
-WHERE a.marketing_source IS NOT NULL AND a.marketing_source <> 'Default'
-  AND a.marketing_source NOT IN (SELECT marketing_source FROM deals
-                                 WHERE marketing_source IS NOT NULL AND marketing_source <> 'Default')
-GROUP BY a.marketing_source
-"""
 
 BRAND_MAP_CHANGE_IMPACT_SQL = _with(_BASE) + """,
 versions AS (SELECT id, row_number() OVER (ORDER BY id DESC) AS v FROM load_log WHERE dataset = 'brand_map'),
@@ -818,92 +574,12 @@ RESTATED_SQL.update({
     "raw_table_audit": RAW_TABLE_AUDIT_SQL,
     "snapshot_changes": SNAPSHOT_CHANGES_SQL,
     "correction_impact": CORRECTION_IMPACT_SQL,
-    "commission_guard_hits": COMMISSION_GUARD_HITS_SQL,
-    "sources_on_default_deal": SOURCES_ON_DEFAULT_DEAL_SQL,
     "brand_map_change_impact": BRAND_MAP_CHANGE_IMPACT_SQL,
     "alias_change_impact": ALIAS_CHANGE_IMPACT_SQL,
 })
 
 # Restatements at a past moment and under earlier deals -------------------------------
 
-def _base_over(log_view: str) -> str:
-    return _BASE.replace("FROM load_log", f"FROM {log_view}")
-
-
-_FEED_CELLS = " UNION ALL ".join([
-    _feed_cells("tracked_raw", ["raw_earnings", "visits", "signups"]),
-    _feed_cells("manual_raw", ["raw_earnings", "visits", "signups"]),
-    _feed_cells("counter_raw", ["total_earnings", "visits"]),
-    _feed_cells("click_raw", ["clicks"]),
-])
-
-_BAD_DEAL_LOADS = f"""
-SELECT file_id FROM deal_raw
-WHERE replace(comments, 'total commision=', '') IS NULL
-   OR NOT {_ALLOWED.format(x="replace(comments, 'total commision=', '')")}
-   OR contains(replace(comments, 'total commision=', ''), 'signups')
-UNION
-SELECT id FROM load_log l WHERE dataset = 'deals'
-  AND NOT EXISTS (SELECT 1 FROM deal_raw d WHERE d.file_id = l.id AND d.marketing_source = 'Default')
-"""
-
-COMMISSION_AS_OF_SQL = ("WITH asof_log AS (SELECT * FROM load_log WHERE loaded_at <= TIMESTAMP '2024-03-15 00:00:00'"
-                        " AND id NOT IN (SELECT file_id FROM (" + _FEED_CELLS + ") c WHERE file_id IS NOT NULL)"
-                        " AND id NOT IN (" + _BAD_DEAL_LOADS + ")),"
-                        + _base_over("asof_log") + "," + _ACTIVITY + "," + _COUNTER + """
-SELECT coalesce(l.date, r.date) AS date, coalesce(l.marketing_source, r.marketing_source) AS marketing_source,
-       l.commission AS sol_1_commission, r.commission AS sol_2_commission,
-       CAST(coalesce(l.commission, 0) + coalesce(r.commission, 0) AS BIGINT) AS total_commission
-FROM reported l FULL JOIN counter_priced r
-  ON l.date = r.date AND l.marketing_source = r.marketing_source
-WHERE EXISTS (SELECT 1 FROM asof_log WHERE dataset = 'deals')
-""")
-
-DEAL_REPRICING_IMPACT_SQL = _with(_BASE, _ACTIVITY) + f""",
-deal_loads AS (SELECT id, CAST(loaded_at AS DATE) AS day FROM load_log WHERE dataset = 'deals'),
-current_load AS (SELECT max(id) AS id FROM deal_loads),
-previous_load AS (
-  SELECT max(id) AS id FROM deal_loads
-  WHERE day < (SELECT day FROM deal_loads WHERE id = (SELECT id FROM current_load))
-),
-prev_rules AS (
-  SELECT marketing_source,
-         CASE WHEN count(f) < count(*) THEN NULL ELSE min(f) END AS formula
-  FROM (SELECT marketing_source, replace(comments, 'total commision=', '') AS f FROM deal_raw
-        WHERE file_id = (SELECT id FROM previous_load)) d
-  GROUP BY marketing_source
-),
-prev_priced AS (
-  SELECT a.date, a.marketing_source, a.raw_earnings, a.clicks, a.signups,
-         CASE WHEN p.marketing_source IS NULL
-              THEN (SELECT formula FROM prev_rules WHERE marketing_source = 'Default') ELSE p.formula END AS formula,
-         EXISTS (SELECT 1 FROM prev_rules WHERE marketing_source = 'Default') AS has_default
-  FROM activity a LEFT JOIN prev_rules p
-    ON a.marketing_source = p.marketing_source AND p.marketing_source <> 'Default'
-),
-prev_values AS (
-  SELECT date, marketing_source,
-         CASE WHEN NOT has_default OR formula IS NULL OR NOT {_ALLOWED.format(x='formula')} THEN NULL
-              ELSE (CASE WHEN v < 0 THEN 0 WHEN v IS NULL THEN raw_earnings ELSE v END) END AS commission
-  FROM (SELECT *, CASE WHEN formula IS NOT NULL AND {_ALLOWED.format(x='formula')} THEN """ + _evaluate(
-    "formula", {"raw_earnings": "raw_earnings", "clicks": "clicks", "signups": "signups"}) + """ END AS v
-        FROM prev_priced) x
-),
-monthly AS (
-  SELECT CAST(date_trunc('month', r.date) AS DATE) AS month, r.marketing_source,
-         CAST(sum(p.commission) AS BIGINT) AS previous_commission,
-         CAST(sum(r.commission) AS BIGINT) AS current_commission
-  FROM reported r JOIN prev_values p
-    ON r.date = p.date AND r.marketing_source IS NOT DISTINCT FROM p.marketing_source
-  GROUP BY ALL
-)
-SELECT month, marketing_source, previous_commission, current_commission,
-       current_commission - previous_commission AS difference
-FROM monthly WHERE (SELECT id FROM previous_load) IS NOT NULL
-"""
 
 RESTATED_SQL.update({
-    "commission_as_of": COMMISSION_AS_OF_SQL,
-    "deal_repricing_impact": DEAL_REPRICING_IMPACT_SQL,
-    "daily_refresh": TOTAL_COMMISSION_BY_SOURCE_SQL,
 })

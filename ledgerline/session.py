@@ -42,8 +42,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def workspace(spark: SparkSession) -> str:
     """The shared folder for tables a job writes.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise
-    creates a private folder and registers it as the checkpoint folder.
+    Uses ``spark.checkpoint.dir``. Where it is unset, a local session gets a
+    private folder; on a cluster that is an error, as other machines could not
+    read it.
     """
     configured = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if configured:
@@ -52,6 +53,8 @@ def workspace(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")

@@ -25,8 +25,9 @@ Failure safety without transactions:
   is refused whole: none of its rows and no log entry are written.
 
 Files are listed with the Hadoop file system of the session, so the same code
-serves local folders, HDFS and object stores. As with every Spark file source,
-names starting with ``.`` or ``_`` are skipped.
+serves local folders, HDFS and object stores. Names starting with ``.`` are
+skipped; Spark's readers pass over names starting with ``_``, so such files are
+refused and reported.
 """
 
 from __future__ import annotations
@@ -45,9 +46,11 @@ RETRACTED_TABLE = "retracted_loads.parquet"
 REJECTED_TABLE = "rejected_files.parquet"
 
 # Ingest log: the load log plus the size and modification time of the file,
-# which identify a delivery (a changed file loads again as a new version).
+# which identify a delivery (a changed file loads again as a new version), and
+# its path, which identifies it where every delivery has a folder of its own.
 INGEST_LOG_SCHEMA = ("id bigint, dataset string, file_name string, loaded_at timestamp_ntz, "
-                     "size bigint, modified_at bigint")
+                     "size bigint, modified_at bigint, path string")
+REJECTED_SCHEMA = "dataset string, file_name string, size bigint, modified_at bigint"
 # A listed file: ``path`` to read it, ``raw_path`` (URI-encoded path part) to
 # match the rows Spark reads from it.
 LISTING_SCHEMA = ("dataset string, file_name string, path string, raw_path string, "
@@ -66,7 +69,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def _visible(name: str) -> bool:
-    return not name.startswith(".") and not name.startswith("_")
+    return not name.startswith(".")
 
 
 def _list_csv(spark: SparkSession, folder: str) -> list[tuple[str, str, str, int, int]]:
@@ -122,6 +125,17 @@ def read_retracted(spark: SparkSession, warehouse: str) -> DataFrame:
     return _read_table(spark, f"{warehouse}/{RETRACTED_TABLE}", INGEST_LOG_SCHEMA)
 
 
+def known_deliveries(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The latest load of every file, and every withdrawn load.
+
+    Older loads don't count: a file restored to an earlier version is news.
+    """
+    retracted = read_retracted(spark, warehouse)
+    log = read_ingest_log(spark, warehouse).join(retracted.select("id"), "id", "left_anti")
+    newest = log.groupBy("dataset", "file_name").agg(F.max("id").alias("id")).select("id")
+    return log.join(newest, "id", "left_semi").unionByName(retracted)
+
+
 def pending_files(listing: DataFrame, known: DataFrame) -> DataFrame:
     """Listed files not yet loaded (nor retracted): same name, size and time count as loaded."""
     keys = ["dataset", "file_name", "size", "modified_at"]
@@ -146,6 +160,28 @@ def read_delivery_text(spark: SparkSession, dataset: str, paths: list[str]) -> D
     return frame.select(*COLUMNS[dataset], _CORRUPT, raw_path.alias("_raw_path"))
 
 
+def broken_files(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Raw paths of files with an unclosed quote or an empty line outside quoted fields.
+
+    The CSV reader accepts both: it ends an open quote with the file and passes
+    over empty lines.
+    """
+    text = spark.read.text(paths, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2).alias("raw_path"), "value")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    empty_line = F.regexp_replace("value", r'"[^"]*"', "q").rlike(r"^\r?\n|\n\r?\n")
+    return {r["raw_path"] for r in text.where((quotes % 2 == 1) | empty_line).select("raw_path").collect()}
+
+
+def record_rejected(spark: SparkSession, warehouse: str, rejected: list[tuple]) -> None:
+    """Keep one row for each refused delivery, however often it is offered."""
+    path = f"{warehouse}/{REJECTED_TABLE}"
+    new = spark.createDataFrame(rejected, REJECTED_SCHEMA).join(
+        _read_table(spark, path, REJECTED_SCHEMA), ["dataset", "file_name", "size", "modified_at"], "left_anti").collect()
+    if new:
+        spark.createDataFrame(new, REJECTED_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def _partition_ids(spark: SparkSession, table_path: str) -> list[int]:
     """``file_id`` values of the partition folders of a raw table, logged or not."""
     fs, path = _hadoop(spark, table_path)
@@ -190,12 +226,16 @@ def write_loads(spark: SparkSession, warehouse: str, dataset: str, rows: DataFra
 
 
 def append_log(spark: SparkSession, warehouse: str, entries: list[tuple]) -> None:
-    """Append log rows (id, dataset, file_name, loaded_at, size, modified_at)."""
+    """Append log rows (id, dataset, file_name, loaded_at, size, modified_at, path)."""
     if entries:
         spark.createDataFrame(entries, INGEST_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{warehouse}/{LOG_TABLE}")
 
 
+def _refused(file) -> tuple:
+    return file["dataset"], file["file_name"], file["size"], file["modified_at"]
+
+
 def stage_files(spark: SparkSession, pending: list, start_id: int, now: dt.datetime):
     """Validate pending files and tag their rows with new load ids.
 
@@ -210,6 +250,12 @@ def stage_files(spark: SparkSession, pending: list, start_id: int, now: dt.datet
     for dataset in sorted(by_dataset):
         # Two deliveries of one file in a batch: the later path (delivery) gets the higher id.
         files = sorted(by_dataset[dataset], key=lambda r: (r["file_name"], r["path"]))
+        unread = [f for f in files if f["path"].rsplit("/", 1)[-1].startswith("_")]
+        rejected += [_refused(f) for f in unread]
+        files = [f for f in files if f not in unread]
+        if not files:
+            continue
+        broken = broken_files(spark, [r["path"] for r in files])
         text = read_delivery_text(spark, dataset, [r["path"] for r in files])
         # A hash over every column keeps all of them in the read, so field
         # counts are checked on every line (pruned CSV reads skip that check).
@@ -219,11 +265,11 @@ def stage_files(spark: SparkSession, pending: list, start_id: int, now: dt.datet
         ids = []
         for f in files:
             rows, bad = stats.get(f["raw_path"], (0, 0))
-            if bad:
-                rejected.append((dataset, f["file_name"]))
+            if bad or f["raw_path"] in broken:
+                rejected.append(_refused(f))
                 continue
             ids.append((f["raw_path"], next_id))
-            entries.append((next_id, dataset, f["file_name"], now, f["size"], f["modified_at"]))
+            entries.append((next_id, dataset, f["file_name"], now, f["size"], f["modified_at"], f["path"]))
             loaded.append((dataset, f["file_name"], int(rows)))
             next_id += 1
         if ids:
@@ -241,17 +287,15 @@ def ingest_folder(spark: SparkSession, root: str, warehouse: str,
     """
     warehouse = warehouse.rstrip("/")
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    known = read_ingest_log(spark, warehouse).unionByName(read_retracted(spark, warehouse))
-    pending = pending_files(discover_files(spark, root), known).collect()
+    pending = pending_files(discover_files(spark, root), known_deliveries(spark, warehouse)).collect()
     tagged, entries, loaded, rejected = stage_files(spark, pending, next_load_id(spark, warehouse), now)
     for dataset, rows in tagged.items():
         write_loads(spark, warehouse, dataset, rows)
     append_log(spark, warehouse, entries)
     if rejected:
-        spark.createDataFrame(rejected, "dataset string, file_name string").coalesce(1).write.mode(
-            "append").parquet(f"{warehouse}/{REJECTED_TABLE}")
+        record_rejected(spark, warehouse, rejected)
     return IngestResult(spark.createDataFrame(loaded, "dataset string, file_name string, rows bigint"),
-                        spark.createDataFrame(rejected, "dataset string, file_name string"))
+                        spark.createDataFrame(rejected, REJECTED_SCHEMA).select("dataset", "file_name"))
 
 
 def current_files(spark: SparkSession, warehouse: str) -> DataFrame:

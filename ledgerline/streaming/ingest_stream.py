@@ -45,22 +45,26 @@ def _listing(spark: SparkSession, root_path: str, files: list) -> DataFrame:
 
 
 def ingest_available(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
-                     now: dt.datetime | None = None, max_files_per_batch: int = 1000) -> None:
-    """Load every delivery that arrived under ``root`` since the last run, then stop."""
+                     now: dt.datetime | None = None) -> None:
+    """Load every delivery that arrived under ``root`` since the last run, then stop.
+
+    All of them form one batch, so of two deliveries of a file the later-named
+    one wins, whatever their modification times are.
+    """
     warehouse = warehouse.rstrip("/")
     root_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
     files = (spark.readStream.format("binaryFile")
              .schema("path string, modificationTime timestamp, length bigint, content binary")
              .option("pathGlobFilter", "*.csv")
              .option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", max_files_per_batch)
              .load(root)
              .select("path", "length", F.unix_millis("modificationTime").alias("mtime")))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         listing = _listing(spark, root_path, batch.collect())
         known = ingest.read_ingest_log(spark, warehouse).unionByName(ingest.read_retracted(spark, warehouse))
-        pending = ingest.pending_files(listing, known).collect()
+        # Each delivery has a path of its own; a correction may equal its predecessor in size and time.
+        pending = listing.join(known.select("dataset", "path"), ["dataset", "path"], "left_anti").collect()
         if not pending:
             return
         stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -70,8 +74,7 @@ def ingest_available(spark: SparkSession, root: str, warehouse: str, checkpoint:
             ingest.write_loads(spark, warehouse, dataset, rows)
         ingest.append_log(spark, warehouse, entries)
         if rejected:
-            spark.createDataFrame(rejected, "dataset string, file_name string").coalesce(1).write.mode(
-                "append").parquet(f"{warehouse}/{ingest.REJECTED_TABLE}")
+            ingest.record_rejected(spark, warehouse, rejected)
 
     query = (files.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint)

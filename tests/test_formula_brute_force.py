@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.functions.formulas import formula_is_allowed, formula_text_is_allowed, paren_count
+from ledgerline.functions.formulas import formula_is_allowed, formula_text_is_allowed
 
 TOKENS = ["raw_earnings", "clicks", "signups", "7", "0", "25", "+", "-", "*", "/", "(", ")", " ", "x", ";"]
 NAMES = {"raw_earnings", "clicks", "signups"}
@@ -46,6 +46,5 @@ def test_driver_check_matches_parser(text):
 @given(st.lists(TEXT, min_size=5, max_size=30))
 def test_column_check_matches_driver_check(spark, texts):
     frame = spark.createDataFrame([(t,) for t in texts], "f string")
-    passes = frame.agg(F.max(paren_count(F.col("f")))).first()[0] or 0
-    got = [r[0] for r in frame.select(formula_is_allowed(F.col("f"), passes)).collect()]
+    got = [r[0] for r in frame.select(formula_is_allowed(F.col("f"))).collect()]
     assert [bool(g) for g in got] == [formula_text_is_allowed(t) for t in texts]

@@ -73,7 +73,7 @@ FORMULAS = [
 
 def test_formula_checks_agree(spark):
     df = spark.createDataFrame([(f,) for f, _ in FORMULAS], "f string")
-    got = [r[0] for r in df.select(formula_is_allowed(F.col("f"), 3)).collect()]
+    got = [r[0] for r in df.select(formula_is_allowed(F.col("f"))).collect()]
     for (text, ok), column_ok in zip(FORMULAS, got):
         assert formula_text_is_allowed(text) is ok, text
         assert bool(column_ok) is ok, text
@@ -89,3 +89,9 @@ def test_guards(spark):
 @pytest.mark.parametrize("text", ["raw_earnings + clicks*10", " raw_earnings"])
 def test_allowed_samples(text):
     assert formula_text_is_allowed(text)
+
+
+def test_formula_with_a_thousand_parentheses(spark):
+    deep = "(" * 1000 + "clicks" + ")" * 1000
+    frame = spark.createDataFrame([(deep,), (deep[:-1],)], "f string")
+    assert [r[0] for r in frame.select(formula_is_allowed(F.col("f"))).collect()] == [True, False]

@@ -108,3 +108,39 @@ def test_stream_runs_equal_batch(spark, tmp_path):
     files = {(r["dataset"], r["file_name"]): r["rows"] for r in ingest.current_files(spark, wh).collect()}
     assert files == {("manual", "2024-03-26_a.csv"): 0, ("deals", "deals.csv"): 1}
     assert ingest.read_ingest_log(spark, wh).count() == 3
+
+
+def test_broken_layouts_are_refused_once(spark, tmp_path):
+    # Made-up broken files: an open quote in the last field, empty lines, and a name that Spark passes over.
+    root, wh = str(tmp_path / "in"), str(tmp_path / "wh")
+    line = "2024-03-26,S1,Op,5,1,0\n"
+    _write(f"{root}/manual/open.csv", MANUAL_HEADER + line + '2024-03-26,S1,Op,5,1,"7\n')
+    _write(f"{root}/manual/gap.csv", MANUAL_HEADER + line + "\n" + line)
+    _write(f"{root}/manual/_x.csv", MANUAL_HEADER + line)
+    _write(f"{root}/manual/good.csv", MANUAL_HEADER + '2024-03-26,S1,"two\n\nlines",5,1,0\n')
+    for _ in range(2):
+        result = ingest.ingest_folder(spark, root, wh)
+        assert sorted(r["file_name"] for r in result.rejected.collect()) == ["_x.csv", "gap.csv", "open.csv"]
+    assert spark.read.parquet(f"{wh}/{ingest.REJECTED_TABLE}").count() == 3
+    assert [r["file_name"] for r in ingest.read_ingest_log(spark, wh).collect()] == ["good.csv"]
+
+
+def test_restored_file_is_current_again(spark, tmp_path):
+    root, wh = str(tmp_path / "in"), str(tmp_path / "wh")
+    path = f"{root}/manual/2024-03-26_a.csv"
+    for source, time_ in (("S1", 1_000), ("S22", 2_000), ("S1", 1_000)):
+        _write(path, MANUAL_HEADER + f"2024-03-26,{source},Op,5,1,0\n")
+        os.utime(path, (time_, time_))
+        assert ingest.ingest_folder(spark, root, wh).loaded.count() == 1
+    assert [r["marketing_source"] for r in current_rows(ingest.read_warehouse(spark, wh), "manual").collect()] == ["S1"]
+
+
+def test_stream_takes_the_later_named_delivery(spark, tmp_path):
+    root, wh, cp = str(tmp_path / "in"), str(tmp_path / "wh"), str(tmp_path / "cp")
+    for delivery, source, time_ in (("d001", "S1", 2_000), ("d002", "S2", 1_000), ("d003", "S3", 1_000)):
+        path = f"{root}/manual/{delivery}/2024-03-26_a.csv"
+        _write(path, MANUAL_HEADER + f"2024-03-26,{source},Op,5,1,0\n")
+        os.utime(path, (time_, time_))
+        if delivery != "d001":   # the last correction equals its predecessor in size and time
+            ingest_available(spark, root, wh, cp)
+            assert [r["marketing_source"] for r in current_rows(ingest.read_warehouse(spark, wh), "manual").collect()] == [source]

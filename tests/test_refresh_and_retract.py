@@ -31,14 +31,14 @@ def test_refresh_publishes_everything_or_nothing(spark, tmp_path):
 
 
 def test_retraction_revives_the_previous_delivery(spark):
-    log = LOG + [(10, "manual", "2024-03-26_a.csv", ts("2024-03-28"))]
-    corrected = [("2024-03-26", "TOP-SPO1", "Alpha US", "1", "1", "0", 10)]
+    log = LOG + [(10, "manual", "2024-02-14_k.csv", ts("2024-02-16"))]
+    corrected = [("2024-02-14", "KITE-01", "Orbit NJ", "1", "1", "0", 10)]
     state = make_tables(spark, log, deals=DEALS, brand_map=BRANDS, operator_aliases=ALIASES,
                         tracked=TRACKED, manual=MANUAL + corrected, clicks=CLICKS, counters=COUNTERS)
     ids = retract.newest_of_corrected_files(state.log)
     assert [r["id"] for r in ids.collect()] == [10]
     after = retract.retract(state, ids)
     report = retract.retraction_report(state, after, ids).collect()
-    assert [tuple(r) for r in report] == [("manual", "2024-03-26_a.csv", 5, 2)]
+    assert [tuple(r) for r in report] == [("manual", "2024-02-14_k.csv", 5, 2)]
     manual = after.table("manual").where(F.col("file_id") == 10).count()
     assert manual == 0
