@@ -200,24 +200,30 @@ def _crowded_links(stored: DataFrame, part: Part, flips: list[int], distance: in
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest ``id`` reachable from each node; nodes (node, id), edges (a, b) once per pair.
+    """Smallest ``id`` reachable from each node; nodes (node, id), edges (a, b) with a < b.
 
-    Labels spread over the edges until none changes; each state is written to
+    Each step moves every node's links to the smallest node that it knows,
+    first those to larger nodes, then those to smaller ones. The links end as
+    stars around the smallest node of each component, after a number of steps
+    that grows with the logarithm of a chain's length. Each state is written to
     the shared folder, so that a lost executor costs one step at most.
     """
-    both = write_table(edges.union(edges.select("b", "a")), name="links")
-    linked = write_table(nodes.join(both.select(F.col("a").alias("node")).distinct(), "node"), name="labels")
-    labels = linked
+    links, before = write_table(edges, name="links"), None
     while True:
-        heard = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                 .groupBy(F.col("a").alias("node")).agg(F.min("id").alias("heard")))
-        after = write_table(labels.join(heard, "node").select(
-            "node", F.least("id", "heard").alias("id"), F.coalesce(F.col("heard") < F.col("id"), F.col("id").isNull() & F.col("heard").isNotNull()).alias("moved")),
-            name="labels")
-        labels = after.select("node", "id")
-        if after.where("moved").isEmpty():
-            return nodes.join(labels.withColumnRenamed("id", "reached"), "node", "left").select(
-                "node", F.coalesce("reached", "id").alias("id"))
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before = state
+        ways = links.union(links.select("b", "a"))
+        least = ways.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        upward = (ways.where(F.col("b") > F.col("a")).join(least, "a")
+                  .select(F.col("least").alias("a"), "b").distinct())
+        least = upward.groupBy("b").agg(F.min("a").alias("least"))
+        links = write_table(upward.join(least, "b").select("least", F.explode(F.array("a", "b")).alias("b"))
+                            .where(F.col("least") < F.col("b")).select(F.col("least").alias("a"), "b").distinct(), name="links")
+    rooted = nodes.join(links.select("a", F.col("b").alias("node")), "node", "left").withColumn("root", F.coalesce("a", "node"))
+    smallest = rooted.groupBy("root").agg(F.min("id").alias("smallest"))
+    return rooted.join(smallest, "root").select("node", F.col("smallest").alias("id"))
 
 
 def group_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2,

@@ -87,3 +87,12 @@ def test_removal_keeps_one_of_each_group_and_all_columns(documents, nothing):
         assert left.columns == documents.columns
         assert remove(nothing).count() == 0
     assert exact_dedup.remove_duplicates(documents).count() == len({re.sub(r"[\x20\x09-\x0D]", "", r.text or "") for r in documents.collect()})
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = list(range(300))
+    random.Random(5).shuffle(order)
+    chain = [tuple(sorted(x)) for x in zip(order, order[1:])]
+    nodes = spark.createDataFrame([(x, None if x == 7 else x + 1000) for x in range(302)], "node long, id long")
+    found = {r.node: r.id for r in simhash_dedup.components(nodes, spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert found == dict.fromkeys(range(300), 1000) | {300: 1300, 301: 1301}
