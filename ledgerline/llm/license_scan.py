@@ -4,9 +4,13 @@ Texts are read as lower-cased words, and shingles are runs of five words (all
 words of a shorter template). For each template size, a document is covered by
 windows of twice that size which overlap by half, so some window holds any
 notice whole. A window and a template are compared when one of their MinHash
-values agrees. With BANDS bands of one value, a window that holds 0.8 of a
-template's shingles is compared with a probability above 0.9999. A template is
-found when a compared window really contains at least 0.8 of its shingles.
+values agrees. Each size has as many bands of one value as it takes to miss a
+window that holds 0.8 of a template's shingles with a probability of at most
+MISSED. A template is found when a compared window really contains at least 0.8
+of its shingles.
+
+Within a task, documents are read in blocks of about BLOCK_WORDS words, so that
+short texts share the array operations; a longer text is a block of its own.
 
 Defined results: NULL and blank texts hold no notice. A notice that occurs
 several times is listed once with its first place. Extra columns are kept.
@@ -14,6 +18,8 @@ several times is listed once with its first place. Extra columns are kept.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +31,8 @@ from ledgerline.llm.decontamination import words
 
 SHINGLE = 5
 CONTAINED = 0.8
-BANDS = 48
+MISSED = 1e-4
+BLOCK_WORDS = 60_000
 FOUND = "array<struct<license: string, word: bigint, contained: double>>"
 
 #: Opening words of common public licences and notices, by SPDX identifier.
@@ -44,21 +51,30 @@ TEMPLATES = {
 }
 
 
+def bands_for(shingles: int, size: int) -> int:
+    """MinHash values needed for a template of so many shingles in windows of twice ``size``."""
+    shared = math.ceil(CONTAINED * shingles)
+    alike = shared / (2 * size + shingles - shared)
+    return math.ceil(math.log(MISSED) / math.log(1 - alike))
+
+
 class Scanner:
-    """Templates with their shingle hashes and MinHash values, by size."""
+    """Templates with their shingle hashes and MinHash values, by shingle width and size."""
 
     def __init__(self, templates: dict[str, str]):
-        rng = np.random.default_rng(1)
-        self.factors = rng.integers(1, 1 << 63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.hashes: dict[bytes, int] = {}
-        self.groups: dict[tuple[int, int], list[tuple[str, np.ndarray, np.ndarray]]] = {}
+        self.groups: dict[int, dict[int, list[tuple[str, np.ndarray]]]] = {}
         for name, text in templates.items():
             numbers = self._numbers(words(text.encode()))
             width = min(SHINGLE, len(numbers))
             if width:
                 shingles = np.unique(self._shingles(numbers, width))
                 size = 1 << max(0, len(shingles) - 1).bit_length()
-                self.groups.setdefault((width, size), []).append((name, shingles, (shingles[:, None] * self.factors).min(0)))
+                self.groups.setdefault(width, {}).setdefault(size, []).append((name, shingles))
+        self.bands = {size: max(bands_for(len(x), size) for _, x in templates)
+                      for sizes in self.groups.values() for size, templates in sizes.items()}
+        rng = np.random.default_rng(1)
+        self.factors = rng.integers(1, 1 << 63, max(self.bands.values(), default=0), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def _numbers(self, text: list[bytes]) -> np.ndarray:
         known = self.hashes
@@ -80,29 +96,54 @@ class Scanner:
             out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + numbers[i:i + count]
         return out
 
-    def scan(self, text: bytes | None) -> list[dict]:
-        """Templates in one text: name, first word of the first window that holds it, contained part."""
-        numbers, found = self._numbers(words(text)), {}
-        for (width, size), templates in self.groups.items():
-            shingles = self._shingles(numbers, width)
-            if not len(shingles):
+    def scan(self, texts: list[bytes | None]) -> Iterator[list[dict]]:
+        """Templates in each text: name, first word of the first window that holds it, contained part."""
+        block, size = [], 0
+        for text in texts:
+            numbers = self._numbers(words(text))
+            if block and size + len(numbers) > BLOCK_WORDS:
+                yield from self._scan_block(block)
+                block, size = [], 0
+            block.append(numbers)
+            size += len(numbers)
+        if block:
+            yield from self._scan_block(block)
+
+    def _scan_block(self, block: list[np.ndarray]) -> list[list[dict]]:
+        lengths, joined = np.array([len(x) for x in block]), np.concatenate(block)
+        found: list[dict[str, dict]] = [{} for _ in block]
+        for width, sizes in self.groups.items():
+            counts = np.maximum(lengths - width + 1, 0)  # shingles of each text
+            ends = np.cumsum(counts)
+            if not ends[-1]:
                 continue
-            steps = np.arange(0, len(shingles), size)
-            hits: dict[int, set[int]] = {}
+            inside = np.arange(ends[-1]) + np.repeat(np.cumsum(lengths) - lengths - ends + counts, counts)
+            shingles = self._shingles(joined, width)[inside]
+            steps, owners, hits = {}, {}, defaultdict(set)
+            for size in sizes:
+                parts = -(-counts // size)
+                owners[size] = np.repeat(np.arange(len(block)), parts)
+                order = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                steps[size] = (ends - counts)[owners[size]] + order * size
             for band, factor in enumerate(self.factors):
-                least = np.minimum.reduceat(shingles * factor, steps)
-                least[:-1] = np.minimum(least[:-1], least[1:])  # a window is a step and the next one
-                for i, (_, _, values) in enumerate(templates):
-                    for window in np.flatnonzero(least == values[band]).tolist():
-                        hits.setdefault(i, set()).add(window)
-            for i, windows in hits.items():
-                name, wanted, _ = templates[i]
-                for window in sorted(windows):
-                    part = float(np.isin(wanted, shingles[window * size:(window + 2) * size]).mean())
-                    if part >= CONTAINED:
-                        found[name] = {"license": name, "word": window * size, "contained": part}
-                        break
-        return [found[name] for name in sorted(found)]
+                values = shingles * factor
+                for size, templates in sizes.items():
+                    if band >= self.bands[size]:
+                        continue
+                    least = np.minimum.reduceat(values, steps[size])
+                    for name, wanted in templates:
+                        hits[size, name].update(np.flatnonzero(least == (wanted * factor).min()).tolist())
+            for size, templates in sizes.items():
+                for name, wanted in templates:
+                    near = hits[size, name]
+                    for step in sorted(near | {x - 1 for x in near if x}):  # a window is a step and the next one
+                        owner = owners[size][step]
+                        start, end = steps[size][step], ends[owner]
+                        if name not in found[owner]:
+                            part = float(np.isin(wanted, shingles[start:min(start + 2 * size, end)]).mean())
+                            if part >= CONTAINED:
+                                found[owner][name] = {"license": name, "word": int(start - end + counts[owner]), "contained": part}
+        return [[x[name] for name in sorted(x)] for x in found]
 
 
 def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None, text: str = "text", into: str = "licenses") -> DataFrame:
@@ -114,6 +155,6 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
         scanner = Scanner(known)
         kind = pa.list_(pa.struct([("license", pa.string()), ("word", pa.int64()), ("contained", pa.float64())]))
         for batch in batches:
-            yield pa.array([scanner.scan(x) for x in batch.to_pylist()], kind)
+            yield pa.array(list(scanner.scan(batch.to_pylist())), kind)
 
     return documents.withColumn(into, scanned(F.col(text).cast("binary")))
