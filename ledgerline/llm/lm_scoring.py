@@ -202,8 +202,9 @@ def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, max_cont
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = spark.sparkContext.broadcast(fit(count_contexts(vocabulary, depth, max_contexts)))
     smooth = total + 0.5 * (distinct + 1)
-    frequent = spark.sparkContext.broadcast({
-        bytes(r.token): math.log10((r.n + 0.5) / smooth) for r in vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT).toLocalIterator()})
+    top = vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
+    frequent = spark.sparkContext.broadcast(dict(zip(
+        top["token"].to_pylist(), np.log10((top["n"].to_numpy() + 0.5) / smooth).tolist(), strict=True)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
