@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import versions
 from ledgerline.plans import counters, tracked
 from ledgerline.plans.reports import reconcile
+from ledgerline.sources.ingest import ingest_folder, read_warehouse
 from ledgerline.sources.tables import RawTables
 
 MARKER = "_PUBLISHED-"
@@ -109,4 +110,22 @@ def daily_refresh(tables: RawTables, root: str) -> DataFrame:
     return read_published(spark, root, "total_commission_by_source")
 
 
-__all__ = ["PUBLISHED", "daily_refresh", "published_version", "read_published"]
+def load_and_publish(spark: SparkSession, deliveries: str, warehouse: str, root: str) -> DataFrame:
+    """The whole daily run: load new deliveries, then rebuild and publish every report.
+
+    Works from the first delivery on: a dataset that never arrived is an empty
+    table. When nothing new is loaded and a publication exists, it stays as it
+    is. A failed run leaves the publication before it in place, and the next
+    run publishes what was loaded. Returns the final daily report.
+    """
+    ingest_folder(spark, deliveries, warehouse)
+    tables = read_warehouse(spark, warehouse)
+    if published_version(spark, root) is not None:
+        published = read_published(spark, root, "latest_loads").select("id")
+        current = versions.latest_loads(tables.log).select("id")
+        if current.exceptAll(published).isEmpty() and published.exceptAll(current).isEmpty():
+            return read_published(spark, root, "total_commission_by_source")
+    return daily_refresh(tables, root)
+
+
+__all__ = ["PUBLISHED", "daily_refresh", "load_and_publish", "published_version", "read_published"]
