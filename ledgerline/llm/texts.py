@@ -75,7 +75,7 @@ class PackedTokenizer(dict):
 
     def __missing__(self, piece: str) -> bytes:
         plain = self.PLAIN.fullmatch(piece)
-        if plain and max(plain[1]) < "İ":
+        if plain and plain[1].isalpha() and max(plain[1]) < "İ":  # superscripts and fractions match, but are numbers
             word, marks = plain[1].lower(), plain[2]
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(self.letters)

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerline.llm import decontamination, html_text, license_scan, packing, token_counts
-from ledgerline.llm.texts import tokenizer_path
+from ledgerline.llm.texts import PackedTokenizer, tokenizer_path
 
 BASE = " ".join("the quick brown fox jumps over a lazy dog while seven wizards quietly box five dozen liquor jugs near old zinc mines".split() * 8)
 
@@ -59,6 +59,13 @@ def test_packing_round_trip(documents, nothing):
     assert packing.pack(nothing, tokenizer_path()).count() == 0
 
 
+def test_every_latin_character_has_the_tokenizers_ids():
+    packed, tokenizer = PackedTokenizer(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    for letter in map(chr, range(0x130)):
+        for text in (letter, f"km{letter}", f"{letter}km", f"metres{letter}.", f"K{letter}m, {letter}{letter}"):
+            assert np.frombuffer(packed.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_context_limits_match_plain_sums(documents, nothing):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     lengths = sorted(len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in documents.collect())
