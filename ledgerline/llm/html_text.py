@@ -1,8 +1,9 @@
 """Visible text of HTML pages, laid out as a browser would show it.
 
 A tolerant parser builds the element tree: it closes elements that HTML lets
-authors leave open (paragraphs, list items, table cells, options) and ignores
-stray end tags. The tree is then rendered: hidden elements are skipped, white
+authors leave open (the head, paragraphs, list items, table cells, options) and
+ignores stray end tags. Text and elements that stand in a table but outside its
+cells and caption move in front of it. The tree is then rendered: hidden elements are skipped, white
 space collapses outside preformatted text, blocks start on lines of their own
 with a blank line between paragraphs, list items get marks, and table cells are
 padded to aligned columns.
@@ -29,8 +30,16 @@ BLOCKS = PARAGRAPHS | frozenset("html body div section article aside main nav he
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "option": ({"option"}, {"select"}),
+    "option": ({"option"}, {"select"}),
 }
+#: Elements that may stand in a head; any other closes it.
+METADATA = frozenset("base basefont bgsound link meta title noscript noframes style script template head html".split())
+SECTIONS = frozenset({"thead", "tbody", "tfoot"})
+#: Parts of a table, and the open elements between it and them that stay open.
+PARTS = {"caption": frozenset(), "colgroup": frozenset(), "col": frozenset({"colgroup"}), **dict.fromkeys(SECTIONS, frozenset()),
+         "tr": SECTIONS, "td": SECTIONS | {"tr"}, "th": SECTIONS | {"tr"}}
+#: Elements that hold only parts of a table, and those that hold its text.
+FRAME, CELLS = SECTIONS | {"table", "tr"}, frozenset({"td", "th", "caption"})
 CONTAINERS = frozenset({"table", "td", "th", "li", "dd", "div", "section", "article", "body", "button"})
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -61,20 +70,46 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in within:
                 return
 
+    def _table(self) -> int:
+        """Place of the innermost open table, 0 without one."""
+        return next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == "table"), 0)
+
+    def _add(self, child: Element | str) -> None:
+        """Add to the innermost open element, or in front of a table that can't hold the child."""
+        table = self._table() if self.open[-1].tag in FRAME else 0
+        if table and (child.strip() if isinstance(child, str) else child.tag not in PARTS and child.tag not in METADATA):
+            self.open[table - 1].children.insert(-1, child)  # an open table is its parent's last child
+        else:
+            self.open[-1].children.append(child)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in CLOSES:
+        if self.open[-1].tag == tag == "head":
+            return
+        if self.open[-1].tag == "head" and tag not in METADATA or self.open[-1].tag == "colgroup" and tag != "col":
+            self.open.pop()
+        table = self._table() if tag in PARTS or tag in ("table", "form") else 0
+        if table and tag in PARTS:
+            keep = table + 1
+            while keep < len(self.open) and self.open[keep].tag in PARTS[tag]:
+                keep += 1
+            del self.open[keep:]
+        elif table and not any(e.tag in CELLS for e in self.open[table:]):
+            if tag == "form":
+                return
+            del self.open[table:]
+        elif tag in CLOSES:
             self._close(*CLOSES[tag])
         if tag in BLOCKS:
             self._close({"p"}, CONTAINERS)
         if tag == "body":
             self._close({"head"}, set())
-        if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
+        if tag in ("td", "th") and self.open[-1].tag in FRAME - {"tr"}:
             self.handle_starttag("tr", [])
         given = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in given or given.get("aria-hidden") == "true" or bool(INVISIBLE.search(given.get("style") or ""))
         number = given.get("start") or ""
         element = Element(tag, hidden, int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1)
-        self.open[-1].children.append(element)
+        self._add(element)
         if tag not in VOID:
             self.open.append(element)
 
@@ -83,9 +118,13 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
+            if self.open[i].tag == "table" or self.open[i].tag in CELLS and tag not in PARTS and tag != "table":
+                return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if self.open[-1].tag in ("head", "colgroup") and data.strip():
+            self.open.pop()
+        self._add(data)
 
 
 class Page:
@@ -119,7 +158,7 @@ def _rows(table: Element) -> Iterator[Element]:
         if isinstance(child, Element) and not child.hidden:
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in SECTIONS:
                 waiting += reversed(child.children)
 
 

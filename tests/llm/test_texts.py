@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_right
 
@@ -95,3 +96,26 @@ def test_pages_show_what_a_reader_sees(spark):
     odd = [None, "", "plain", "</p></div>x", "<table><td>1</table>", "<li>" * 5000 + "deep", "<p" * 3, "<!-- " + "x" * 99]
     out = html_text.add_text(spark.createDataFrame([(x,) for x in odd], "html string")).collect()
     assert [r.text for r in out][:5] == ["", "", "plain", "x", "1"] and len(out) == len(odd)
+
+
+def test_open_heads_end_where_the_text_begins():
+    assert html_text.extract("<head><title>T</title><p>Hello") == "Hello"
+    assert html_text.extract("<html><head><meta charset=utf-8> <style>p{}</style>\nHello <b>you</b>") == "Hello you"
+    assert html_text.extract("<head><script>x</script><noscript><img></noscript><title>T</title></head><body>Hello") == "Hello"
+
+
+def test_misplaced_table_content_stands_before_the_table():
+    for page in ("<table><form><tr><td>a<td>b</tr></form></table>", "<table><tr><form><td>a</td><td>b</td></form></tr></table>"):
+        assert html_text.extract(page) == "a  b"
+    assert html_text.extract("x<table><tr>one<td>a</td><div>two</div><td>b</td></tr><tbody>three<tr><td>c</table>y") == "xone\ntwo\nthree\n\na  b\nc\n\ny"
+    assert html_text.extract("<div><table><colgroup><col><tr><td>a</div><td>b</table>c</div>") == "a  b\n\nc"
+
+
+def test_no_visible_string_is_lost():
+    rng = random.Random(3)
+    tags = "table table tr tr td td th tbody thead tfoot caption colgroup col form div p b a ul li dl dd h1 pre br head body".split()
+    for _ in range(3000):
+        words = [f"w{i}." for i in range(12)]
+        page = "".join(f"<{rng.choice(['', '', '/'])}{rng.choice(tags)}>" * rng.randint(0, 1) + rng.choice([word, ""]) for word in words for _ in range(2))
+        text = html_text.extract(page)
+        assert all(text.count(word) == page.count(word) for word in words), page
