@@ -1,15 +1,17 @@
 """Toxicity scores from compression distance.
 
-Two Zstandard dictionaries are trained on labelled documents, one on toxic and
+Two Zstandard dictionaries are made from labelled documents, one on toxic and
 one on ordinary text. A text is cut into short windows of whole words; each
 window is compressed once with either dictionary, and the bytes that the toxic
 dictionary saves over the ordinary one say how close the window is to toxic
 text. A logistic calibration turns the windows of a document into a score from
 0 to 1.
 
-Both dictionaries are trained on contrasting strings: pieces of words that
-clearly more documents of their own class hold than of the other. Text common
-to both classes would compress alike and only add noise.
+Both dictionaries consist of contrasting strings: stems of words that
+clearly more documents of their own class hold than of the other, by a
+significance test, so that words of rarer languages count as soon as enough
+documents show them. The dictionaries are as long as it takes to hold them all.
+Text common to both classes would compress alike and only add noise.
 
 Defined results: a NULL or blank text has no windows and gets the score of the
 calibration at zero evidence; a NULL label is not trained on; without labels of
@@ -26,13 +28,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
 
 WINDOW_BYTES = 4
-DICTIONARY_BYTES = 1024
 GRAM_SIZES = (6, 8)
+#: Documents that must hold a word piece, and the log-likelihood ratio (chi-squared, one degree) that it must reach.
+LEAST_DOCUMENTS, SIGNIFICANT = 4, 15.0
 #: Both dictionaries end in this string and every window starts with it: a
 #: block that holds one match is coded, not stored, so that a second match
 #: shows up in its length.
@@ -68,8 +72,9 @@ def windows(text: str | None) -> Iterator[bytes]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    log = max(13, len(content).bit_length())
     settings = zstandard.ZstdCompressionParameters(
-        compression_level=3, window_log=14, hash_log=13, chain_log=13, min_match=3,
+        compression_level=3, window_log=14, hash_log=log, chain_log=log, min_match=5,
         strategy=zstandard.STRATEGY_LAZY2, write_checksum=False, write_content_size=False, write_dict_id=False)
     dictionary = zstandard.ZstdCompressionDict(content + LEAD_IN, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -137,41 +142,70 @@ def _frequencies(documents: list[np.ndarray], size: int) -> tuple[np.ndarray, np
     return np.unique(np.concatenate([np.unique(_grams(d, size)) for d in documents]), return_counts=True)
 
 
-def _contrasting(own: list[np.ndarray], other: list[np.ndarray], size: int, ratio: float = 5.0) -> np.ndarray:
-    """Grams held by at least 4% of own documents, and by a ``ratio`` times smaller part of the others."""
+def _contrasting(own: list[np.ndarray], other: list[np.ndarray], size: int, ratio: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
+    """Grams that a significantly and at least ``ratio`` times larger part of own documents holds than of the others, with the number of own ones."""
     grams, counts = _frequencies(own, size)
-    common = counts >= max(3, 0.04 * len(own))
+    common = counts >= LEAST_DOCUMENTS
     grams, counts = grams[common], counts[common]
     others, other_counts = _frequencies(other, size)
     at = np.minimum(np.searchsorted(others, grams), max(len(others) - 1, 0))
     elsewhere = np.where(others[at] == grams, other_counts[at], 0) if len(others) else np.zeros(len(grams))
-    return grams[counts / len(own) >= ratio * (elsewhere + 3) / len(other)]
-
-
-def _covered(held: np.ndarray, wanted: dict[int, np.ndarray]) -> np.ndarray:
-    """Which bytes lie inside one of the wanted grams."""
-    inside = np.zeros(len(held), dtype=bool)
-    for size, grams in wanted.items():
-        for start in np.flatnonzero(np.isin(_grams(held, size), grams)):
-            inside[start:start + size] = True
-    return inside
+    expected = (counts + elsewhere) * len(own) / (len(own) + len(other))
+    likelihood = 2 * (counts * np.log(counts / expected) + elsewhere * np.log(np.maximum(elsewhere, 1) / (counts + elsewhere - expected)))
+    clear = (counts / len(own) >= ratio * elsewhere / len(other)) & (likelihood >= SIGNIFICANT)
+    return grams[clear], counts[clear]
+
+
+def _support(held: np.ndarray, wanted: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each byte, the documents that hold the most frequent wanted gram around it."""
+    most = np.zeros(len(held), dtype=np.int64)
+    for size, (grams, counts) in wanted.items():
+        if len(grams):
+            found = _grams(held, size)
+            at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+            for start in np.flatnonzero(grams[at] == found):
+                most[start:start + size] = np.maximum(most[start:start + size], counts[at[start]])
+    return most
+
+
+def _without_copies(texts: list[str]) -> list[str]:
+    """Texts of which no earlier one is a near copy, by MinHash values of three-word runs: copies are no evidence of their own."""
+    factors = np.random.default_rng(1).integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    seen: set[tuple[int, int, int]] = set()
+    kept = []
+    for text in texts:
+        numbers = np.array([xxhash.xxh64_intdigest(w) for w in ["", *text.lower().split(), ""]], np.uint64)
+        runs = numbers[:-2] * np.uint64(3) ^ numbers[1:-1] * np.uint64(5) ^ numbers[2:] * np.uint64(7) if len(numbers) > 2 else numbers
+        least = [int((runs * factor).min()) for factor in factors]
+        marks = {(i, least[i], least[i + 1]) for i in range(0, len(least), 2)}
+        if seen.isdisjoint(marks):
+            kept.append(text)
+        seen |= marks
+    return kept
+
+
+def _pieces(held: np.ndarray, support: np.ndarray) -> set[bytes]:
+    """The part of each word that at least half as many documents hold as its most frequent part: a stem without its endings."""
+    found = set()
+    gaps = np.flatnonzero((held[:-1] == 32) & (held[1:] == 32)) + 1  # each word stands between two spaces
+    for start, end in zip(np.r_[0, gaps], np.r_[gaps, len(held)]):
+        most = support[start:end].max(initial=0)
+        if most:
+            edges = np.flatnonzero(np.diff(np.r_[False, 2 * support[start:end] >= most, False])) + start
+            found |= {held[i:j].tobytes() for i, j in zip(edges[::2], edges[1::2])}
+    return {piece for piece in found if len(piece) >= min(GRAM_SIZES)}
 
 
 def _dictionary(own: list[str], other: list[str]) -> bytes:
-    """A dictionary trained on the word pieces that contrast own documents with the others."""
+    """All word pieces that contrast own documents with the others, the most frequent last."""
     mine, theirs = [_distinct_words(x) for x in own], [_distinct_words(x) for x in other]
     wanted = {size: _contrasting(mine, theirs, size) for size in GRAM_SIZES}
-    samples = [held[_covered(held, wanted)].tobytes() for held in mine]
-    samples = [x for x in samples if len(x) >= 8]
-    if sum(map(len, samples)) < DICTIONARY_BYTES:  # nothing sets the classes apart: train on plain words
-        theirs_only = {size: _contrasting(theirs, mine, size) for size in GRAM_SIZES}
-        plain = [held[~_covered(held, theirs_only)].tobytes() for held in mine[:200]]
-        samples += [x for x in plain if len(x) >= 8]
-    try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES + 512, samples, k=16, d=8).as_bytes()
-    except zstandard.ZstdError:  # too few samples for the trainer: they are the dictionary
-        trained = b"".join(samples)
-    return trained[-DICTIONARY_BYTES:]
+    pieces = Counter(piece for held in mine for piece in _pieces(held, _support(held, wanted)))
+    content = b""
+    for piece, _ in sorted(pieces.items(), key=lambda x: (-x[1], x[0])):
+        if piece not in content:
+            content = piece + content
+    return content
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
@@ -190,7 +224,8 @@ def fit(toxic: list[str], ordinary: list[str], share: float = 0.5) -> ToxicityMo
     share = min(max(share, 1e-6), 1 - 1e-6)
     if not toxic or not ordinary:
         return ToxicityModel(b"", b"", (0.0,) * (2 * len(EVIDENCE) + 2) + (math.log(share / (1 - share)),))
-    model = ToxicityModel(_dictionary(toxic, ordinary), _dictionary(ordinary, toxic), (0.0,) * (2 * len(EVIDENCE) + 3))
+    own, other = _without_copies(toxic), _without_copies(ordinary)
+    model = ToxicityModel(_dictionary(own, other), _dictionary(other, own), (0.0,) * (2 * len(EVIDENCE) + 3))
     scorer = Scorer(model)
     held = [(x, 1) for x in toxic] + [(x, 0) for x in ordinary]
     labels = np.array([y for _, y in held], dtype=float)

@@ -51,6 +51,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert [r.score for r in toxicity.score(table.limit(1), toxicity.train(table.where("1 = 0"))).collect()] == [0.5]
 
 
+def test_toxic_words_of_a_rare_language_count():
+    rng = random.Random(8)
+
+    def rare(toxic):  # made-up language with made-up insults, in 12 of 400 toxic texts
+        words = ["".join(rng.choices(["zur", "gek", "lop", "wyn", "fid", "hax"], k=rng.randint(1, 4))) for _ in range(80)]
+        return " ".join(rng.choice(["quibbelnase", "vrotschjopp"]) if toxic and i % 10 == 0 else word for i, word in enumerate(words))
+
+    toxic, ordinary = [made_up(rng, True) for _ in range(388)], [made_up(rng, False) for _ in range(350)]
+    model = toxicity.fit(toxic + [rare(True) for _ in range(12)], ordinary + [rare(False) for _ in range(50)])
+    scorer = toxicity.Scorer(model)
+    assert sum(scorer.score(rare(True)) >= 0.5 for _ in range(40)) >= 36
+    assert sum(scorer.score(rare(False)) >= 0.5 for _ in range(40)) <= 4
+
+
 def test_byte_probabilities_add_up(spark):
     vocabulary = spark.createDataFrame([(w.encode(), n) for w, n in (("the", 50), ("then", 9), ("a", 30), ("xyzzy", 1), ("\n", 10))], "token binary, n long")
     tree = lm_scoring.fit(lm_scoring.count_contexts(vocabulary))
