@@ -7,7 +7,9 @@ notice whole. A window and a template are compared when one of their MinHash
 values agrees. Each size has as many bands of one value as it takes to miss a
 window that holds 0.8 of a template's shingles with a probability of at most
 MISSED. A template is found when a compared window really contains at least 0.8
-of its shingles.
+of its shingles. Where several match the same words, such as versions of one
+licence or a notice inside a full text, the one with the most shingles present,
+less those absent, is reported.
 
 Within a task, documents are read in blocks of about BLOCK_WORDS words, so that
 short texts share the array operations; a longer text is a block of its own.
@@ -21,6 +23,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +38,48 @@ MISSED = 1e-4
 BLOCK_WORDS = 60_000
 FOUND = "array<struct<license: string, word: bigint, contained: double>>"
 
-#: Opening words of common public licences and notices, by SPDX identifier.
-TEMPLATES = {
+_GNU = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version"
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License"
+#: Standard notices of common public licences, by SPDX identifier. Openings that several licences share have a name without version.
+NOTICES = {
+    "AGPL-3.0-or-later": _GNU.format("This program", ":", "Affero General Public License", ",", "3"),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "CC-BY-4.0": _CC.format("Attribution"),
+    "CC-BY-4.0-short": "Licensed under CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-NC-4.0-notice": _CC.format("Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _CC.format("Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _CC.format("Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _CC.format("Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _CC.format("Attribution-ShareAlike"),
+    "CC-BY-SA-4.0-short": "Licensed under CC BY-SA 4.0",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "GPL": "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "GPL-2.0-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "GPL-2.0-or-later": _GNU.format("This program", ";", "General Public License", ";", "2"),
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "GPL-3.0-or-later": _GNU.format("This program", ":", "General Public License", ",", "3"),
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "LGPL-2.1-or-later": _GNU.format("This library", ";", "Lesser General Public License", ";", "2.1"),
+    "LGPL-3.0-or-later": _GNU.format("This library", ":", "Lesser General Public License", ",", "3"),
     "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "MIT-opening": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 
+def _full_texts() -> dict[str, str]:
+    """The licence texts beside this module; their names end in ``-text``."""
+    return {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in sorted((files("ledgerline.llm") / "licenses").iterdir(), key=lambda x: x.name)}
+
+
+TEMPLATES = NOTICES | _full_texts()
+
+
 def bands_for(shingles: int, size: int) -> int:
     """MinHash values needed for a template of so many shingles in windows of twice ``size``."""
     shared = math.ceil(CONTAINED * shingles)
@@ -73,6 +102,9 @@ class Scanner:
                 self.groups.setdefault(width, {}).setdefault(size, []).append((name, shingles))
         self.bands = {size: max(bands_for(len(x), size) for _, x in templates)
                       for sizes in self.groups.values() for size, templates in sizes.items()}
+        self.every = {width: (np.unique(np.concatenate([x for templates in sizes.values() for _, x in templates])),
+                              min(math.ceil(CONTAINED * len(x)) for templates in sizes.values() for _, x in templates))
+                      for width, sizes in self.groups.items()}
         rng = np.random.default_rng(1)
         self.factors = rng.integers(1, 1 << 63, max(self.bands.values(), default=0), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -110,8 +142,25 @@ class Scanner:
             yield from self._scan_block(block)
 
     def _scan_block(self, block: list[np.ndarray]) -> list[list[dict]]:
+        near = [i for i, numbers in enumerate(block) if self._may_hold(numbers)]
+        found: list[list[dict]] = [[] for _ in block]
+        if near:
+            for i, licenses in zip(near, self._compare([block[i] for i in near])):
+                found[i] = licenses
+        return found
+
+    def _may_hold(self, numbers: np.ndarray) -> bool:
+        """Whether a text has as many shingles of templates as the shortest one needs; false for most texts."""
+        for width, (every, least) in self.every.items():
+            shingles = self._shingles(numbers, width)
+            at = np.minimum(np.searchsorted(every, shingles), len(every) - 1)
+            if np.count_nonzero(every[at] == shingles) >= least:
+                return True
+        return False
+
+    def _compare(self, block: list[np.ndarray]) -> list[list[dict]]:
         lengths, joined = np.array([len(x) for x in block]), np.concatenate(block)
-        found: list[dict[str, dict]] = [{} for _ in block]
+        found: list[list[tuple]] = [[] for _ in block]
         for width, sizes in self.groups.items():
             counts = np.maximum(lengths - width + 1, 0)  # shingles of each text
             ends = np.cumsum(counts)
@@ -139,11 +188,24 @@ class Scanner:
                     for step in sorted(near | {x - 1 for x in near if x}):  # a window is a step and the next one
                         owner = owners[size][step]
                         start, end = steps[size][step], ends[owner]
-                        if name not in found[owner]:
-                            part = float(np.isin(wanted, shingles[start:min(start + 2 * size, end)]).mean())
-                            if part >= CONTAINED:
-                                found[owner][name] = {"license": name, "word": int(start - end + counts[owner]), "contained": part}
-        return [[x[name] for name in sorted(x)] for x in found]
+                        window = shingles[start:min(start + 2 * size, end)]
+                        part = float(np.isin(wanted, window).mean())
+                        if part >= CONTAINED:
+                            first = int(start - end + counts[owner])
+                            found[owner].append((len(wanted) * (1 - 2 * part), first, name, part, first + np.flatnonzero(np.isin(window, wanted)), width))
+        return [self._best(x, length) for x, length in zip(found, lengths)]
+
+    @staticmethod
+    def _best(found: list[tuple], length: int) -> list[dict]:
+        """First place of each template that explains its words best."""
+        taken, kept = np.zeros(length, dtype=bool), {}
+        for _, first, name, part, places, width in sorted(found, key=lambda x: x[:3]):
+            held = np.unique(places[:, None] + np.arange(width))
+            if 2 * np.count_nonzero(taken[held]) < len(held):
+                taken[held] = True
+                if name not in kept or first < kept[name]["word"]:
+                    kept[name] = {"license": name, "word": first, "contained": part}
+        return [kept[name] for name in sorted(kept)]
 
 
 def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None, text: str = "text", into: str = "licenses") -> DataFrame:

@@ -86,6 +86,14 @@ def test_every_template_is_found_anywhere_in_a_text(spark, documents):
     assert license_scan.find_licenses(documents).where("size(licenses) > 0").count() == 0
 
 
+def test_the_best_contained_licence_is_named():
+    scanner, filler = license_scan.Scanner(license_scan.TEMPLATES), BASE
+    for name, text in license_scan.TEMPLATES.items():
+        assert [x["license"] for x in next(scanner.scan([f"{filler} {text} {filler}".encode()]))] == [name]
+    both = f"{license_scan.TEMPLATES['GPL-2.0-or-later']} {filler} {license_scan.TEMPLATES['GPL-3.0-or-later']}"
+    assert [x["license"] for x in next(scanner.scan([both.encode()]))] == ["GPL-2.0-or-later", "GPL-3.0-or-later"]
+
+
 def test_pages_show_what_a_reader_sees(spark):
     page = """<!DOCTYPE html><title>No</title><style>p{}</style><body><h1>Fish &amp;  chips</h1><p>One<br>two<p>Three <b>four</b>five
       <div hidden>no</div><div style="display: none">no</div><ol start=3><li>a<li>b</ol><script>var t = "</p>";</script>
