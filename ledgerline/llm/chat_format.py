@@ -1,9 +1,11 @@
 """Chat records of different layouts as canonical turns and as training text.
 
-A record's layout is recognised by its fingerprint, a hash of the nested field
-paths that it fills. Each known fingerprint selects a declarative mapping to
-turns (role, text). Records of several layouts may share one table: each row
-fills the columns of its own layout.
+A record's layout is recognised by its fingerprint, a hash of those nested field
+paths it fills that a layout needs; other fields don't matter. Each known
+fingerprint selects a declarative mapping to turns (role, text). Records of
+several layouts may share one table: each row fills the columns of its own
+layout. Where several fit, the one with the most filled paths is taken, then the
+one with the fewest missing.
 
 In the formatted text, marks set off turns. Control strings inside texts are
 escaped: a backslash is doubled and ``<|`` becomes ``<\\|``; ``unescape`` undoes
@@ -11,7 +13,7 @@ both. The loss mask has one run (skip, take) of characters per turn, counted
 from the turn's opening mark; ``take`` covers the whole text of assistant turns.
 
 Defined results: a NULL text or role is empty; a record that fills no known
-layout has no turns and an empty text; turns with equal numbers are ordered by
+layout has no turns and an empty text, and ``unrecognised`` lists it; turns with equal numbers are ordered by
 role, then text, NULL first; repeated rows are repeated turns. Everything is
 plain DataFrame functions.
 """
@@ -19,6 +21,7 @@ plain DataFrame functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -43,7 +46,7 @@ LAYOUTS = (
     Layout(("completion", "prompt"), "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, completion AS text))"),
     Layout(("instruction", "output"), "array(struct('user' AS role, instruction AS text), struct('assistant' AS role, output AS text))"),
     Layout(("input", "instruction", "output"),
-           "array(struct('user' AS role, concat(instruction, '\n\n', input) AS text), struct('assistant' AS role, output AS text))"),
+           "array(struct('user' AS role, concat_ws('\n\n', instruction, input) AS text), struct('assistant' AS role, output AS text))"),
 )
 
 
@@ -61,20 +64,35 @@ def fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(paths, "\n"))
 
 
-def canonical_turns(records: DataFrame, into: str = "turns") -> DataFrame:
-    """Add the turns of each record, by the mapping that its layout's fingerprint selects."""
-    roots = {p.split("[")[0] for layout in LAYOUTS for p in layout.paths}
-    fields = [f for f in records.schema.fields if f.name in roots]
-    available = {f.name: field_paths(f.dataType, f.name) for f in fields}
-    filled = F.array_sort(F.flatten(F.array(F.array().cast("array<string>"), *[
-        F.when(F.col(name).isNotNull(), F.array(*map(F.lit, paths))).otherwise(F.array().cast("array<string>")) for name, paths in available.items()])))
-    held = {p for paths in available.values() for p in paths}
-    turns = F.lit(None)
+def _mapped_turns(records: DataFrame) -> Column:
+    """The turns of each record, by the mapping that its layout's fingerprint selects; NULL without one."""
+    columns = {f.name: field_paths(f.dataType, f.name) for f in records.schema.fields}
+    held = {p for paths in columns.values() for p in paths}
+    cases = []
     for layout in LAYOUTS:
         if held.issuperset(layout.paths):
-            known = fingerprint(F.array(*map(F.lit, layout.paths)))
-            turns = F.when(fingerprint(filled) == known, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
-    return records.withColumn(into, F.coalesce(turns.cast(TURNS), F.array().cast(TURNS)))
+            needed = {name: [p for p in paths if p in layout.paths] for name, paths in columns.items() if not set(layout.paths).isdisjoint(paths)}
+            filled = F.array_sort(F.flatten(F.array(*[
+                F.when(F.col(name).isNotNull(), F.array(*map(F.lit, paths))).otherwise(F.array().cast("array<string>")) for name, paths in needed.items()])))
+            for size in range(1, len(needed) + 1):
+                for names in combinations(needed, size):
+                    paths = sorted(p for name in names for p in needed[name])
+                    known = fingerprint(F.array(*map(F.lit, paths)))
+                    cases.append((-len(paths), len(layout.paths) - len(paths), fingerprint(filled) == known, layout.turns))
+    turns = F.lit(None).cast(TURNS)
+    for _, _, fits, mapping in sorted(cases, key=lambda x: x[:2], reverse=True):
+        turns = F.when(fits, F.expr(mapping).cast(TURNS)).otherwise(turns)
+    return turns
+
+
+def canonical_turns(records: DataFrame, into: str = "turns") -> DataFrame:
+    """Add the turns of each record."""
+    return records.withColumn(into, F.coalesce(_mapped_turns(records), F.array().cast(TURNS)))
+
+
+def unrecognised(records: DataFrame) -> DataFrame:
+    """Records that fill no known layout."""
+    return records.where(_mapped_turns(records).isNull())
 
 
 def gather_messages(rows: DataFrame) -> DataFrame:

@@ -32,6 +32,16 @@ def test_layouts_of_one_table_meet_in_the_same_turns(spark):
     assert turns == [plain, plain, [("user", "q\n\nmore"), ("assistant", "a")], plain, []]
 
 
+def test_other_fields_and_missing_answers_keep_the_conversation(spark):
+    # made-up records: messages with one more field, beside a column that other layouts use
+    table = spark.createDataFrame([([("user", "q", "Ann"), ("assistant", "a", None)], "x"), (None, "y"), (None, None)],
+                                  "messages array<struct<role: string, content: string, name: string>>, output string")
+    assert [[tuple(t) for t in r.turns] for r in chat_format.canonical_turns(table).collect()] == [[("user", "q"), ("assistant", "a")], [], []]
+    assert [r.output for r in chat_format.unrecognised(table).collect()] == ["y", None]
+    open_ = spark.createDataFrame([("q", None), ("q", "a")], "prompt string, response string")
+    assert [[tuple(t) for t in r.turns] for r in chat_format.canonical_turns(open_).collect()] == [[("user", "q"), ("assistant", x)] for x in (None, "a")]
+
+
 def made_up(rng, toxic):
     words = ["".join(rng.choices(["ba", "ti", "ron", "el", "sku", "mo"], k=rng.randint(1, 4))) for _ in range(rng.randint(20, 200))]
     for i in range(0, len(words) if toxic else 0, 15):
