@@ -36,11 +36,10 @@ def attach_standard_operator(frame: DataFrame, aliases: DataFrame,
 
     ``aliases`` holds ``variants`` and ``std_operator``. A spelling matching
     k alias rows yields k rows (one per alias row, as the alias table says);
-    an unmatched spelling, NULL included, is kept as it is. Matching is exact:
+    an unmatched spelling, NULL included, is kept as it is, and so is one
+    whose alias has no standard code. Matching is exact:
     no trimming, no case folding, and the alias country is ignored.
     """
     lookup = aliases.select(F.col("variants"), F.col("std_operator"))
     joined = frame.join(lookup, frame[operator] == lookup["variants"], "left")
-    return joined.withColumn(
-        operator, F.when(F.col("variants").isNull(), F.col(operator)).otherwise(F.col("std_operator"))
-    ).drop("variants", "std_operator")
+    return joined.withColumn(operator, F.coalesce("std_operator", operator)).drop("variants", "std_operator")

@@ -204,16 +204,18 @@ def sources_on_default_deal(tables: RawTables) -> DataFrame:
 
 
 def conflicting_deal_rules(tables: RawTables) -> DataFrame:
-    """Deals keys with several distinct formulas; ``applied`` marks the one pricing uses."""
+    """Deals keys with several distinct formulas; ``applied`` marks the one pricing uses.
+
+    A NULL formula sorts before any text, so where a key has one it is the
+    applied one, and pricing that key fails.
+    """
     deals = clean_deals(tables).where(F.col("marketing_source").isNotNull())
-    pairs = deals.where(F.col("calc_formula").isNotNull()).groupBy(
-        "marketing_source", "calc_formula").agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy("marketing_source")
-    return (pairs.withColumn("_formulas", F.count(F.lit(1)).over(w))
-            .withColumn("_first", F.min("calc_formula").over(w))
+    pairs = deals.groupBy("marketing_source", "calc_formula").agg(F.count(F.lit(1)).alias("rows"))
+    source = Window.partitionBy("marketing_source")
+    first = F.row_number().over(source.orderBy(F.col("calc_formula").asc_nulls_first())) == 1
+    return (pairs.withColumns({"_formulas": F.count("calc_formula").over(source), "applied": first})
             .where(F.col("_formulas") >= 2)
-            .select("marketing_source", "calc_formula", "rows",
-                    (F.col("calc_formula") == F.col("_first")).alias("applied")))
+            .select("marketing_source", "calc_formula", "rows", "applied"))
 
 
 def duplicate_click_keys(tables: RawTables) -> DataFrame:

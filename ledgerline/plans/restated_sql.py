@@ -215,11 +215,11 @@ GROUP BY k.date, m.marketing_source HAVING count(*) >= 2
 
 CONFLICTING_DEAL_RULES_SQL = _with(_BASE) + """
 SELECT d.marketing_source, d.calc_formula, count(*) AS rows,
-       d.calc_formula = (SELECT min(calc_formula) FROM deals x WHERE x.marketing_source = d.marketing_source)
-         AS applied
+       d.calc_formula IS NOT DISTINCT FROM
+         (SELECT calc_formula FROM deals x WHERE x.marketing_source = d.marketing_source
+          ORDER BY calc_formula NULLS FIRST LIMIT 1) AS applied
 FROM deals d
-WHERE d.marketing_source IS NOT NULL AND d.calc_formula IS NOT NULL
-  AND d.marketing_source IN (SELECT marketing_source FROM deals WHERE calc_formula IS NOT NULL
+WHERE d.marketing_source IS NOT NULL AND d.marketing_source IN (SELECT marketing_source FROM deals WHERE calc_formula IS NOT NULL
                              GROUP BY marketing_source HAVING count(DISTINCT calc_formula) >= 2)
 GROUP BY d.marketing_source, d.calc_formula
 """
@@ -247,7 +247,7 @@ GROUP BY feed, operator
 
 SOURCE_OPERATOR_MONTHLY_SQL = _with(_BASE) + """
 SELECT CAST(date_trunc('month', t.date) AS DATE) AS month, t.marketing_source,
-       CASE WHEN a.variants IS NULL THEN t.operator ELSE a.std_operator END AS operator,
+       coalesce(a.std_operator, t.operator) AS operator,
        CAST(sum(t.raw_earnings) AS BIGINT) AS raw_earnings, CAST(sum(t.visits) AS BIGINT) AS visits,
        CAST(sum(t.signups) AS BIGINT) AS signups, count(*) AS rows
 FROM (SELECT date, marketing_source, operator, raw_earnings, visits, signups FROM tracked
@@ -547,7 +547,7 @@ alias_rows AS (SELECT r.variants, r.std_operator, g.v FROM operator_alias_raw r
 terms AS (SELECT date, operator, raw_earnings FROM tracked UNION ALL SELECT date, operator, raw_earnings FROM manual),
 monthly AS (
   SELECT v.v, CAST(date_trunc('month', t.date) AS DATE) AS month,
-         CASE WHEN a.variants IS NULL THEN t.operator ELSE a.std_operator END AS operator,
+         coalesce(a.std_operator, t.operator) AS operator,
          CAST(sum(t.raw_earnings) AS BIGINT) AS commission
   FROM (SELECT 1 AS v UNION ALL SELECT 2) v CROSS JOIN terms t
   LEFT JOIN alias_rows a ON a.v = v.v AND t.operator = a.variants

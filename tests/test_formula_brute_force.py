@@ -19,6 +19,8 @@ def _well_formed(text: str) -> bool:
     """Binary + - * over the measure names and unsigned integers, nothing else."""
     if not re.fullmatch(r"[a-z_0-9+\-*() ]*", text):
         return False
+    if any(w not in NAMES and not w.isdecimal() for w in re.findall(r"[a-z_0-9]+", text)):
+        return False  # the parser below would take 0x7 for a number
     try:
         tree = ast.parse(re.sub(r"\b0+(\d)", r"\1", text.strip(" ")), mode="eval")
     except SyntaxError:
