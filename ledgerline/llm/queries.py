@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    chat_format, decontamination, exact_dedup, html_text, license_scan, lm_scoring, packing, simhash_dedup, token_counts, toxicity,
+    chat_format, conversation_trie, decontamination, embedding_dedup, exact_dedup, html_text, importance_resampling, license_scan, lm_scoring, packing, simhash_dedup, token_counts, toxicity,
 )
 from ledgerline.llm.texts import read, tokenizer_path
 from ledgerline.sources.sinks import write_table
@@ -90,3 +94,50 @@ def formatted_chats(rows: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def _digests(ends: DataFrame) -> DataFrame:
+    """SHA-256 of the comma-joined conversation ids of every node, in numeric order; each task streams them."""
+
+    def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for own, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if own == node:
+                    digest.update(b",")
+                else:
+                    if node is not None:
+                        done.append((node, digest.hexdigest()))
+                    node, digest = own, hashlib.sha256()
+                digest.update(ids.encode())
+            yield pa.RecordBatch.from_pylist([{"key": k, "digest": d} for k, d in done], schema=out)
+        if node is not None:
+            yield pa.RecordBatch.from_pylist([{"key": node, "digest": digest.hexdigest()}], schema=out)
+
+    out = pa.schema([("key", pa.string()), ("digest", pa.string())])
+    key = F.concat_ws(" ", "node.id_1", "node.id_2")
+    ids = F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",")
+    return (ends.groupBy(key.alias("key"), F.shiftright("conv_id", 12).alias("place")).agg(ids.alias("ids"))
+            .repartition("key").sortWithinPartitions("key", "place").select("key", "ids")
+            .mapInArrow(streamed, "key string, digest string"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with what sharing its computation saves."""
+    trie = conversation_trie.prefix_trie(turns, conversations)
+    return trie.nodes.withColumn("key", F.concat_ws(" ", "node.id_1", "node.id_2")).join(_digests(trie.ends), "key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
+def benchmark_like_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution, and the ranks of the twentieth drawn."""
+    return importance_resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=5).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of one label whose cosine is at least 0.93."""
+    links = embedding_dedup.link_vectors(read(spark, folder, "embeddings"), cosine=0.93)
+    return links.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
