@@ -41,7 +41,7 @@ def _key(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "big", signed=True)
 
 
-def _entries(documents: DataFrame, text: str, id: str) -> DataFrame:
+def _entries(documents: DataFrame, text: str, id: str, row: str | None) -> DataFrame:
     """One row per document, without its text: row, doc_id, key, digest, chars."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def _entries(documents: DataFrame, text: str, id: str) -> DataFrame:
 
     kind = documents.schema[id].dataType.simpleString()
     return documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id).alias("doc_id"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col(id).alias("doc_id"),
         F.coalesce(F.length(text), F.lit(0)).cast("long").alias("chars"), F.col(text).cast("binary").alias("text"),
     ).mapInArrow(hashed, f"row long, doc_id {kind}, chars long, key long, digest binary")
 
@@ -137,9 +137,13 @@ def _chains(documents: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
             .select("key", "digest", "body").mapInArrow(owned, "key long, digest binary, place int"))
 
 
-def mark_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """One row per document: row, doc_id, keep_id, group_size, kept and the digest of its normalised text."""
-    entries = write_table(_entries(documents, text, id), name="dedup-entries")
+def mark_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", bucket_keys: int = BUCKET_KEYS,
+                    row: str | None = None) -> DataFrame:
+    """One row per document: row, doc_id, keep_id, group_size, kept and the digest of its normalised text.
+
+    ``row`` names a column that numbers the documents; without one they get numbers of their own.
+    """
+    entries = write_table(_entries(documents, text, id, row), name="dedup-entries")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     groups = (entries.groupBy("key", "digest", "chars").agg(first, F.count("*").alias("n"))
               .groupBy("key", "digest").agg(F.min(F.struct((-F.col("chars")).alias("shorter"), "first")).alias("best"), F.sum("n").alias("group_size"))
@@ -153,7 +157,11 @@ def mark_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
 
 def remove_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without all but one of each group of equal texts, with all their columns."""
+    """The documents without all but one of each group of equal texts, with all their columns.
+
+    They are numbered and written first, as rows may come in another order when they are computed again.
+    """
     row = fresh(documents, "row")
-    dropped = mark_duplicates(documents, id, text).where(~F.col("kept")).select(F.col("row").alias(row))
-    return documents.withColumn(row, F.monotonically_increasing_id()).join(dropped, row, "left_anti").select(*documents.columns)
+    numbered = write_table(documents.withColumn(row, F.monotonically_increasing_id()), name="numbered-documents")
+    dropped = mark_duplicates(numbered, id, text, row=row).where(~F.col("kept")).select(F.col("row").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(*documents.columns)

@@ -6,10 +6,14 @@ ignores stray end tags. Text and elements that stand in a table but outside its
 cells and caption move in front of it. The tree is then rendered: hidden elements are skipped, white
 space collapses outside preformatted text, blocks start on lines of their own
 with a blank line between paragraphs, list items get marks, and table cells are
-padded to aligned columns.
+padded to aligned columns; a cell that spans columns is as wide as they are.
+
+An element is hidden by its kind, its own style, or a simple rule of the page's
+style sheets: one that names a tag, a class or an id and holds on every medium.
 
 Defined results: NULL and empty pages have empty text; text outside any element
-is kept; broken markup never fails. Extra columns are kept.
+is kept; broken markup never fails, and declarations that HTML doesn't know are
+comments. Extra columns are kept, but one with the new column's name is replaced.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title meta link object iframe svg select datalist".split())
+HIDDEN = frozenset("head script style template noscript title meta link object iframe select datalist desc defs symbol metadata".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = PARAGRAPHS | frozenset("html body div section article aside main nav header footer form fieldset address li dt dd tr caption details summary figcaption".split())
 #: An opening tag on the left closes the open elements on the right, up to the nearest of the containers.
@@ -42,6 +46,11 @@ PARTS = {"caption": frozenset(), "colgroup": frozenset(), "col": frozenset({"col
 FRAME, CELLS = SECTIONS | {"table", "tr"}, frozenset({"td", "th", "caption"})
 CONTAINERS = frozenset({"table", "td", "th", "li", "dd", "div", "section", "article", "body", "button"})
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+SHOWN = re.compile(r"display\s*:|visibility\s*:", re.I)
+#: Parts of style sheets: comments and blocks that depend on the medium, rules, and the selectors that are followed.
+NOT_ALWAYS = re.compile(r"/\*.*?\*/|@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}", re.S)
+RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SELECTOR = re.compile(r"[a-z][a-z0-9]*|[a-z0-9]*[.#][\w-]+", re.I)
 
 
 @dataclass
@@ -49,7 +58,9 @@ class Element:
     tag: str
     hidden: bool = False
     start: int = 1
+    span: int = 1
     children: list = field(default_factory=list)
+    text: str = ""  # of a table, once it is laid out
 
 
 class TreeBuilder(HTMLParser):
@@ -59,6 +70,20 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.concealed: set[str] = set()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)
+
+    def _read_styles(self, sheet: str) -> None:
+        for selectors, style in RULE.findall(NOT_ALWAYS.sub("", sheet)):
+            if SHOWN.search(style):
+                named = {x for x in map(str.strip, selectors.split(",")) if SELECTOR.fullmatch(x)}
+                self.concealed = self.concealed | named if INVISIBLE.search(style) else self.concealed - named
+
+    def _is_concealed(self, tag: str, given: dict[str, str | None]) -> bool:
+        names = [f".{x}" for x in (given.get("class") or "").split()] + [f"#{given.get('id')}"]
+        return not self.concealed.isdisjoint([tag, *names, *(tag + x for x in names)])
 
     def _close(self, tags: set[str], within: set[str] | frozenset[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -106,9 +131,10 @@ class TreeBuilder(HTMLParser):
         if tag in ("td", "th") and self.open[-1].tag in FRAME - {"tr"}:
             self.handle_starttag("tr", [])
         given = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in given or given.get("aria-hidden") == "true" or bool(INVISIBLE.search(given.get("style") or ""))
-        number = given.get("start") or ""
-        element = Element(tag, hidden, int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1)
+        hidden = tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or "")) or self._is_concealed(tag, given)
+        number, span = given.get("start") or "", given.get("colspan") or ""
+        element = Element(tag, hidden, int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1,
+                          min(1000, max(1, int(span))) if re.fullmatch("[0-9]{1,9}", span) else 1)
         self._add(element)
         if tag not in VOID:
             self.open.append(element)
@@ -122,6 +148,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "style":
+            self._read_styles(data)
         if self.open[-1].tag in ("head", "colgroup") and data.strip():
             self.open.pop()
         self._add(data)
@@ -163,13 +191,37 @@ def _rows(table: Element) -> Iterator[Element]:
 
 
 def _table(table: Element) -> str:
-    grid = [[" ".join(render(c).split()) for c in row.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden] for row in _rows(table)]
-    widths = [max(len(r[i]) for r in grid if i < len(r)) for i in range(max(map(len, grid), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() for r in grid if any(r))
+    """Text of a table, whose inner tables are laid out already."""
+    grid = []
+    for row in _rows(table):
+        cells, place = [], 0
+        for cell in row.children:
+            if isinstance(cell, Element) and cell.tag in ("td", "th") and not cell.hidden:
+                cells.append((place, cell.span, " ".join(render(cell).split())))
+                place += cell.span
+        grid.append(cells)
+    widths = [0] * max((cells[-1][0] + cells[-1][1] for cells in grid if cells), default=0)
+    for place, span, text in (cell for cells in grid for cell in cells):
+        if span == 1:
+            widths[place] = max(widths[place], len(text))
+    return "\n".join("  ".join(text.ljust(sum(widths[place:place + span]) + 2 * (span - 1)) for place, span, text in cells).rstrip()
+                     for cells in grid if any(text for *_, text in cells))
+
+
+def _lay_out_tables(root: Element) -> None:
+    """Lay out all visible tables, inner ones first, so that no depth of nesting needs recursion."""
+    tables, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "table":
+            tables.append(element)
+        waiting += [c for c in element.children if isinstance(c, Element) and not c.hidden]
+    for table in reversed(tables):
+        table.text = _table(table)
 
 
 def render(root: Element) -> str:
-    """Text of an element's contents; walks the tree without recursion except into tables."""
+    """Text of an element's contents, whose tables are laid out already."""
     page = Page()
     waiting: list[tuple] = [("in", child, root, False) for child in reversed(root.children)]
     counts: dict[int, int] = {}
@@ -193,8 +245,7 @@ def render(root: Element) -> str:
                 page.mark = f"{number}. " if parent.tag == "ol" else "- "
             if node.tag == "table":
                 loose = [c for c in node.children if isinstance(c, str) or c.tag == "caption"]
-                text = _table(node)
-                waiting += [("in", text, node, True)] if text else []
+                waiting += [("in", node.text, node, True)] if node.text else []
                 waiting += [("in", c, node, False) for c in reversed(loose)]
             else:
                 waiting += [("in", child, node, keep or node.tag == "pre") for child in reversed(node.children)]
@@ -206,6 +257,7 @@ def extract(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    _lay_out_tables(builder.root)
     return render(builder.root)
 
 

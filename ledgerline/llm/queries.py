@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     held_out = F.coalesce(_fold(F.col("doc_id")) == 0, F.lit(False))
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(_fold(F.col("doc_id")) != 0)
-    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(documents, labels)
     return toxicity.score(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -238,9 +238,12 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int
 
 
 def remove_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2, text: str = "text") -> DataFrame:
-    """The documents without all but the first row of each group, with all their columns."""
+    """The documents without all but the first row of each group, with all their columns.
+
+    They are numbered and written first, as rows may come in another order when they are computed again.
+    """
     row = fresh(documents, "row")
-    numbered = documents.withColumn(row, F.monotonically_increasing_id())
+    numbered = write_table(documents.withColumn(row, F.monotonically_increasing_id()), name="numbered-documents")
     groups = group_near_duplicates(numbered.select(row, text), shingle, distance, id=row, text=text)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(row))
     return numbered.join(dropped, row, "left_anti").select(*documents.columns)

@@ -16,7 +16,8 @@ Text common to both classes would compress alike and only add noise.
 Defined results: a NULL or blank text has no windows and gets the score of the
 calibration at zero evidence; a NULL label is not trained on; without labels of
 both classes every score is the share of toxic labels (0.5 without labels).
-Extra columns are ignored by training and kept by scoring.
+Extra columns are ignored by training and kept by scoring, but one with the
+score's name is replaced.
 """
 
 from __future__ import annotations
@@ -235,20 +236,24 @@ def fit(toxic: list[str], ordinary: list[str], share: float = 0.5) -> ToxicityMo
     return ToxicityModel(model.toxic, model.ordinary, (*weights, offset))
 
 
-def train(labelled: DataFrame, max_documents: int = 1500, max_chars: int = 20_000) -> ToxicityModel:
-    """Fit on a bounded sample of labelled documents with columns doc_id, text, toxic.
+def train(documents: DataFrame, labels: DataFrame, max_documents: int = 1500, max_chars: int = 20_000) -> ToxicityModel:
+    """Fit on a bounded sample of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    The sample holds up to ``max_documents`` whole documents of each class, of
-    up to ``max_chars`` characters, in the order of a hash of their id; longer
-    ones are left out of training, never cut. It is the only text that reaches
-    the driver. The part of toxic labels is counted over all rows.
+    Ids are drawn first: those whose hash lies below a limit that follows from
+    the size of their class, about ``max_documents`` of each. Their texts are the
+    only ones that leave the scan and reach the driver. Texts of more than
+    ``max_chars`` characters are left out of training, never cut. The part of
+    toxic labels is counted over all of them.
     """
-    rows = labelled.where(F.col("toxic").isNotNull()).select("doc_id", "text", (F.col("toxic") != 0).alias("toxic"))
-    share = rows.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    usable = rows.where(F.length("text") <= max_chars).select("text", F.xxhash64("doc_id").alias("place"), "toxic")
-    own, other = ([r.text for r in usable.where(which).orderBy("place", "text").limit(max_documents).collect()]
-                  for which in (F.col("toxic"), ~F.col("toxic")))
-    return fit(own, other, 0.5 if share is None else share)
+    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") != 0).alias("toxic"))
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    limit = F.when(F.col("toxic"), max_documents / max(sizes.get(True, 0), 1)).otherwise(max_documents / max(sizes.get(False, 0), 1))
+    drawn = F.broadcast(known.where(place < limit))  # about 2 * max_documents ids, however many labels there are
+    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars).join(drawn, "doc_id").select(
+        "toxic", "text", place.alias("place")).collect()
+    own, other = ([r.text for r in sorted(texts, key=lambda r: (r.place, r.text)) if r.toxic == wanted] for wanted in (True, False))
+    return fit(own, other, sizes.get(True, 0) / sum(sizes.values()) if sizes else 0.5)
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:

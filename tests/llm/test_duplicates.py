@@ -9,6 +9,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, simhash_dedup
 
@@ -96,3 +97,12 @@ def test_a_long_chain_is_one_component(spark):
     nodes = spark.createDataFrame([(x, None if x == 7 else x + 1000) for x in range(302)], "node long, id long")
     found = {r.node: r.id for r in simhash_dedup.components(nodes, spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == dict.fromkeys(range(300), 1000) | {300: 1300, 301: 1301}
+
+
+def test_removal_from_shuffled_rows_keeps_one_of_every_group(spark):
+    pairs = spark.range(20_000).select((F.col("id") % 10_000).alias("pair"), F.col("id").alias("doc_id"))
+    text = F.concat_ws(" ", *[F.md5(F.concat(F.lit(f"{i} "), F.col("pair").cast("string"))) for i in range(4)])
+    shuffled = pairs.repartition(7).groupBy("doc_id", "pair").count().withColumn("text", text)
+    for remove in (exact_dedup.remove_duplicates, simhash_dedup.remove_near_duplicates):
+        kept = remove(shuffled).groupBy("pair").count()
+        assert [tuple(r) for r in kept.groupBy("count").count().collect()] == [(1, 10_000)]

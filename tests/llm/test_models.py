@@ -53,12 +53,12 @@ def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     rows = [(i, made_up(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
     table = spark.createDataFrame(rows + [(None, None, None), (None, None, 1)], "doc_id long, text string, toxic int")
-    model = toxicity.train(table.where("doc_id < 400"))
+    model = toxicity.train(table, table.where("doc_id < 400"))
     scored = toxicity.score(table.where("doc_id >= 400 OR doc_id IS NULL"), model).collect()
     assert all(0 <= r.score <= 1 for r in scored)
     right = [(r.score >= 0.5) == (r.toxic == 1) for r in scored if r.doc_id is not None]
     assert sum(right) / len(right) > 0.97
-    assert [r.score for r in toxicity.score(table.limit(1), toxicity.train(table.where("1 = 0"))).collect()] == [0.5]
+    assert [r.score for r in toxicity.score(table.limit(1), toxicity.train(table, table.where("1 = 0"))).collect()] == [0.5]
 
 
 def test_toxic_words_of_a_rare_language_count():

@@ -127,3 +127,20 @@ def test_no_visible_string_is_lost():
         page = "".join(f"<{rng.choice(['', '', '/'])}{rng.choice(tags)}>" * rng.randint(0, 1) + rng.choice([word, ""]) for word in words for _ in range(2))
         text = html_text.extract(page)
         assert all(text.count(word) == page.count(word) for word in words), page
+
+
+def test_odd_declarations_and_deep_tables_never_fail():
+    assert html_text.extract("a<![x[y]]>b<![if IE]>c<![endif]>d <!x>e<![CDATA[f]]>") == "abcd e"
+    assert html_text.extract("<table><tr><td>" * 5000 + "deep") == "deep"
+
+
+def test_hidden_is_what_a_browser_hides():
+    page = """<style>/* .a{display:none} */ .b, p#c {display: none} .d{display:none} .d{display:block} @media print {.a{display:none}} div .e{display:none}</style>
+    <i class="a">1</i> <i class="x b">2</i> <p id="c">3</p><i id="c">4</i> <i class="d">5</i> <i class="e">6</i>
+    <i aria-hidden="true">7</i> <svg><title>8</title><text>9</text></svg>"""
+    assert html_text.extract(page).split() == ["1", "4", "5", "6", "7", "9"]
+
+
+def test_a_wide_heading_leaves_columns_narrow():
+    page = "<table><tr><th colspan=2>A long heading of both</th></tr><tr><td>a</td><td>b</td></tr><tr><td>cc</td><td>d</td></tr></table>"
+    assert html_text.extract(page) == "A long heading of both\na   b\ncc  d"
