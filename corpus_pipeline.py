@@ -18,8 +18,7 @@ from ledgerline.sources.sinks import write_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents scored below 0.5, learned from all labelled documents."""
-    labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, read(spark, folder, "labels"))
     score = fresh(docs, "score")
     return toxicity.score(docs, model, into=score).where(F.col(score) < 0.5).select(*docs.columns)
 
