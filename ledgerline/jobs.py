@@ -9,13 +9,15 @@ whole and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, versions
-from ledgerline.plans import audits, counters, history, refresh, replay, reports, tracked
+from ledgerline.plans import audits, changes, counters, dated_deals, history, refresh, replay, reports, tracked
 from ledgerline.session import scratch_path
 from ledgerline.sources import ingest, retract
 from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RawTables
+from ledgerline.streaming import feeds
 
 
 def _tables(spark: SparkSession, folder: str) -> RawTables:
@@ -314,23 +316,51 @@ def commission_as_of(spark: SparkSession, folder: str, cutoff: str = "2024-03-15
     return history.commission_as_of(_tables(spark, folder), cutoff)
 
 
+def commission_dated_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """The final daily report with each day priced by the deals in force on that day."""
+    return dated_deals.commission_dated_deals(_tables(spark, folder))
+
+
 # Load management and the daily run -----------------------------------------------
 
-def retract_load(spark: SparkSession, folder: str, ids: list[int] | None = None,
-                 warehouse: str | None = None) -> DataFrame:
-    """Withdraw loads (default: the newest load of every corrected file).
+def retract_load(spark: SparkSession, folder: str, ids: list[int] | None = None) -> DataFrame:
+    """Withdraw loads (default: the newest load of every corrected file) from a working copy of the warehouse.
 
-    Reports, per affected file, the load now current and its rows; records
-    the retracted loads in ``warehouse`` (default: a new workspace folder) so
-    later ingest runs skip them.
+    Reports, per affected file, the load now current and its rows.
     """
     tables = _tables(spark, folder)
     chosen = (retract.newest_of_corrected_files(tables.log) if ids is None
               else spark.createDataFrame([(int(i),) for i in ids], "id bigint"))
     chosen = write_table(chosen, None, "retracted-ids")
-    after = retract.retract(tables, chosen)
-    retract.record_retraction(spark, warehouse or scratch_path(spark, "warehouse"), tables.log, chosen)
-    return retract.retraction_report(tables, after, chosen)
+    warehouse = retract.copy_warehouse(tables)
+    retract.record_retraction(spark, warehouse, ingest.read_ingest_log(spark, warehouse), chosen)
+    retract.delete_withdrawn(spark, warehouse)
+    return retract.retraction_report(tables.log, ingest.read_warehouse(spark, warehouse), chosen)
+
+
+def _published_copy(spark: SparkSession, folder: str) -> tuple[str, str, dict[str, str]]:
+    """A working copy of the warehouse with published reports and streamed daily totals: its folder, root and stream states."""
+    warehouse, root = retract.copy_warehouse(_tables(spark, folder)), scratch_path(spark, "published")
+    state = scratch_path(spark, "stream-state")
+    feeds.run_partials(feeds.raw_row_stream(spark, "tracked", f"{warehouse}/tracked_raw.parquet"),
+                       feeds.tracked_partials(lambda: ingest.read_ingest_log(spark, warehouse)), state, scratch_path(spark, "stream-checkpoint"))
+    refresh.daily_refresh(ingest.read_warehouse(spark, warehouse), root)
+    return warehouse, root, {state: feeds.TRACKED_PARTIALS}
+
+
+def withdraw_and_republish(spark: SparkSession, folder: str, ids: list[int] | None = None) -> DataFrame:
+    """Withdraw loads for good (default: manual files of April 2024) from a published working copy; the report without them."""
+    warehouse, root, streams = _published_copy(spark, folder)
+    log = ingest.read_ingest_log(spark, warehouse)
+    chosen = (log.where((F.col("dataset") == "manual") & F.col("file_name").startswith("2024-04")).select("id") if ids is None
+              else spark.createDataFrame([(int(i),) for i in ids], "id bigint"))
+    return refresh.withdraw_and_republish(spark, warehouse, chosen, root, streams)
+
+
+def enforce_retention(spark: SparkSession, folder: str, keep_days: int = 30) -> DataFrame:
+    """Delete long-replaced feed rows, publications and stream batches from a published working copy; counts per feed table."""
+    warehouse, root, streams = _published_copy(spark, folder)
+    return refresh.enforce_retention(spark, warehouse, keep_days, root, streams)
 
 
 def daily_refresh(spark: SparkSession, folder: str, publish_root: str | None = None) -> DataFrame:
@@ -338,6 +368,13 @@ def daily_refresh(spark: SparkSession, folder: str, publish_root: str | None = N
     return refresh.daily_refresh(_tables(spark, folder), publish_root or scratch_path(spark, "published"))
 
 
+def incremental_refresh(spark: SparkSession, folder: str, since: str = "2024-04-25 00:00:00") -> DataFrame:
+    """Publish the report as of ``since``, then bring it up to date; the days and sources that changed."""
+    tables, root = _tables(spark, folder), scratch_path(spark, "monthly-report")
+    changes.publish_changes(history.commission_as_of(tables, since), root)
+    return changes.publish_changes(reports.total_commission_by_source(tables), root)
+
+
 def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals of the final daily report as each day's run would have produced them."""
     return replay.replay_daily_runs(_tables(spark, folder))

@@ -41,9 +41,12 @@ def choose_rules(deals: DataFrame) -> DataFrame:
     A NULL formula sorts before any text, so a key holding one has a NULL
     rule. Keys are compared exactly; ``Default`` is a key like any other here.
     """
-    return deals.groupBy("marketing_source").agg(
-        F.when(F.count("calc_formula") < F.count(F.lit(1)), F.lit(None).cast("string"))
-        .otherwise(F.min("calc_formula")).alias("formula"))
+    return deals.groupBy("marketing_source").agg(first_formula().alias("formula"))
+
+
+def first_formula() -> Column:
+    """Aggregate: the formula that sorts first, NULL before any text."""
+    return F.when(F.count("calc_formula") < F.count(F.lit(1)), F.lit(None).cast("string")).otherwise(F.min("calc_formula"))
 
 
 @dataclass(frozen=True)
@@ -132,11 +135,39 @@ def apply_rules(frame: DataFrame, book: RuleBook,
     priced = frame.join(book.keyed, frame[source] == book.keyed["_rule_key"], "left")
     matched = F.col("_rule_key").isNotNull()
     rule_id = F.when(matched, F.col("_rule_id")).otherwise(F.lit(default_id).cast("int"))
-    rule_ok = F.coalesce(rule_id.isin(usable), F.lit(False)) if usable else F.lit(False)
+    return _evaluate(priced, rule_id, book.formulas, usable, variables, source, strict, value_column).drop("_rule_key", "_rule_id")
+
 
+def apply_dated_rules(frame: DataFrame, deals: DataFrame, variables: tuple[str, ...], bound: int | None = None,
+                      value_column: str = "formula_value") -> DataFrame:
+    """:func:`apply_rules` where each row's ``deals_id`` names the deals load that prices it.
+
+    ``deals`` (file_id, marketing_source, calc_formula) holds the rows of all
+    loads. A row whose load has no Default rule fails like one without a usable rule.
+    """
+    chosen = deals.groupBy(F.col("file_id").alias("_load"), F.col("marketing_source").alias("_rule_key")).agg(first_formula().alias("formula"))
+    formulas = tuple(sorted(r[0] for r in chosen.select("formula").where("formula is not null").distinct().collect()))
+    ids = deals.sparkSession.createDataFrame([(text, i) for i, text in enumerate(formulas)], "formula string, _rule_id int")
+    rules = chosen.join(F.broadcast(ids), "formula", "left").select("_load", "_rule_key", "_rule_id")
+    keyed = broadcast_if_small(rules.where(F.col("_rule_key") != DEFAULT_KEY), bound)
+    defaults = broadcast_if_small(rules.where(F.col("_rule_key") == DEFAULT_KEY).select(
+        F.col("_load").alias("_default_load"), F.col("_rule_id").alias("_default_id")), bound)
+    priced = (frame.join(keyed, (frame["deals_id"] == keyed["_load"]) & (frame["marketing_source"] == keyed["_rule_key"]), "left")
+              .join(defaults, F.col("deals_id") == F.col("_default_load"), "left"))
+    own = F.when(F.col("_rule_key").isNotNull(), F.col("_rule_id")).otherwise(F.col("_default_id"))
+    rule_id = F.when(F.col("_default_load").isNotNull(), own)
+    usable = RuleBook(keyed, formulas, True, None).usable_ids(variables)
+    return _evaluate(priced, rule_id, formulas, usable, variables, "marketing_source", True, value_column).drop(
+        "_load", "_rule_key", "_rule_id", "_default_load", "_default_id")
+
+
+def _evaluate(priced: DataFrame, rule_id: Column, formulas: tuple[str, ...], usable: list[int], variables: tuple[str, ...],
+              source: str, strict: bool, value_column: str) -> DataFrame:
+    """Add the value of the formula with number ``rule_id``; see :func:`apply_rules`."""
+    rule_ok = F.coalesce(rule_id.isin(usable), F.lit(False)) if usable else F.lit(False)
     operands = {name: f"_rule_operand_{name}" for name in variables}
     priced = priced.withColumns({alias: F.col(name).cast("bigint") for name, alias in operands.items()})
-    value = formula_case(rule_id, book.formulas, usable, operands)
+    value = formula_case(rule_id, formulas, usable, operands)
     if strict:
         message = F.concat(F.lit("no usable commission formula for marketing source "),
                            F.coalesce(F.col(source), F.lit("NULL")))
@@ -144,5 +175,4 @@ def apply_rules(frame: DataFrame, book: RuleBook,
     else:
         priced = priced.withColumn("rule_usable", rule_ok)
         value = F.when(F.col("rule_usable"), value)
-    return (priced.withColumn(value_column, value)
-            .drop("_rule_key", "_rule_id", *operands.values()))
+    return priced.withColumn(value_column, value).drop(*operands.values())

@@ -24,7 +24,6 @@ from ledgerline.operators.series import (
     calendar_days,
     fill_single_gaps,
     running_to_daily,
-    series_grid,
 )
 from ledgerline.operators.versions import current_rows
 from ledgerline.plans.tracked import KEYS, current_rule_book, mapped_clicks
@@ -59,38 +58,37 @@ def calendar(tables: RawTables, start=None, end=None) -> DataFrame:
     return calendar_days(tables.spark, start, end)
 
 
-def densify(readings: DataFrame, start, end, bounds_from_readings: bool = False) -> DataFrame:
+def densify(readings: DataFrame, start, end) -> DataFrame:
     """Distinct readings per series day with their copy count, or one NULL placeholder.
 
     Identical readings are first collapsed to one row with ``copies`` (a
     map-side combined aggregate, so a large group of copies shrinks before
-    any shuffle). The distinct readings are hash-partitioned by series; the
-    grid of series and calendar days is generated inside those partitions
-    and unioned with the readings, and a window over (series, day) drops the
-    placeholder of every day that has a reading. The gap-filling window uses
-    the same partitioning, so the grid is never shuffled. Readings with a
-    NULL key never match (their series keeps only placeholders) and readings
-    outside the calendar drop out. When the bounds are the readings' own
-    first and last day (``bounds_from_readings``) no reading can fall
-    outside, and the range test is left out: a filter on the typed date would
-    be evaluated again below the cleaning projection.
+    any shuffle). The distinct readings are hash-partitioned by series once.
+    Inside that partitioning the first reading of each series also brings the
+    placeholders of all calendar days, and a window over (series, day) drops
+    those of days that have a reading; the gap-filling window uses the same
+    partitioning. So the readings are scanned once and the grid is never
+    shuffled. Readings with a NULL key never match (their series keeps only
+    placeholders) and readings outside the calendar drop out.
     """
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     distinct = collapse_copies(readings.select(
         "date", *SERIES, F.col("total_earnings").alias("raw_total_earnings"),
         F.col("visits").alias("raw_visits")),
-        ["date", *SERIES, "raw_total_earnings", "raw_visits"]).repartition(*SERIES)
-    placeholders = series_grid(distinct.select(*SERIES).distinct(), start, end).select(
-        "date", *SERIES, F.lit(None).cast("int").alias("raw_total_earnings"),
-        F.lit(None).cast("int").alias("raw_visits"), F.lit(1).cast("bigint").alias("copies"),
-        F.lit(False).alias("_reading"))
-    keyed = F.col("operator").isNotNull() & F.col("marketing_source").isNotNull()
-    in_range = keyed if bounds_from_readings else keyed & (F.col("date") >= lo) & (F.col("date") <= hi)
-    observed = distinct.where(in_range).withColumn("_reading", F.lit(True))
-    day = Window.partitionBy(*SERIES, "date")
-    return (placeholders.unionByName(observed)
-            .withColumn("_has_reading", F.max("_reading").over(day))
-            .where(F.col("_reading") | ~F.col("_has_reading"))
+        ["date", *SERIES, "raw_total_earnings", "raw_visits"])
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    counts = F.col("operator").isNotNull() & F.col("marketing_source").isNotNull() & F.col("date").between(lo, hi)
+
+    def row(date, earnings, visits, copies, reading):
+        return F.struct(date.alias("date"), earnings.cast("int").alias("raw_total_earnings"), visits.cast("int").alias("raw_visits"),
+                        copies.cast("bigint").alias("copies"), reading.alias("_reading"))
+    own = F.array(row(F.col("date"), F.col("raw_total_earnings"), F.col("raw_visits"), F.col("copies"), F.coalesce(counts, F.lit(False))))
+    days = F.transform(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")),
+                       lambda day: row(day, F.lit(None), F.lit(None), F.lit(1), F.lit(None).cast("boolean")))
+    first = F.row_number().over(Window.partitionBy(*SERIES).orderBy("date")) == 1
+    rows = distinct.withColumn("_first", first).select(*SERIES, F.explode(F.when(F.col("_first"), F.concat(own, days)).otherwise(own)).alias("_row"))
+    has_reading = F.max(F.coalesce("_reading", F.lit(False))).over(Window.partitionBy(*SERIES, "date"))
+    return (rows.select(*SERIES, "_row.*").withColumn("_has_reading", has_reading)
+            .where(F.coalesce("_reading", ~F.col("_has_reading")))
             .select("date", "operator", "marketing_source", "raw_total_earnings", "raw_visits", "copies"))
 
 
@@ -106,8 +104,7 @@ def filled_series(tables: RawTables, start=None, end=None) -> DataFrame:
             lo, hi = bounds
         else:
             lo, hi = start, end
-        dense = densify(clean_counters(tables), lo if start is None else start,
-                        hi if end is None else end, bounds_from_readings=start is None and end is None)
+        dense = densify(clean_counters(tables), lo if start is None else start, hi if end is None else end)
         order = [F.col("date").asc(), F.col("raw_total_earnings").asc_nulls_last(),
                  F.col("raw_visits").asc_nulls_last()]
         filled = fill_single_gaps(dense, SERIES, order,
@@ -156,6 +153,11 @@ def attach_click_rows(daily: DataFrame, mapped: DataFrame) -> DataFrame:
     return daily.join(clicks, cond, "left").drop("_c_date", "_c_source")
 
 
+def counter_earning_rows(tables: RawTables) -> DataFrame:
+    """Daily counter earnings paired with their click rows, ready to be priced."""
+    return attach_click_rows(counter_daily_earnings(tables).select(*KEYS, "raw_earnings", "visits"), mapped_clicks(tables))
+
+
 def counter_commission_by_source(tables: RawTables, keep_value: bool = False,
                                  collapsed: bool = False) -> DataFrame:
     """Method 2 commission per (date, source) and click row.
@@ -163,9 +165,7 @@ def counter_commission_by_source(tables: RawTables, keep_value: bool = False,
     With ``collapsed`` identical rows come once with their ``copies`` count.
     """
     def build():
-        daily = counter_daily_earnings(tables).select(*KEYS, "raw_earnings", "visits")
-        rows = attach_click_rows(daily, mapped_clicks(tables))
-        priced = apply_rules(rows, current_rule_book(tables), variables=("raw_earnings", "clicks"),
+        priced = apply_rules(counter_earning_rows(tables), current_rule_book(tables), variables=("raw_earnings", "clicks"),
                              strict=True)
         return priced.withColumn("commission",
                                  guard_commission(F.col("formula_value"), F.col("raw_earnings")))

@@ -8,7 +8,7 @@ not from the raw feeds). Only when every table is written is the version made
 current by creating its publication marker, so readers see either the
 previous publication or the new one, never a mix; a failed run leaves the
 previous publication untouched and removes its own partial version.
-Earlier versions are kept; removing them is left to retention policy.
+Earlier versions are kept until :func:`delete_replaced_versions` removes them.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+
 from ledgerline.operators import versions
 from ledgerline.plans import counters, tracked
 from ledgerline.plans.reports import reconcile
-from ledgerline.sources.ingest import ingest_folder, read_warehouse
+from ledgerline.session import delete_own
+from ledgerline.sources import retract
+from ledgerline.sources.ingest import ingest_folder, read_ingest_log, read_retracted, read_warehouse
 from ledgerline.sources.tables import RawTables
+from ledgerline.streaming import feeds
 
 MARKER = "_PUBLISHED-"
 
@@ -68,6 +72,51 @@ def _publish(spark: SparkSession, root: str, name: str) -> None:
     fs.create(marker, False).close()
 
 
+def delete_replaced_versions(spark: SparkSession, root: str) -> None:
+    """Delete every version but the current publication, where the running job made them."""
+    root = root.rstrip("/")
+    current = published_version(spark, root)
+    fs, versions_ = _fs(spark, f"{root}/versions")
+    if current is None or not fs.exists(versions_):
+        return
+    for status in fs.listStatus(versions_):
+        name = status.getPath().getName()
+        if name < current.rsplit("/", 1)[1]:  # a greater name is a run that publishes right now
+            delete_own(spark, f"{root}/{MARKER}{name}")
+            delete_own(spark, f"{root}/versions/{name}")
+
+
+def withdraw_and_republish(spark: SparkSession, warehouse: str, ids: DataFrame, root: str,
+                           streams: dict[str, str] | None = None) -> DataFrame:
+    """Withdraw the loads ``ids`` for good and publish all reports without them; returns the final daily report.
+
+    Nothing is published anew when no published load is withdrawn, so a second run changes nothing.
+    """
+    retract.record_retraction(spark, warehouse, read_ingest_log(spark, warehouse), ids)
+    gone = read_retracted(spark, warehouse).select("id")
+    if published_version(spark, root) is None or not read_published(spark, root, "load_history").join(gone, "id", "left_semi").isEmpty():
+        daily_refresh(read_warehouse(spark, warehouse), root)
+        delete_replaced_versions(spark, root)
+    retract.delete_withdrawn(spark, warehouse, streams)
+    return read_published(spark, root, "total_commission_by_source")
+
+
+def enforce_retention(spark: SparkSession, warehouse: str, keep_days: int = 30, root: str | None = None,
+                      streams: dict[str, str] | None = None) -> DataFrame:
+    """Delete feed rows that were replaced long ago, replaced publications, and piled-up stream batches.
+
+    The load log and all lookups stay whole, so no id is used again and no
+    current report changes. Returns per feed table its expired loads, the rows
+    removed now and the rows kept.
+    """
+    counts = retract.delete_expired(spark, warehouse, keep_days)
+    if root:
+        delete_replaced_versions(spark, root)
+    for state, schema in (streams or {}).items():
+        feeds.compact_partials(spark, state, schema)
+    return counts
+
+
 def build_all(tables: RawTables, version: str) -> None:
     """Write every published table of the state into ``version``."""
     spark = tables.spark
@@ -128,4 +177,5 @@ def load_and_publish(spark: SparkSession, deliveries: str, warehouse: str, root:
     return daily_refresh(tables, root)
 
 
-__all__ = ["PUBLISHED", "daily_refresh", "load_and_publish", "published_version", "read_published"]
+__all__ = ["PUBLISHED", "daily_refresh", "delete_replaced_versions", "load_and_publish", "published_version", "read_published",
+           "withdraw_and_republish"]

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders that this run named for its own tables; nothing outside them is ever deleted.
+_own_folders: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -62,4 +64,20 @@ def workspace(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the workspace for one table written by this run."""
-    return f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(path)
+    return path
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder below a :func:`scratch_path` of this run; any other path is refused."""
+    if ".." in path.split("/") or not any(path == own or path.startswith(own + "/") for own in _own_folders):
+        raise PermissionError(f"{path} was not made by this run, so it is not deleted")
+    fs, found = hadoop_path(spark, path)
+    fs.delete(found, True)

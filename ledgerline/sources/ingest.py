@@ -118,7 +118,8 @@ def has_retractions(spark: SparkSession, warehouse: str) -> bool:
 
 
 def read_ingest_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    return _read_table(spark, f"{warehouse}/{LOG_TABLE}", INGEST_LOG_SCHEMA)
+    """The load log; while it is rewritten, entries may be stored twice for a moment."""
+    return _read_table(spark, f"{warehouse}/{LOG_TABLE}", INGEST_LOG_SCHEMA).dropDuplicates(["id"])
 
 
 def read_retracted(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -182,7 +183,7 @@ def record_rejected(spark: SparkSession, warehouse: str, rejected: list[tuple])
         spark.createDataFrame(new, REJECTED_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
-def _partition_ids(spark: SparkSession, table_path: str) -> list[int]:
+def partition_ids(spark: SparkSession, table_path: str) -> list[int]:
     """``file_id`` values of the partition folders of a raw table, logged or not."""
     fs, path = _hadoop(spark, table_path)
     if not fs.exists(path):
@@ -206,7 +207,7 @@ def next_load_id(spark: SparkSession, warehouse: str) -> int:
         if row and row[0] is not None:
             used.append(int(row[0]))
     for table in RAW_TABLES.values():
-        used += _partition_ids(spark, f"{warehouse}/{table}.parquet")
+        used += partition_ids(spark, f"{warehouse}/{table}.parquet")
     return max(used) + 1
 
 
@@ -312,6 +313,12 @@ def current_files(spark: SparkSession, warehouse: str) -> DataFrame:
     return joined.select("dataset", "file_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
+def read_raw_table(spark: SparkSession, warehouse: str, dataset: str) -> DataFrame:
+    """All stored rows of a dataset."""
+    frame = _read_table(spark, f"{warehouse}/{RAW_TABLES[dataset]}.parquet", raw_schema(dataset))
+    return frame.select(*COLUMNS[dataset], F.col("file_id").cast("bigint"))
+
+
 def read_warehouse(spark: SparkSession, warehouse: str) -> RawTables:
     """The raw state held in a warehouse written by :func:`ingest_folder`.
 
@@ -322,8 +329,7 @@ def read_warehouse(spark: SparkSession, warehouse: str) -> RawTables:
     log = (read_ingest_log(spark, warehouse).select(*LOG_COLUMNS)
            .join(retracted.withColumnRenamed("file_id", "id"), "id", "left_anti"))
     raw = {}
-    for dataset, table in RAW_TABLES.items():
-        frame = _read_table(spark, f"{warehouse}/{table}.parquet", raw_schema(dataset))
-        raw[dataset] = frame.select(*COLUMNS[dataset], F.col("file_id").cast("bigint")).join(
-            F.broadcast(retracted), "file_id", "left_anti").select(*COLUMNS[dataset], "file_id")
+    for dataset in RAW_TABLES:
+        raw[dataset] = read_raw_table(spark, warehouse, dataset).join(
+            retracted, "file_id", "left_anti").select(*COLUMNS[dataset], "file_id")
     return RawTables(spark, log, raw)

@@ -45,3 +45,10 @@ def test_no_cross_products_anywhere(spark, data_dir):
         plan = _plan(job(spark, folder))
         for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert marker not in plan, (name, marker)
+
+
+def test_counter_readings_are_scanned_once(spark, sf_small):
+    frame = jobs.filled_counters(spark, sf_small)
+    frame.write.format("noop").mode("overwrite").save()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^\n]*total_earnings", plan)) == 1

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import make_tables, ts
 from ledgerline.plans import refresh, reports
-from ledgerline.sources import retract
+from ledgerline.session import delete_own, scratch_path
+from ledgerline.sources import ingest, retract
+from ledgerline.streaming import feeds
 from test_pipeline import ALIASES, BRANDS, CLICKS, COUNTERS, DEALS, LOG, MANUAL, TRACKED
 
 
@@ -30,15 +35,75 @@ def test_refresh_publishes_everything_or_nothing(spark, tmp_path):
     assert refresh.published_version(spark, root) == published
 
 
+def _bag(frame):
+    return sorted((tuple(r) for r in frame.collect()), key=repr)
+
+
+def _files(folder):
+    return sorted(str(p) for p in folder.rglob("*") if p.is_file())
+
+
+LATER = [(10, "manual", "2024-02-14_k.csv", ts("2024-02-16")), (11, "manual", "2024-02-18_k.csv", ts("2024-02-19"))]
+CORRECTED = [("2024-02-14", "KITE-01", "Withdrawn Op", "1", "1", "0", 10), ("2024-02-18", "KITE-01", "Withdrawn Op", "9", "1", "0", 11)]
+
+
+def _corrected(spark):
+    return make_tables(spark, LOG + LATER, deals=DEALS, brand_map=BRANDS, operator_aliases=ALIASES,
+                       tracked=TRACKED, manual=MANUAL + CORRECTED, clicks=CLICKS, counters=COUNTERS)
+
+
 def test_retraction_revives_the_previous_delivery(spark):
-    log = LOG + [(10, "manual", "2024-02-14_k.csv", ts("2024-02-16"))]
-    corrected = [("2024-02-14", "KITE-01", "Orbit NJ", "1", "1", "0", 10)]
-    state = make_tables(spark, log, deals=DEALS, brand_map=BRANDS, operator_aliases=ALIASES,
-                        tracked=TRACKED, manual=MANUAL + corrected, clicks=CLICKS, counters=COUNTERS)
-    ids = retract.newest_of_corrected_files(state.log)
+    before = _corrected(spark)
+    warehouse = retract.copy_warehouse(before)
+    ids = retract.newest_of_corrected_files(before.log)
     assert [r["id"] for r in ids.collect()] == [10]
-    after = retract.retract(state, ids)
-    report = retract.retraction_report(state, after, ids).collect()
-    assert [tuple(r) for r in report] == [("manual", "2024-02-14_k.csv", 5, 2)]
-    manual = after.table("manual").where(F.col("file_id") == 10).count()
-    assert manual == 0
+    retract.record_retraction(spark, warehouse, ingest.read_ingest_log(spark, warehouse), ids)
+    retract.delete_withdrawn(spark, warehouse)
+    after = ingest.read_warehouse(spark, warehouse)
+    assert _bag(retract.retraction_report(before.log, after, ids)) == [("manual", "2024-02-14_k.csv", 5, 2)]
+    assert 10 not in ingest.partition_ids(spark, f"{warehouse}/manual_raw.parquet")
+
+
+def test_withdrawn_rows_leave_every_stored_file(spark):
+    warehouse, root, state = retract.copy_warehouse(_corrected(spark)), scratch_path(spark, "published"), scratch_path(spark, "state")
+    feeds.run_partials(feeds.raw_row_stream(spark, "manual", f"{warehouse}/manual_raw.parquet").withColumn("country", F.lit("")),
+                       feeds.tracked_partials(lambda: ingest.read_ingest_log(spark, warehouse)), state, scratch_path(spark, "checkpoint"))
+    streams = {state: feeds.TRACKED_PARTIALS}
+    refresh.daily_refresh(ingest.read_warehouse(spark, warehouse), root)
+    ids = spark.createDataFrame([(10,), (11,)], "id bigint")
+    report = refresh.withdraw_and_republish(spark, warehouse, ids, root, streams)
+    assert _bag(report) == _bag(reports.total_commission_by_source(_state(spark)))
+    for folder in (warehouse, root):
+        for file in _files(Path(folder)):
+            if file.endswith(".parquet") and ingest.RETRACTED_TABLE not in file:
+                rows = duckdb.sql(f"SELECT * FROM read_parquet('{file}', hive_partitioning = true)")
+                assert "Withdrawn Op" not in str(rows.fetchall()), file
+                for column in {"id", "file_id"} & set(rows.columns):
+                    assert not {10, 11} & {r[0] for r in rows.select(column).fetchall()}, file
+    left = {r.file_id for r in feeds.read_partials(spark, state, feeds.TRACKED_PARTIALS).collect()}
+    assert left and not left & {10, 11}
+    stored = [_files(Path(p)) for p in (warehouse, root, state)]
+    assert _bag(refresh.withdraw_and_republish(spark, warehouse, ids, root, streams)) == _bag(report)
+    assert [_files(Path(p)) for p in (warehouse, root, state)] == stored  # a second run changes nothing
+    assert ingest.next_load_id(spark, warehouse) == 12
+
+
+def test_retention_changes_no_current_report(spark):
+    warehouse, root, state = retract.copy_warehouse(_corrected(spark)), scratch_path(spark, "published"), scratch_path(spark, "state")
+    refresh.daily_refresh(ingest.read_warehouse(spark, warehouse), root)
+    before = _bag(refresh.daily_refresh(ingest.read_warehouse(spark, warehouse), root))
+    assert {r.table: tuple(r)[1:] for r in refresh.enforce_retention(spark, warehouse, 30, root).collect()}["manual_raw"] == (0, 0, len(MANUAL) + 2)
+    counts = {r.table: tuple(r)[1:] for r in refresh.enforce_retention(spark, warehouse, 2, root).collect()}
+    assert counts["manual_raw"] == (1, 2, len(MANUAL))
+    again = {r.table: tuple(r)[1:] for r in refresh.enforce_retention(spark, warehouse, 2, root).collect()}
+    assert again["manual_raw"] == (1, 0, len(MANUAL))
+    assert _bag(reports.total_commission_by_source(ingest.read_warehouse(spark, warehouse))) == before
+    assert len(list((Path(root) / "versions").iterdir())) == 1
+
+
+def test_folders_of_others_are_never_deleted(spark, tmp_path):
+    (tmp_path / "file").write_text("kept")
+    for path in (str(tmp_path), scratch_path(spark, "own") + "/../" + "other"):
+        with pytest.raises(PermissionError):
+            delete_own(spark, path)
+    assert (tmp_path / "file").exists()
