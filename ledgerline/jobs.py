@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, versions
-from ledgerline.plans import audits, changes, counters, dated_deals, history, refresh, replay, reports, tracked
+from ledgerline.plans import alias_suggestions, audits, changes, counters, dated_deals, history, quality, refresh, replay, reports, tracked
 from ledgerline.session import scratch_path
 from ledgerline.sources import ingest, retract
 from ledgerline.sources.sinks import write_table
@@ -294,6 +294,21 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return audits.snapshot_changes(_tables(spark, folder))
 
 
+def earnings_outliers(spark: SparkSession, folder: str, factor: int = 3) -> DataFrame:
+    """Days on which a source earned far more or less than it usually does."""
+    return quality.earnings_outliers(_tables(spark, folder), factor)
+
+
+def feed_key_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every set of describing columns identifies the rows of its feed."""
+    return quality.feed_key_candidates(_tables(spark, folder))
+
+
+def suggest_operator_aliases(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
+    """Standard codes for spellings without an alias, by the closest known spelling."""
+    return alias_suggestions.suggest_operator_aliases(_tables(spark, folder), max_distance)
+
+
 # Restatements ---------------------------------------------------------------------
 
 def alias_change_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +378,11 @@ def enforce_retention(spark: SparkSession, folder: str, keep_days: int = 30) ->
     return refresh.enforce_retention(spark, warehouse, keep_days, root, streams)
 
 
+def monthly_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly payout per source: the month's commission and adjustments of earlier months."""
+    return replay.monthly_settlement(_tables(spark, folder))
+
+
 def daily_refresh(spark: SparkSession, folder: str, publish_root: str | None = None) -> DataFrame:
     """Rebuild and publish every cleaned table and report; return the final daily report."""
     return refresh.daily_refresh(_tables(spark, folder), publish_root or scratch_path(spark, "published"))

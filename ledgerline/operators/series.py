@@ -44,18 +44,24 @@ def calendar_days(spark: SparkSession, start, end) -> DataFrame:
         F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias("date"))
 
 
-def series_grid(keys: DataFrame, start, end) -> DataFrame:
-    """Every series on every calendar day.
+def series_grid(rows: DataFrame, keys: list[str], start, end, placeholder: str = "placeholder") -> DataFrame:
+    """Add one placeholder row per series and calendar day: its other columns are NULL and ``placeholder`` is true.
 
-    Generated per series row with ``explode(sequence(...))`` — a narrow,
-    per-partition expansion, so the grid is built where the keys already are,
-    without a join.
+    The first row of each series brings the placeholders, inside the series'
+    own partition: the rows are read once and the grid is never shuffled.
     """
     lo, hi = _as_date(start), _as_date(end)
     if lo > hi:
         raise CalendarError(f"calendar start {lo} is after its end {hi}")
-    return keys.withColumn(
-        "date", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))))
+    values = [f for f in rows.schema if f.name not in keys]
+
+    def row(cells, filled_in: bool):
+        return F.struct(*[cells.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in values], F.lit(filled_in).alias(placeholder))
+    own = F.array(row({f.name: F.col(f.name) for f in values}, False))
+    days = F.transform(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY")), lambda day: row({"date": day}, True))
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("date")) == 1
+    return rows.withColumn("_first", first).select(
+        *keys, F.explode(F.when(F.col("_first"), F.concat(own, days)).otherwise(own)).alias("_row")).select(*keys, "_row.*")
 
 
 def fill_single_gaps(frame: DataFrame, keys: list[str], order: list[Column],

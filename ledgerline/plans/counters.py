@@ -24,6 +24,7 @@ from ledgerline.operators.series import (
     calendar_days,
     fill_single_gaps,
     running_to_daily,
+    series_grid,
 )
 from ledgerline.operators.versions import current_rows
 from ledgerline.plans.tracked import KEYS, current_rule_book, mapped_clicks
@@ -75,21 +76,13 @@ def densify(readings: DataFrame, start, end) -> DataFrame:
         "date", *SERIES, F.col("total_earnings").alias("raw_total_earnings"),
         F.col("visits").alias("raw_visits")),
         ["date", *SERIES, "raw_total_earnings", "raw_visits"])
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    counts = F.col("operator").isNotNull() & F.col("marketing_source").isNotNull() & F.col("date").between(lo, hi)
-
-    def row(date, earnings, visits, copies, reading):
-        return F.struct(date.alias("date"), earnings.cast("int").alias("raw_total_earnings"), visits.cast("int").alias("raw_visits"),
-                        copies.cast("bigint").alias("copies"), reading.alias("_reading"))
-    own = F.array(row(F.col("date"), F.col("raw_total_earnings"), F.col("raw_visits"), F.col("copies"), F.coalesce(counts, F.lit(False))))
-    days = F.transform(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")),
-                       lambda day: row(day, F.lit(None), F.lit(None), F.lit(1), F.lit(None).cast("boolean")))
-    first = F.row_number().over(Window.partitionBy(*SERIES).orderBy("date")) == 1
-    rows = distinct.withColumn("_first", first).select(*SERIES, F.explode(F.when(F.col("_first"), F.concat(own, days)).otherwise(own)).alias("_row"))
-    has_reading = F.max(F.coalesce("_reading", F.lit(False))).over(Window.partitionBy(*SERIES, "date"))
-    return (rows.select(*SERIES, "_row.*").withColumn("_has_reading", has_reading)
-            .where(F.coalesce("_reading", ~F.col("_has_reading")))
-            .select("date", "operator", "marketing_source", "raw_total_earnings", "raw_visits", "copies"))
+    rows = series_grid(distinct, SERIES, start, end)
+    counts = F.col("operator").isNotNull() & F.col("marketing_source").isNotNull() & F.col("date").between(F.lit(start), F.lit(end))
+    reading = F.coalesce(~F.col("placeholder") & counts, F.lit(False))
+    has_reading = F.max("_reading").over(Window.partitionBy(*SERIES, "date"))
+    return (rows.withColumn("_reading", reading).withColumn("_has_reading", has_reading)
+            .where(F.col("_reading") | (F.col("placeholder") & ~F.col("_has_reading")))
+            .select("date", "operator", "marketing_source", "raw_total_earnings", "raw_visits", F.coalesce("copies", F.lit(1)).alias("copies")))
 
 
 def filled_series(tables: RawTables, start=None, end=None) -> DataFrame:

@@ -29,6 +29,7 @@ from ledgerline.operators.series import fill_single_gaps, running_to_daily
 from ledgerline.plans.audits import rejected_deal_loads, rejected_feed_loads
 from ledgerline.plans.reports import reconcile
 from ledgerline.plans.tracked import merge_daily_activity
+from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RawTables
 
 RUN = "run_day"
@@ -40,8 +41,8 @@ def run_days(log: DataFrame) -> DataFrame:
     return log.where(F.col("loaded_at").isNotNull()).select(F.to_date("loaded_at").alias(RUN)).distinct()
 
 
-def load_validity(tables: RawTables) -> DataFrame:
-    """(id, dataset, run_day) for every run day on which a valid load is current.
+def load_validity(tables: RawTables, days: DataFrame) -> DataFrame:
+    """(id, dataset, run_day) for every run day in ``days`` on which a valid load is current.
 
     A load becomes current on the day it is made and stays current until the
     first day a valid load of the same file with a higher id is made.
@@ -53,12 +54,11 @@ def load_validity(tables: RawTables) -> DataFrame:
     later = Window.partitionBy("dataset", "file_name").orderBy(F.col("id").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     valid = valid.withColumn("stop", F.min("start").over(later))
-    days = run_days(tables.log)
     last = days.agg(F.max(RUN)).first()[0]
     spans = (valid.where(F.col("stop").isNull() | (F.col("stop") > F.col("start")))
              .select("id", "dataset", "file_name", F.explode(F.sequence(
                  F.col("start"), F.coalesce(F.date_sub("stop", 1), F.lit(last)))).alias(RUN)))
-    return spans.join(F.broadcast(days), RUN).select("id", "dataset", "file_name", RUN)
+    return spans.join(broadcast_if_small(days), RUN).select("id", "dataset", "file_name", RUN)
 
 
 def _expand(rows: DataFrame, validity: DataFrame, dataset: str) -> DataFrame:
@@ -68,7 +68,7 @@ def _expand(rows: DataFrame, validity: DataFrame, dataset: str) -> DataFrame:
 
 
 def _named(tables: RawTables, dataset: str) -> DataFrame:
-    log = F.broadcast(tables.log.select(F.col("id").alias("file_id"), "file_name"))
+    log = broadcast_if_small(tables.log.select(F.col("id").alias("file_id"), "file_name"), tables.row_bound())
     return tables.table(dataset).join(log, "file_id")
 
 
@@ -78,9 +78,37 @@ def _feed_date() -> F.Column:
 
 def replay_daily_runs(tables: RawTables) -> DataFrame:
     """Per (run day, month): both methods' commission and row count of that day's final report."""
+    return (replayed_reports(tables, run_days(tables.log)).groupBy(RUN, month_start(F.col("date")).alias("month"))
+            .agg(sum_or_null("sol_1_commission").alias("sol_1_commission"),
+                 sum_or_null("sol_2_commission").alias("sol_2_commission"),
+                 sum_or_null("total_commission").alias("total_commission"),
+                 F.count(F.lit(1)).alias("rows")))
+
+
+def monthly_settlement(tables: RawTables) -> DataFrame:
+    """Per statement month and source: the month's own commission, and what earlier months changed since the last statement.
+
+    The book of a month is the final report after the month's last load. All
+    books come from one replay. Each source's total is paid less what the
+    statement before had paid in all, so payables always add up to the newest book.
+    """
+    days = run_days(tables.log).groupBy(month_start(F.col(RUN)).alias("month")).agg(F.max(RUN).alias(RUN))
+    months = sorted(r["month"] for r in days.select("month").collect())  # one for each statement
+    own = F.sum(F.when(month_start(F.col("date")) == month_start(F.col(RUN)), F.col("total_commission")))
+    books = write_table(replayed_reports(tables, days.select(RUN)).groupBy(month_start(F.col(RUN)).alias("month"), "marketing_source").agg(
+        F.coalesce(own, F.lit(0)).alias("commission"), F.coalesce(F.sum("total_commission"), F.lit(0)).alias("payable")), name="books")
+    following = tables.spark.createDataFrame(list(zip(months, months[1:])), "month date, next date")
+    paid = books.join(broadcast_if_small(following, len(months)), "month").select(
+        F.col("next").alias("month"), "marketing_source", F.lit(0).alias("commission"), (-F.col("payable")).alias("payable"))
+    return books.unionByName(paid).groupBy("month", "marketing_source").agg(
+        F.sum("commission").alias("commission"), F.sum("payable").alias("payable")).select(
+        "month", "marketing_source", "commission", (F.col("payable") - F.col("commission")).alias("adjustment"), "payable")
+
+
+def replayed_reports(tables: RawTables, days: DataFrame) -> DataFrame:
+    """The final daily report as each run day in ``days`` would have produced it: ``run_day`` and the report's columns."""
     spark = tables.spark
-    validity = load_validity(tables)
-    validity = broadcast_if_small(validity.cache(), None)
+    validity = broadcast_if_small(write_table(load_validity(tables, days), name="load-validity"))
     keys = [RUN, "date", "marketing_source"]
 
     # Method 1: per-load partials of the earnings feeds, expanded over run days.
@@ -161,9 +189,4 @@ def replay_daily_runs(tables: RawTables) -> DataFrame:
         *keys, "raw_earnings", "clicks", "copies")
     method_2 = price(paired, ("raw_earnings", "clicks")).select(*keys, "commission", "copies")
 
-    report = reconcile(method_1, method_2, keys, copies="copies")
-    return (report.groupBy(RUN, month_start(F.col("date")).alias("month"))
-            .agg(sum_or_null("sol_1_commission").alias("sol_1_commission"),
-                 sum_or_null("sol_2_commission").alias("sol_2_commission"),
-                 sum_or_null("total_commission").alias("total_commission"),
-                 F.count(F.lit(1)).alias("rows")))
+    return reconcile(method_1, method_2, keys, copies="copies")

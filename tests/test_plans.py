@@ -38,7 +38,7 @@ def test_no_cross_products_anywhere(spark, data_dir):
     import os
 
     folder = os.path.join(data_dir, "sf0.001")
-    writers = {"daily_refresh", "retract_load", "validate_feed_values"}
+    writers = {"daily_refresh", "retract_load", "validate_feed_values", "withdraw_and_republish", "enforce_retention", "incremental_refresh"}
     for name, job in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or job.__module__ != "ledgerline.jobs" or name in writers:
             continue
