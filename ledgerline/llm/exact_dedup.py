@@ -1,16 +1,17 @@
 """Exact duplicates found through an extendible-hash index on shared files.
 
 Texts are equal when they are identical without ASCII white space. The first
-64 bits of a text's SHA-256 are its key. A directory maps leading key bits to
-buckets: it starts with one bucket, and while a bucket is overfull that bucket
-is split by its next bit, doubling the directory when it has no more bits.
-Every bucket is a range of keys with one owner task. The owner walks through
-its keys in order, chains different texts that share a key and compares their
-bytes. The finished index lies in the shared folder, by bucket.
-
-Each task sends one copy of a text to its owner, and only texts whose key
-occurs more than once are sent, so a group with a large part of all rows costs
-its owner no more than one text per task.
+64 bits of a text's SHA-256 are its key. Keys are dealt into ranges with one
+owner task each. The owner walks through its keys in order, chains different
+texts that share a key and compares their bytes: a text's group is its key and
+its place in the key's chain. Then it splits its range into buckets: while a
+bucket is overfull it is split by its next key bit, and the owner's directory
+doubles when it has no more bits. The finished index lies in the shared folder.
+
+Only texts whose key occurs more than once are sent to the owners, one copy per
+task, so a group with a large part of all rows costs its owner no more than one
+text per task. Tasks tell these keys by a bitmap of bounded size; where it
+takes a unique text for a repeated one, that text is sent and stays alone.
 
 Defined results: NULL counts as empty, and empty texts are equal to each other.
 Of equal texts the longest original stays, then the smallest id (NULL last),
@@ -21,15 +22,19 @@ are kept by ``remove_duplicates`` and ignored by ``mark_duplicates``.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.llm.texts import SPACES, fresh
 from ledgerline.sources.sinks import write_table
 
 BUCKET_KEYS = 4096
+#: Keys that an owner's range should hold, the bits by which it may split its range, and the most bits of the bitmap's slots.
+OWNED_KEYS, SPLIT_BITS, SLOT_BITS = 100_000, 8, 26
 SENT_ONCE = 500_000
 
 
@@ -84,17 +89,27 @@ def directory(counts: dict[int, int], bits: int, most: int = BUCKET_KEYS) -> lis
         slots = split
 
 
-def _with_bucket(spark: SparkSession, groups: DataFrame, most: int) -> DataFrame:
-    """Add the bucket of each key; the directory has a few slots for every ``most`` keys."""
-    bits = max(1, (8 * groups.count() // most).bit_length())
+def _repeated_slots(entries: DataFrame) -> tuple[int, int, np.ndarray]:
+    """Number of repeated keys, and a bitmap of them by their leading bits: the number of these bits and the bitmap."""
+    repeated = write_table(entries.groupBy("key").count().where("count > 1").select("key"), name="repeated-keys")
+    count = repeated.count()
+    bits = min(SLOT_BITS, max(6, (16 * count).bit_length()))
     slot = F.shiftrightunsigned("key", 64 - bits)
-    counts = {r.slot: r.n for r in groups.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()}
-    table = spark.createDataFrame(list(enumerate(directory(counts, bits, most))), "slot long, bucket long")
-    return groups.withColumn("slot", slot).join(F.broadcast(table), "slot").drop("slot")
+    held = repeated.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - bits}) & 63))")).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << bits - 6, np.int64)
+    bitmap[held["word"].to_numpy()] = held["bits"].to_numpy()
+    return count, bits, bitmap
+
 
+def _chains(documents: DataFrame, text: str, entries: DataFrame, most: int) -> DataFrame:
+    """The index: bucket of every repeated key, and the place of each of its texts (key, digest) in the key's chain."""
+    count, bits, bitmap = _repeated_slots(entries)
+    owner_bits = max(10, (count // OWNED_KEYS).bit_length())
 
-def _chains(documents: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
-    """Place of every repeated text in the chain of its key, after comparing bytes in the key's owner task."""
+    def may_repeat(key: int) -> bool:
+        slot = (key & (1 << 64) - 1) >> 64 - bits
+        return bool(int(bitmap[slot >> 6]) >> (slot & 63) & 1)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -103,7 +118,7 @@ def _chains(documents: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
             for value in batch.column(0).to_pylist():
                 body = _normalised(value)
                 digest = hashlib.sha256(body).digest()
-                if digest not in seen:
+                if may_repeat(_key(digest)) and digest not in seen:
                     if len(seen) >= SENT_ONCE:
                         seen.clear()
                     seen.add(digest)
@@ -113,28 +128,38 @@ def _chains(documents: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(digests, pa.binary()), pa.array(bodies, pa.binary())],
                                                  names=["key", "digest", "body"])
 
+    def split(owner: int, held: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
+        """Texts of one owner's range with their buckets."""
+        slots = [(key & (1 << 64) - 1) >> 64 - owner_bits - SPLIT_BITS & (1 << SPLIT_BITS) - 1 for key, _, _ in held]
+        buckets = directory(Counter(slots), SPLIT_BITS, most)
+        keys, digests, places = zip(*held, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([owner << SPLIT_BITS | buckets[slot] for slot in slots], pa.int64()), pa.array(keys, pa.int64()),
+             pa.array(digests, pa.binary()), pa.array(places, pa.int32())], names=["bucket", "key", "digest", "place"])
+
     def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, chain = None, []
+        owner, key, chain, held = None, None, [], []
         for batch in batches:
-            out = []
-            for own, digest, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for range_, own, digest, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if range_ != owner:
+                    if held:
+                        yield split(owner, held)
+                    owner, held = range_, []
                 if own != key:
                     key, chain = own, []
                 if any(body == other for _, other in chain):
                     continue
                 if any(digest == other for other, _ in chain):
                     raise ValueError(f"different texts share the digest {digest.hex()}")
-                out.append((own, digest, len(chain)))
+                held.append((own, digest, len(chain)))
                 chain.append((digest, body))
-            if out:
-                keys, digests, places = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(digests, pa.binary()), pa.array(places, pa.int32())],
-                                                 names=["key", "digest", "place"])
+        if held:
+            yield split(owner, held)
 
     bodies = documents.select(F.col(text).cast("binary").alias("text")).mapInArrow(sent, "key long, digest binary, body binary")
-    return (bodies.join(repeated.select("key", "bucket").distinct(), "key")
-            .repartition("bucket").sortWithinPartitions("bucket", "key", "digest")
-            .select("key", "digest", "body").mapInArrow(owned, "key long, digest binary, place int"))
+    return (bodies.withColumn("owner", F.shiftrightunsigned("key", 64 - owner_bits))
+            .repartition("owner").sortWithinPartitions("owner", "key", "digest")
+            .select("owner", "key", "digest", "body").mapInArrow(owned, "bucket long, key long, digest binary, place int"))
 
 
 def mark_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", bucket_keys: int = BUCKET_KEYS,
@@ -144,15 +169,14 @@ def mark_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     ``row`` names a column that numbers the documents; without one they get numbers of their own.
     """
     entries = write_table(_entries(documents, text, id, row), name="dedup-entries")
+    index = write_table(_chains(documents, text, entries, bucket_keys), name="dedup-index")
+    placed = write_table(entries.join(index.select("key", "digest", "place"), ["key", "digest"], "left").withColumn(
+        "place", F.coalesce("place", F.lit(0))), name="placed-texts")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    groups = (entries.groupBy("key", "digest", "chars").agg(first, F.count("*").alias("n"))
-              .groupBy("key", "digest").agg(F.min(F.struct((-F.col("chars")).alias("shorter"), "first")).alias("best"), F.sum("n").alias("group_size"))
-              .select("key", "digest", "group_size", F.col("best.first.doc_id").alias("keep_id"), F.col("best.first.row").alias("keep_row")))
-    groups = write_table(_with_bucket(documents.sparkSession, write_table(groups, name="dedup-groups"), bucket_keys), name="dedup-buckets")
-    repeated = groups.groupBy("key", "bucket").agg(F.sum("group_size").alias("rows")).where("rows > 1")
-    places = _chains(documents, text, repeated)
-    index = write_table(groups.join(places, ["key", "digest"], "left").withColumn("place", F.coalesce("place", F.lit(0))), name="dedup-index")
-    return entries.join(index, ["key", "digest"]).select(
+    groups = (placed.groupBy("key", "place", "chars").agg(first, F.count("*").alias("n"))
+              .groupBy("key", "place").agg(F.min(F.struct((-F.col("chars")).alias("shorter"), "first")).alias("best"), F.sum("n").alias("group_size"))
+              .select("key", "place", "group_size", F.col("best.first.doc_id").alias("keep_id"), F.col("best.first.row").alias("keep_row")))
+    return placed.join(groups, ["key", "place"]).select(
         "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest")
 
 

@@ -106,3 +106,14 @@ def test_removal_from_shuffled_rows_keeps_one_of_every_group(spark):
     for remove in (exact_dedup.remove_duplicates, simhash_dedup.remove_near_duplicates):
         kept = remove(shuffled).groupBy("pair").count()
         assert [tuple(r) for r in kept.groupBy("count").count().collect()] == [(1, 10_000)]
+
+
+def test_different_texts_of_one_key_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_key", lambda digest: digest[0] - 128 << 56)  # 256 keys for 600 texts
+    rows = [(i, f"text {i % 600}" + " " * (i % 7)) for i in range(1500)]
+    marked = exact_dedup.mark_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups[text.replace(" ", "")].append((-len(text), i))
+    expected = {i: (min(own)[1], len(own)) for own in groups.values() for _, i in own}
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in marked} == expected
