@@ -247,7 +247,7 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 1500, ma
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") != 0).alias("toxic"))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5  # from 0 to 1
     limit = F.when(F.col("toxic"), max_documents / max(sizes.get(True, 0), 1)).otherwise(max_documents / max(sizes.get(False, 0), 1))
     drawn = F.broadcast(known.where(place < limit))  # about 2 * max_documents ids, however many labels there are
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars).join(drawn, "doc_id").select(
