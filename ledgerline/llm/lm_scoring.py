@@ -1,17 +1,22 @@
 """Language-model scores by context-tree weighting.
 
-A text is a sequence of tokens: its lower-cased words and one end mark, each
-closed by a space. Every byte is coded as eight binary decisions. The context
-of a decision is the bits of the byte so far and the bytes before it, back to
-the space before the word and at most ``depth`` bytes. Each context holds a
-Krichevsky-Trofimov estimate; the weighting mixes the estimates of all depths
-with the weights that the training text supports, so that frequent words are
-coded by their whole spelling and unseen ones by their likely pieces.
-
-Spark counts the tokens of all training documents and, from those, the byte
-contexts. The tree goes to every task, so its size is checked: it is grown as
-deep as fits ``max_contexts`` pairs of context and byte; each depth is counted
-over the whole corpus.
+A text is a sequence of tokens: its lower-cased words, each closed by a space,
+and one end mark. Every byte is coded as eight binary decisions. The context of
+a decision is the bits of the byte so far and the ``depth`` bytes before it,
+across words; before the first word stand end marks. Each context holds a
+Krichevsky-Trofimov estimate, and the weighting mixes the estimates of all
+depths, from no context to the longest, with the weights that the training text
+supports.
+
+The tree is a Spark table. Tasks count their pairs of context and next byte;
+the sums are grouped by the bytes that a subtree shares, and each group weighs
+two levels of the tree and hands its sums to the next two. So a group holds at
+most 256**3 pairs however large the corpus is, and the depth never changes.
+Pairs that only unlearned documents hold take part with a count of zero, which
+leaves all probabilities as they are and gives every pair its own.
+
+A text's score is the sum over its pairs. Tasks hold the most frequent pairs, a
+bounded number; all other pairs are joined with the table.
 
 Defined results: NULL and empty texts are their end mark alone. Without
 training documents every bit has probability one half. Repeated rows are scored
@@ -23,8 +28,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, filterfalse, repeat
+from functools import reduce
+from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +40,13 @@ from ledgerline.sources.sinks import write_table
 
 END = b"\n"
 DEPTH = 6
-MAX_CONTEXTS = 300_000
+#: Most frequent tokens and pairs that tasks hold; the others are joined.
 FREQUENT = 200_000
+FREQUENT_PAIRS = 2_000_000
 HELD = 500_000
+HELD_PAIRS = 4_000_000
+BLOCK_BYTES = 4_000_000
+TREE = "parent boolean, pair long, n long, below array<double>, mixed array<float>, rest array<float>"
 
 
 def token_counts(text: bytes | None) -> Counter[bytes]:
@@ -72,51 +81,85 @@ def count_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
-def count_contexts(tokens: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> DataFrame:
-    """Bytes with their contexts (context, byte, n), as deep as the bound allows."""
-    spelled = tokens.select(F.expr("concat(X'20', token, X'20')").alias("s"), "n").select("s", "n", F.explode(F.expr("sequence(1, length(s) - 1)")).alias("i"))
-    pairs = spelled.select(F.expr(f"substring(s, greatest(1, i - {depth - 1}), least(i, {depth}))").alias("context"),
-                           F.expr("substring(s, i + 1, 1)").alias("byte"), "n")
-    while True:
-        pairs = write_table(pairs.groupBy("context", "byte").agg(F.sum("n").alias("n")), name="byte-contexts")
-        if depth == 1 or pairs.count() <= max_contexts:
-            return pairs
-        depth -= 1
-        pairs = pairs.select(F.expr(f"substring(context, greatest(1, length(context) - {depth - 1}), {depth})").alias("context"), "byte", "n")
+class PairReader:
+    """Pairs of context and next byte of texts, in blocks of bounded size.
 
+    A pair is one number: the context's bytes, the latest highest, then the
+    next byte. ``add`` takes the next words of a row, ``end`` closes the row;
+    both return blocks (row of each pair, pairs) as they fill up.
+    """
 
-@dataclass(frozen=True)
-class ContextTree:
-    """For each depth: sorted nodes (context bytes and bits so far), the mixed probability of a one, and the weight left for deeper ones."""
+    def __init__(self, depth: int):
+        self.depth, self.before = depth, END * depth
+        self.pieces, self.rows, self.size = [], [], 0
+
+    def _append(self, row: int, text: bytes) -> list[tuple[np.ndarray, np.ndarray]]:
+        self.pieces.append(self.before + text)
+        self.rows.append(row)
+        self.size += len(text)
+        self.before = self.pieces[-1][-self.depth:]
+        return self.flush() if self.size > BLOCK_BYTES else []
+
+    def add(self, row: int, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        return self._append(row, b" ".join(words) + b" ")
+
+    def end(self, row: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        out = self._append(row, END)
+        self.before = END * self.depth
+        return out
+
+    def flush(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        if not self.pieces:
+            return []
+        text = np.frombuffer(b"".join(self.pieces), np.uint8)
+        lengths = np.fromiter(map(len, self.pieces), np.int64, len(self.pieces))
+        pairs = text[self.depth:].astype(np.int64)
+        for back in range(1, self.depth + 1):
+            pairs |= text[self.depth - back:len(text) - back].astype(np.int64) << (8 * (self.depth + 1 - back))
+        coded = np.ones(len(text), dtype=bool)
+        begins = np.cumsum(lengths) - lengths
+        for i in range(self.depth):
+            coded[begins + i] = False  # context alone
+        rows = np.repeat(np.array(self.rows), lengths - self.depth)
+        self.pieces, self.rows, self.size = [], [], 0
+        return [(rows, pairs[coded[self.depth:]])]
+
+
+def _add_up(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(pairs)
+    pairs, n = pairs[order], n[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def count_pairs(documents: DataFrame, trained_on: Column, depth: int = DEPTH) -> DataFrame:
+    """Pairs of context and next byte (pair, n) of all documents; n counts those where ``trained_on`` holds."""
 
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PairReader(depth)
+        held, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def log10(self, context: np.ndarray, length: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """Log probability of each byte after its context."""
-        total = np.zeros(len(byte))
-        for bit in range(8):
-            so_far = (1 << bit) | (byte.astype(np.uint64) >> np.uint64(8 - bit))
-            one = np.full(len(byte), 0.5)
-            left = np.arange(len(byte))
-            for depth in range(len(self.levels) - 1, -1, -1):
-                nodes, mixed, rest = self.levels[depth]
-                if not len(left) or not len(nodes):
-                    continue
-                deep = left[length[left] >= depth]
-                wanted = _node(context[deep], depth, so_far[deep])
-                at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-                hit = nodes[at] == wanted
-                one[deep[hit]] = mixed[at[hit]] + 0.5 * rest[at[hit]]
-                found = np.zeros(len(byte), dtype=bool)
-                found[deep[hit]] = True
-                left = left[~found[left]]
-            is_one = (byte >> (7 - bit)) & 1
-            total += np.log10(np.where(is_one == 1, one, 1 - one))
-        return total
-
-
-def _node(context: np.ndarray, depth: int, so_far: np.ndarray) -> np.ndarray:
-    return (context & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8) | so_far.astype(np.uint64)
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(held), pa.array(n)], names=["pair", "n"])
+
+        for batch in batches:
+            blocks = []
+            for learn, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for words in word_blocks((text or b"").lower()):
+                    blocks += reader.add(int(learn), words)
+                blocks += reader.end(int(learn))
+                for learned, pairs in blocks:
+                    held, n = _add_up(*(np.concatenate(x) for x in ((held, pairs), (n, learned))))
+                blocks.clear()
+                if len(held) > HELD_PAIRS:
+                    yield out()
+                    held, n = held[:0], n[:0]
+        for learned, pairs in reader.flush():
+            held, n = _add_up(*(np.concatenate(x) for x in ((held, pairs), (n, learned))))
+        yield out()
+
+    return (documents.select(F.coalesce(trained_on, F.lit(False)).alias("learn"), F.col("text").cast("binary").alias("text"))
+            .mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -126,124 +169,190 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def grow_tree(context: np.ndarray, length: np.ndarray, byte: np.ndarray, n: np.ndarray) -> ContextTree:
-    """Weight the tree bottom-up, then mix its estimates top-down.
+def weigh(pairs: np.ndarray, n: np.ndarray, below: np.ndarray | None, levels: int) -> tuple[np.ndarray, ...]:
+    """Weigh some levels of the tree, from its sorted deepest pairs upwards.
 
-    ``context`` has the last bytes as one number, the latest lowest. A context
-    that starts with the space before the word is a leaf.
+    ``below`` has, for each pair and bit, the log probability that the subtrees
+    below give to the training text; None for leaves. Returns, for the given pairs
+    and each bit, the probability mixed within these levels and the weight left
+    for deeper ones; then the pairs, counts and ``below`` of the next level up.
     """
-    depth = int(length.max(initial=0))
-    levels, deeper = [], None
-    for level in range(depth, -1, -1):
-        own = length == level
-        nodes, zeros, ones, below = [], [], [], []
+    steps = []
+    for _ in range(levels):
+        up, place = np.unique(pairs >> 16 << 8 | pairs & 255, return_inverse=True)
+        right, stay, above = np.empty((len(pairs), 8)), np.ones((len(pairs), 8)), np.empty((len(up), 8))
         for bit in range(8):
-            so_far = (1 << bit) | (byte[own].astype(np.uint64) >> np.uint64(8 - bit))
-            one = (byte[own] >> (7 - bit)) & 1
-            nodes.append(_node(context[own], level, so_far))
-            zeros.append(n[own] * (one == 0))
-            ones.append(n[own] * (one == 1))
-            below.append(np.zeros(own.sum()))
-        if deeper is not None:
-            keys, a, b, weighted = deeper
-            nodes.append(_node(keys >> np.uint64(8), level, keys & np.uint64(255)))
-            zeros.append(a), ones.append(b), below.append(weighted)
-        keys, place = np.unique(np.concatenate(nodes), return_inverse=True)
-        a, b, product = (np.bincount(place, np.concatenate(x), len(keys)) for x in (zeros, ones, below))
-        inner = np.bincount(place, np.concatenate([np.zeros(8 * own.sum()), np.ones(len(place) - 8 * own.sum())]), len(keys)) > 0
-        estimate = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - math.log(math.pi) - _log_gamma(a + b + 1)
-        weighted = np.where(inner, np.logaddexp(estimate, product) - math.log(2), estimate)
-        stay = np.where(inner, np.exp(np.minimum(estimate - math.log(2) - weighted, 0)), 1.0)
-        levels.append((keys, (b + 0.5) / (a + b + 1), stay))
-        deeper = keys, a, b, weighted
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for level, (keys, one, stay) in enumerate(reversed(levels)):
-        mixed, rest = np.zeros(len(keys)), np.ones(len(keys))
-        if level:
-            parents, above, remaining = out[-1]
-            at = np.searchsorted(parents, _node(keys >> np.uint64(8), level - 1, keys & np.uint64(255)))
-            mixed, rest = above[at].astype(float), remaining[at].astype(float)
-        out.append((keys, (mixed + rest * stay * one).astype(np.float32), (rest * (1 - stay)).astype(np.float32)))
-    return ContextTree(out)
-
-
-def fit(contexts: DataFrame) -> ContextTree:
-    """The tree of counted contexts; their number is bounded by ``count_contexts``."""
-    rows = contexts.select(F.conv(F.hex("context"), 16, 10).cast("decimal(20,0)").cast("long").alias("context"),
-                           F.length("context").alias("length"), F.conv(F.hex("byte"), 16, 10).cast("int").alias("byte"), "n").toPandas()
-    return grow_tree(rows["context"].to_numpy("i8").astype(np.uint64), rows["length"].to_numpy("i8"), rows["byte"].to_numpy("i8"), rows["n"].to_numpy("f8"))
-
-
-def score_tokens(tree: ContextTree, tokens: list[bytes]) -> np.ndarray:
-    """Log10 probability of each token's bytes and the space behind it."""
-    text = np.frombuffer(b" " + b" ".join(tokens) + b" ", np.uint8)
-    at = np.arange(1, len(text))
-    context, length, open_ = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64), np.ones(len(at), dtype=bool)
-    for back in range(1, len(tree.levels)):
-        before = text[np.maximum(at - back, 0)]
-        context |= np.where(open_, before, 0).astype(np.uint64) << np.uint64(8 * (back - 1))
-        length += open_
-        open_ &= before != 32
-    pairs, first, place = np.unique(context << np.uint64(8) | text[1:], return_index=True, return_inverse=True)
-    costs = tree.log10(context[first], length[first], text[1:][first].astype(np.int64))[place]
-    return np.add.reduceat(costs, np.concatenate([[0], np.flatnonzero(text[1:-1] == 32) + 1]))
-
-
-def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> DataFrame:
+            new = np.diff(pairs >> (8 - bit), prepend=-1) != 0  # a context with the bits so far
+            first, node = np.flatnonzero(new), np.cumsum(new) - 1
+            one = pairs >> (7 - bit) & 1
+            total, ones = np.add.reduceat(n, first).astype(float), np.add.reduceat(n * one, first).astype(float)
+            weighted = estimate = _log_gamma(total - ones + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(total + 1)
+            if below is not None:
+                weighted = np.logaddexp(estimate, below[first, bit]) - math.log(2)
+                stay[:, bit] = np.exp(np.minimum(estimate - math.log(2) - weighted, 0))[node]
+            right[:, bit] = (np.where(one == 1, ones[node], (total - ones)[node]) + 0.5) / (total[node] + 1)
+            parent = np.cumsum(np.diff(up >> (8 - bit), prepend=-1) != 0) - 1
+            above[:, bit] = np.bincount(parent[place[first]], weighted, parent[-1] + 1)[parent]
+        steps.append((right, stay, place))
+        pairs, n, below = up, np.bincount(place, n, len(up)).astype(np.int64), above
+    mixed, rest = np.zeros((len(pairs), 8)), np.ones((len(pairs), 8))
+    for right, stay, place in reversed(steps):
+        mixed, rest = mixed[place], rest[place]
+        mixed, rest = mixed + rest * stay * right, rest * (1 - stay)
+    return mixed, rest, pairs, n, below
+
+
+def _lists(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * 8, pa.int32()), pa.array(values.ravel(), kind))
+
+
+def _weigh_groups(pairs: DataFrame, levels: int, top: bool) -> DataFrame:
+    """``weigh`` for each group of pairs whose contexts agree above these levels; parents are rows of their own."""
+    shift = 8 * (levels + 1)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def out(rows: pa.Table) -> pa.RecordBatch:
+            below = rows["below"].combine_chunks()
+            below = None if below.null_count else below.flatten().to_numpy().reshape(-1, 8)
+            own = rows["pair"].to_numpy()
+            mixed, rest, up, n, above = weigh(own, rows["n"].to_numpy(), below, levels)
+            a, b = len(own), 0 if top else len(up)
+            return pa.RecordBatch.from_arrays([
+                pa.array(np.arange(a + b) >= a), pa.array(np.concatenate([own, up[:b]])), pa.array(np.concatenate([rows["n"].to_numpy(), n[:b]])),
+                pa.concat_arrays([pa.nulls(a, pa.list_(pa.float64())), _lists(above[:b], pa.float64())]),
+                pa.concat_arrays([_lists(mixed, pa.float32()), pa.nulls(b, pa.list_(pa.float32()))]),
+                pa.concat_arrays([_lists(rest, pa.float32()), pa.nulls(b, pa.list_(pa.float32()))]),
+            ], names=["parent", "pair", "n", "below", "mixed", "rest"])
+
+        for batch in batches:
+            held.append(batch)
+            if not top and sum(b.num_rows for b in held) > HELD:  # all groups but the last are whole
+                rows = pa.Table.from_batches(held)
+                group = rows["pair"].to_numpy() >> shift
+                whole = int(np.searchsorted(group, group[-1]))
+                if whole:
+                    yield out(rows.slice(0, whole))
+                    held = rows.slice(whole).to_batches()
+        if sum(b.num_rows for b in held):
+            yield out(pa.Table.from_batches(held))
+
+    grouped = pairs.repartition(1) if top else pairs.repartition(F.shiftright("pair", shift))
+    return grouped.sortWithinPartitions("pair").select("pair", "n", "below").mapInArrow(weighed, TREE)
+
+
+def grow_tree(pairs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Log10 probability of every pair's byte after its context (pair, n, cost)."""
+    blocks, left = [], depth
+    pairs = pairs.select("pair", "n", F.lit(None).cast("array<double>").alias("below"))
+    while True:
+        top = left <= 2
+        levels = left + 1 if top else 2
+        tree = write_table(_weigh_groups(pairs, levels, top), name="context-tree")
+        blocks.append(tree.where("NOT parent").select("pair", "n", "mixed", "rest"))
+        if top:
+            break
+        pairs, left = tree.where("parent"), left - levels
+    above = blocks.pop()
+    while blocks:
+        joined = blocks.pop().withColumn("up", F.expr("shiftleft(shiftright(pair, 24), 8) | (pair & 255)")).join(
+            above.select(F.col("pair").alias("up"), F.col("mixed").alias("m"), F.col("rest").alias("r")), "up")
+        above = joined.select(
+            "pair", "n", F.array(*[F.col("m")[i] + F.col("r")[i] * F.col("mixed")[i] for i in range(8)]).alias("mixed"),
+            F.array(*[F.col("r")[i] * F.col("rest")[i] for i in range(8)]).alias("rest"))
+    cost = reduce(Column.__add__, [F.log10(F.col("mixed")[i].cast("double")) for i in range(8)])
+    return write_table(above.select("pair", "n", cost.alias("cost")), name="pair-costs")
+
+
+def _most_frequent(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The learned pairs above a count that at most ``most`` pairs reach, sorted, with their costs."""
+    size = F.floor(F.log2("n") * 8)
+    least, held = None, 0
+    for row in costs.where("n > 0").groupBy(size.alias("size")).agg(F.count("*").alias("pairs")).orderBy(F.desc("size")).collect():
+        held += row.pairs
+        if held > most:
+            break
+        least = row["size"]
+    top = costs.where(F.lit(False) if least is None else (F.col("n") > 0) & (size >= least)).select("pair", F.col("cost").cast("float")).toArrow()
+    pairs = top["pair"].to_numpy()
+    order = np.argsort(pairs)
+    return pairs[order], top["cost"].to_numpy()[order]
+
+
+def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """Score all documents after learning from those where ``trained_on`` holds.
 
-    Columns: doc_id; n_tokens; n_known, tokens that training documents hold;
-    train_tokens; base_score, the log10 probability under smoothed token
-    frequencies; score, the model's; n_bytes of the token sequence and
-    bits_per_byte, the model's code length.
+    ``depth`` is the context's length in bytes, 1 to 6. Columns: doc_id;
+    n_tokens; n_known, tokens that training documents hold; train_tokens;
+    base_score, the log10 probability under smoothed token frequencies; score,
+    the model's; n_bytes of the token sequence and bits_per_byte, the model's
+    code length.
     """
+    if not 1 <= depth <= 6:
+        raise ValueError(f"depth must be 1 to 6, not {depth}")
     spark = documents.sparkSession
     vocabulary = write_table(count_tokens(documents.where(trained_on)), name="token-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = spark.sparkContext.broadcast(fit(count_contexts(vocabulary, depth, max_contexts)))
+    costs = grow_tree(count_pairs(documents, trained_on, depth), depth)
+    common = spark.sparkContext.broadcast(_most_frequent(costs, frequent_pairs))
     smooth = total + 0.5 * (distinct + 1)
     top = vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
     frequent = spark.sparkContext.broadcast(dict(zip(
         top["token"].to_pylist(), np.log10((top["n"].to_numpy() + 0.5) / smooth).tolist(), strict=True)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, float] = {}
+        reader, (held, cost) = PairReader(depth), common.value
         for batch in batches:
-            texts = [(x or b"").lower() for x in batch.column(2).to_pylist()]
-            if len(known) > HELD:
-                known.clear()
-            new = {END}
-            for text in texts:
-                for words in word_blocks(text):
-                    new.update(words)
-            new = [t for t in new if t not in known]
-            for start in range(0, len(new), 100_000):
-                some = new[start:start + 100_000]
-                known.update(zip(some, score_tokens(tree.value, some).tolist(), strict=True))
+            score, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            others: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+            def look_up(blocks: list[tuple[np.ndarray, np.ndarray]]) -> None:
+                for row, pairs in blocks:
+                    sizes[:] += np.bincount(row, minlength=len(sizes))
+                    if not len(held):
+                        others.append((row, pairs))
+                        continue
+                    wanted, place = np.unique(pairs, return_inverse=True)
+                    at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+                    hit = held[at] == wanted
+                    score[:] += np.bincount(row, np.where(hit, cost[at], 0.0)[place], len(score))
+                    missed = ~hit[place]
+                    others.append((row[missed], pairs[missed]))
+
             rows = []
-            for text in texts:
-                tokens, size, cost, base, rare = 0, 0, 0.0, 0.0, Counter()
-                for words in chain(word_blocks(text), [[END]]):
+            for i, text in enumerate(batch.column(2).to_pylist()):
+                tokens, base, rare = 1, frequent.value.get(END, 0.0), Counter([] if END in frequent.value else [END])
+                for words in word_blocks((text or b"").lower()):
                     tokens += len(words)
-                    size += len(words) + sum(map(len, words))
-                    cost += sum(map(known.__getitem__, words))
                     base += sum(map(frequent.value.get, words, repeat(0.0)))
                     rare.update(filterfalse(frequent.value.__contains__, words))
-                rows.append((tokens, size, cost, base, tokens - rare.total(), [{"token": t, "n": n} for t, n in rare.items()]))
-            tokens, sizes, costs, bases, seens, rares = zip(*rows, strict=True) if rows else ((),) * 6
+                    look_up(reader.add(i, words))
+                look_up(reader.end(i))
+                rows.append((tokens, base, tokens - rare.total(), [{"token": t, "n": n} for t, n in rare.items()]))
+            look_up(reader.flush())
+            row, pairs = map(np.concatenate, zip(*others, strict=True))  # in the order of the rows
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(rows)))])
+            tokens, bases, seens, rares = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(tokens, pa.int64()), pa.array(sizes, pa.int64()), pa.array(costs, pa.float64()),
-                 pa.array(bases, pa.float64()), pa.array(seens, pa.int64()), pa.array(rares, pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())])))],
-                names=["row", "doc_id", "n_tokens", "n_bytes", "score", "base", "seen", "rare"])
+                [batch.column(0), batch.column(1), pa.array(tokens, pa.int64()), pa.array(sizes), pa.array(score),
+                 pa.array(bases, pa.float64()), pa.array(seens, pa.int64()), pa.array(rares, pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs))],
+                names=["row", "doc_id", "n_tokens", "n_bytes", "score", "base", "seen", "rare", "pairs"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scores = write_table(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        scored, f"row long, doc_id {kind}, n_tokens long, n_bytes long, score double, base double, seen long, rare array<struct<token: binary, n: long>>"), name="token-scores")
-    rare = (scores.select("row", F.explode("rare").alias("r")).select("row", "r.token", F.col("r.n").alias("times"))
-            .join(vocabulary, "token", "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("rare_base"),
-                                F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_seen")))
-    return scores.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("seen") + F.coalesce("rare_seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score", "n_bytes",
-        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))
+        scored, f"row long, doc_id {kind}, n_tokens long, n_bytes long, score double, base double, seen long, "
+                "rare array<struct<token: binary, n: long>>, pairs array<long>"), name="token-scores")
+    tokens = (scores.select("row", F.explode("rare").alias("r")).select("row", "r.token", F.col("r.n").alias("times")).join(vocabulary, "token", "left")
+              .select("row", (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("base"),
+                      F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("seen"), F.lit(0.0).alias("score")))
+    pairs = (scores.select("row", F.explode("pairs").alias("pair")).join(costs.select("pair", "cost"), "pair")
+             .select("row", F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("seen"), F.col("cost").alias("score")))
+    parts = ["base", "seen", "score"]
+    rest = tokens.union(pairs).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in parts])
+    whole = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in parts}
+    return scores.drop("rare", "pairs").join(rest, "row", "left").select(
+        "doc_id", "n_tokens", whole["seen"].alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        whole["base"].alias("base_score"), whole["score"].alias("score"), "n_bytes",
+        (-whole["score"] * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))

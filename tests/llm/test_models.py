@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+from functools import cache
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import chat_format, lm_scoring, toxicity
@@ -75,15 +77,56 @@ def test_toxic_words_of_a_rare_language_count():
     assert sum(scorer.score(rare(False)) >= 0.5 for _ in range(40)) <= 4
 
 
-def test_byte_probabilities_add_up(spark):
-    vocabulary = spark.createDataFrame([(w.encode(), n) for w, n in (("the", 50), ("then", 9), ("a", 30), ("xyzzy", 1), ("\n", 10))], "token binary, n long")
-    tree = lm_scoring.fit(lm_scoring.count_contexts(vocabulary))
-    every = np.arange(256)
-    for context in (b" ", b" t", b" th", b" zq", b"bcdefg"):
-        value = np.full(256, int.from_bytes(context, "big"), np.uint64)
-        assert math.isclose((10 ** tree.log10(value, np.full(256, len(context)), every)).sum(), 1, rel_tol=1e-5)
-    common, rare = lm_scoring.score_tokens(tree, [b"the", b"qqq"])
-    assert common > math.log10(0.3) and rare < -5
+def plain_tree(learned, depth):
+    """Context-tree weighting by its definition: counts of every context, and one recursion over them."""
+    counts = {}
+    for text in learned:
+        for at in range(depth, len(text)):
+            for bit in range(8):
+                for d in range(depth + 1):
+                    node = counts.setdefault((text[at - d:at], bit, text[at] >> (8 - bit)), [0, 0])
+                    node[text[at] >> (7 - bit) & 1] += 1
+
+    def estimate(a, b):
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+
+    @cache
+    def weighted(context, bit, so_far):
+        own = estimate(*counts.get((context, bit, so_far), (0, 0)))
+        if len(context) == depth or (context, bit, so_far) not in counts:
+            return own
+        return np.logaddexp(own, sum(weighted(bytes([c]) + context, bit, so_far) for c in range(256))) - math.log(2)
+
+    def one(context, bit, so_far, d=0):
+        here = context[len(context) - d:]
+        a, b = counts.get((here, bit, so_far), (0, 0))
+        if d == depth:
+            return (b + 0.5) / (a + b + 1)
+        stay = math.exp(estimate(a, b) - math.log(2) - weighted(here, bit, so_far))
+        return stay * (b + 0.5) / (a + b + 1) + (1 - stay) * one(context, bit, so_far, d + 1)
+
+    def log10(text):
+        total = 0.0
+        for at in range(depth, len(text)):
+            for bit in range(8):
+                p = one(text[at - depth:at], bit, text[at] >> (8 - bit))
+                total += math.log10(p if text[at] >> (7 - bit) & 1 else 1 - p)
+        return total
+
+    return log10
+
+
+@pytest.mark.parametrize(("depth", "frequent"), [(1, 2_000_000), (3, 40), (6, 2_000_000), (6, 0)])
+def test_scores_equal_a_plain_context_tree(spark, depth, frequent):
+    texts = ["the cat sat on the mat", "The cat\tate  the rat", "a é the", "", None, "the cat sat", "zebra the cat", "the the the the"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    coded = [b"\n" * depth + b"".join(w.encode() + b" " for w in (t or "").lower().split()) + b"\n" for t in texts]
+    plain = plain_tree(coded[:5], depth)
+    for r in lm_scoring.score(table, F.col("doc_id") < 5, depth, frequent).collect():
+        assert math.isclose(r.score, plain(coded[r.doc_id]), rel_tol=1e-5), texts[r.doc_id]
+        assert r.n_bytes == len(coded[r.doc_id]) - depth
+    untaught = lm_scoring.score(table, F.lit(False), depth, frequent).collect()
+    assert all(math.isclose(r.bits_per_byte, 8, rel_tol=1e-6) for r in untaught)
 
 
 def test_scores_count_all_tokens(spark, documents):
