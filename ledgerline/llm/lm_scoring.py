@@ -28,12 +28,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
 from ledgerline.llm.texts import word_blocks
 from ledgerline.sources.sinks import write_table
@@ -44,9 +44,10 @@ DEPTH = 6
 FREQUENT = 200_000
 FREQUENT_PAIRS = 2_000_000
 HELD = 500_000
-HELD_PAIRS = 4_000_000
-BLOCK_BYTES = 4_000_000
-TREE = "parent boolean, pair long, n long, below array<double>, mixed array<float>, rest array<float>"
+HELD_PAIRS = 10_000_000
+BLOCK_BYTES = 300_000
+#: Values of a pair's eight bits travel as packed numbers: doubles in ``below``, floats in ``mixed`` and ``rest``.
+TREE = "parent boolean, pair long, n long, below binary, mixed binary, rest binary"
 
 
 def token_counts(text: bytes | None) -> Counter[bytes]:
@@ -136,27 +137,28 @@ def count_pairs(documents: DataFrame, trained_on: Column, depth: int = DEPTH) ->
     """Pairs of context and next byte (pair, n) of all documents; n counts those where ``trained_on`` holds."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PairReader(depth)
-        held, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        reader, held = PairReader(depth), []
+
+        def hold(blocks: list[tuple[np.ndarray, np.ndarray]]) -> None:
+            for learned, pairs in blocks:
+                marked, times = np.unique(pairs << 1 | learned, return_counts=True)
+                held.append((marked >> 1, times * (marked & 1)))
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held), pa.array(n)], names=["pair", "n"])
+            pairs, n = _add_up(*map(np.concatenate, zip(*held, strict=True)))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
         for batch in batches:
-            blocks = []
             for learn, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for words in word_blocks((text or b"").lower()):
-                    blocks += reader.add(int(learn), words)
-                blocks += reader.end(int(learn))
-                for learned, pairs in blocks:
-                    held, n = _add_up(*(np.concatenate(x) for x in ((held, pairs), (n, learned))))
-                blocks.clear()
-                if len(held) > HELD_PAIRS:
+                    hold(reader.add(int(learn), words))
+                hold(reader.end(int(learn)))
+                if sum(len(pairs) for pairs, _ in held) > HELD_PAIRS:
                     yield out()
-                    held, n = held[:0], n[:0]
-        for learned, pairs in reader.flush():
-            held, n = _add_up(*(np.concatenate(x) for x in ((held, pairs), (n, learned))))
-        yield out()
+        hold(reader.flush())
+        if held:
+            yield out()
 
     return (documents.select(F.coalesce(trained_on, F.lit(False)).alias("learn"), F.col("text").cast("binary").alias("text"))
             .mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
@@ -202,8 +204,15 @@ def weigh(pairs: np.ndarray, n: np.ndarray, below: np.ndarray | None, levels: in
     return mixed, rest, pairs, n, below
 
 
-def _lists(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * 8, pa.int32()), pa.array(values.ravel(), kind))
+def _packed(values: np.ndarray) -> pa.Array:
+    """Rows of eight numbers as one binary value each."""
+    width = 8 * values.itemsize
+    ends = pa.py_buffer(np.arange(0, width * len(values) + 1, width, dtype=np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, ends, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), kind).reshape(-1, 8)
 
 
 def _weigh_groups(pairs: DataFrame, levels: int, top: bool) -> DataFrame:
@@ -214,16 +223,14 @@ def _weigh_groups(pairs: DataFrame, levels: int, top: bool) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def out(rows: pa.Table) -> pa.RecordBatch:
-            below = rows["below"].combine_chunks()
-            below = None if below.null_count else below.flatten().to_numpy().reshape(-1, 8)
+            below = None if rows["below"].null_count else _unpacked(rows["below"], np.float64)
             own = rows["pair"].to_numpy()
             mixed, rest, up, n, above = weigh(own, rows["n"].to_numpy(), below, levels)
             a, b = len(own), 0 if top else len(up)
             return pa.RecordBatch.from_arrays([
                 pa.array(np.arange(a + b) >= a), pa.array(np.concatenate([own, up[:b]])), pa.array(np.concatenate([rows["n"].to_numpy(), n[:b]])),
-                pa.concat_arrays([pa.nulls(a, pa.list_(pa.float64())), _lists(above[:b], pa.float64())]),
-                pa.concat_arrays([_lists(mixed, pa.float32()), pa.nulls(b, pa.list_(pa.float32()))]),
-                pa.concat_arrays([_lists(rest, pa.float32()), pa.nulls(b, pa.list_(pa.float32()))]),
+                pa.concat_arrays([pa.nulls(a, pa.binary()), _packed(above[:b])]),
+                *(pa.concat_arrays([_packed(x.astype(np.float32)), pa.nulls(b, pa.binary())]) for x in (mixed, rest)),
             ], names=["parent", "pair", "n", "below", "mixed", "rest"])
 
         for batch in batches:
@@ -245,7 +252,7 @@ def _weigh_groups(pairs: DataFrame, levels: int, top: bool) -> DataFrame:
 def grow_tree(pairs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every pair's byte after its context (pair, n, cost)."""
     blocks, left = [], depth
-    pairs = pairs.select("pair", "n", F.lit(None).cast("array<double>").alias("below"))
+    pairs = pairs.select("pair", "n", F.lit(None).cast("binary").alias("below"))
     while True:
         top = left <= 2
         levels = left + 1 if top else 2
@@ -256,13 +263,25 @@ def grow_tree(pairs: DataFrame, depth: int = DEPTH) -> DataFrame:
         pairs, left = tree.where("parent"), left - levels
     above = blocks.pop()
     while blocks:
-        joined = blocks.pop().withColumn("up", F.expr("shiftleft(shiftright(pair, 24), 8) | (pair & 255)")).join(
-            above.select(F.col("pair").alias("up"), F.col("mixed").alias("m"), F.col("rest").alias("r")), "up")
-        above = joined.select(
-            "pair", "n", F.array(*[F.col("m")[i] + F.col("r")[i] * F.col("mixed")[i] for i in range(8)]).alias("mixed"),
-            F.array(*[F.col("r")[i] * F.col("rest")[i] for i in range(8)]).alias("rest"))
-    cost = reduce(Column.__add__, [F.log10(F.col("mixed")[i].cast("double")) for i in range(8)])
-    return write_table(above.select("pair", "n", cost.alias("cost")), name="pair-costs")
+        above = blocks.pop().withColumn("up", F.expr("shiftleft(shiftright(pair, 24), 8) | (pair & 255)")).join(
+            above.select(F.col("pair").alias("up"), F.col("mixed").alias("m"), F.col("rest").alias("r")), "up").select(
+            "pair", "n", _mixed("m", "r", "mixed").alias("mixed"), _left("r", "rest").alias("rest"))
+    return write_table(above.select("pair", "n", _cost("mixed").alias("cost")), name="pair-costs")
+
+
+@F.arrow_udf(BinaryType())
+def _mixed(above: pa.Array, left: pa.Array, mixed: pa.Array) -> pa.Array:
+    return _packed(_unpacked(above, np.float32) + _unpacked(left, np.float32) * _unpacked(mixed, np.float32))
+
+
+@F.arrow_udf(BinaryType())
+def _left(above: pa.Array, rest: pa.Array) -> pa.Array:
+    return _packed(_unpacked(above, np.float32) * _unpacked(rest, np.float32))
+
+
+@F.arrow_udf(DoubleType())
+def _cost(mixed: pa.Array) -> pa.Array:
+    return pa.array(np.log10(_unpacked(mixed, np.float32).astype(np.float64)).sum(axis=1))
 
 
 def _most_frequent(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
