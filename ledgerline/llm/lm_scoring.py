@@ -28,7 +28,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +43,7 @@ DEPTH = 6
 FREQUENT = 200_000
 FREQUENT_PAIRS = 2_000_000
 HELD = 500_000
-HELD_PAIRS = 10_000_000
+HELD_PAIRS = 4_000_000
 BLOCK_BYTES = 300_000
 #: Values of a pair's eight bits travel as packed numbers: doubles in ``below``, floats in ``mixed`` and ``rest``.
 TREE = "parent boolean, pair long, n long, below binary, mixed binary, rest binary"
@@ -137,15 +136,24 @@ def count_pairs(documents: DataFrame, trained_on: Column, depth: int = DEPTH) ->
     """Pairs of context and next byte (pair, n) of all documents; n counts those where ``trained_on`` holds."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, held = PairReader(depth), []
+        reader, raw, held = PairReader(depth), [], []
+
+        def count() -> None:
+            marked = np.concatenate(raw)
+            raw.clear()
+            marked.sort()
+            pairs = marked >> 1
+            first = np.flatnonzero(np.diff(pairs, prepend=-1))
+            held.append((pairs[first], np.add.reduceat(marked & 1, first)))
 
         def hold(blocks: list[tuple[np.ndarray, np.ndarray]]) -> None:
             for learned, pairs in blocks:
-                marked, times = np.unique(pairs << 1 | learned, return_counts=True)
-                held.append((marked >> 1, times * (marked & 1)))
+                raw.append(pairs << 1 | learned)
+                if sum(map(len, raw)) > HELD_PAIRS:
+                    count()
 
         def out() -> pa.RecordBatch:
-            pairs, n = _add_up(*map(np.concatenate, zip(*held, strict=True)))
+            pairs, n = held[0] if len(held) == 1 else _add_up(*map(np.concatenate, zip(*held, strict=True)))
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
@@ -157,11 +165,14 @@ def count_pairs(documents: DataFrame, trained_on: Column, depth: int = DEPTH) ->
                 if sum(len(pairs) for pairs, _ in held) > HELD_PAIRS:
                     yield out()
         hold(reader.flush())
+        if raw:
+            count()
         if held:
             yield out()
 
     return (documents.select(F.coalesce(trained_on, F.lit(False)).alias("learn"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+            .mapInArrow(counted, "pair long, n long").repartition("pair")  # each task's pairs are distinct already
+            .groupBy("pair").agg(F.sum("n").alias("n")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -284,8 +295,57 @@ def _cost(mixed: pa.Array) -> pa.Array:
     return pa.array(np.log10(_unpacked(mixed, np.float32).astype(np.float64)).sum(axis=1))
 
 
-def _most_frequent(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The learned pairs above a count that at most ``most`` pairs reach, sorted, with their costs."""
+class TokenScores(dict):
+    """Base scores of frequent tokens; any other token scores zero and is noted in ``rare``."""
+
+    def __init__(self, scores: dict[bytes, float]):
+        super().__init__(scores)
+        self.rare: list[bytes] = []
+
+    def __missing__(self, token: bytes) -> float:
+        self.rare.append(token)
+        return 0.0
+
+
+class HeldCosts:
+    """Costs of pairs in a hash table that whole arrays of pairs are looked up in.
+
+    A pair lies in one of three places; the few that find all of theirs taken
+    are left out.
+    """
+
+    FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)  # odd numbers with mixed bits
+
+    def __init__(self, pairs: np.ndarray, cost: np.ndarray):
+        self.shift = np.uint64(63 - len(pairs).bit_length())
+        size = 1 << (64 - int(self.shift))
+        self.pairs, self.cost = np.full(size, -1), np.zeros(size, np.float32)
+        for factor in self.FACTORS:
+            place = self._places(pairs, factor)
+            free = self.pairs[place] < 0
+            self.pairs[place[free]] = pairs[free]
+            held = self.pairs[place] == pairs
+            self.cost[place[held]] = cost[held]
+            pairs, cost = pairs[~held], cost[~held]
+
+    def _places(self, pairs: np.ndarray, factor: int) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(factor) >> self.shift).view(np.int64)
+
+    def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each pair, zero for those not held, and the positions of these."""
+        place = self._places(pairs, self.FACTORS[0])
+        held = self.pairs.take(place, mode="clip") == pairs
+        cost, left = self.cost.take(place, mode="clip") * held, np.flatnonzero(~held)
+        for factor in self.FACTORS[1:]:
+            place = self._places(pairs[left], factor)
+            held = self.pairs[place] == pairs[left]
+            cost[left[held]] = self.cost[place[held]]
+            left = left[~held]
+        return cost, left
+
+
+def _most_frequent(costs: DataFrame, most: int) -> HeldCosts:
+    """The learned pairs above a count that at most ``most`` pairs reach."""
     size = F.floor(F.log2("n") * 8)
     least, held = None, 0
     for row in costs.where("n > 0").groupBy(size.alias("size")).agg(F.count("*").alias("pairs")).orderBy(F.desc("size")).collect():
@@ -294,9 +354,7 @@ def _most_frequent(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
             break
         least = row["size"]
     top = costs.where(F.lit(False) if least is None else (F.col("n") > 0) & (size >= least)).select("pair", F.col("cost").cast("float")).toArrow()
-    pairs = top["pair"].to_numpy()
-    order = np.argsort(pairs)
-    return pairs[order], top["cost"].to_numpy()[order]
+    return HeldCosts(top["pair"].to_numpy(), top["cost"].to_numpy())
 
 
 def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
@@ -321,7 +379,7 @@ def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, frequent
         top["token"].to_pylist(), np.log10((top["n"].to_numpy() + 0.5) / smooth).tolist(), strict=True)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, (held, cost) = PairReader(depth), common.value
+        reader, held, base_scores = PairReader(depth), common.value, TokenScores(frequent.value)
         for batch in batches:
             score, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             others: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -329,43 +387,37 @@ def score(documents: DataFrame, trained_on: Column, depth: int = DEPTH, frequent
             def look_up(blocks: list[tuple[np.ndarray, np.ndarray]]) -> None:
                 for row, pairs in blocks:
                     sizes[:] += np.bincount(row, minlength=len(sizes))
-                    if not len(held):
-                        others.append((row, pairs))
-                        continue
-                    wanted, place = np.unique(pairs, return_inverse=True)
-                    at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-                    hit = held[at] == wanted
-                    score[:] += np.bincount(row, np.where(hit, cost[at], 0.0)[place], len(score))
-                    missed = ~hit[place]
+                    cost, missed = held.find(pairs)
+                    score[:] += np.bincount(row, cost, len(score))
                     others.append((row[missed], pairs[missed]))
 
-            rows = []
+            rows, base_scores.rare = [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                tokens, base, rare = 1, frequent.value.get(END, 0.0), Counter([] if END in frequent.value else [END])
+                before, tokens, base = len(base_scores.rare), 1, base_scores[END]
                 for words in word_blocks((text or b"").lower()):
                     tokens += len(words)
-                    base += sum(map(frequent.value.get, words, repeat(0.0)))
-                    rare.update(filterfalse(frequent.value.__contains__, words))
+                    base += sum(map(base_scores.__getitem__, words))
                     look_up(reader.add(i, words))
                 look_up(reader.end(i))
-                rows.append((tokens, base, tokens - rare.total(), [{"token": t, "n": n} for t, n in rare.items()]))
+                end = len(base_scores.rare)
+                rows.append((tokens, base, tokens - (end - before), end))
             look_up(reader.flush())
             row, pairs = map(np.concatenate, zip(*others, strict=True))  # in the order of the rows
             ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(rows)))])
-            tokens, bases, seens, rares = zip(*rows, strict=True) if rows else ((),) * 4
+            tokens, bases, seens, rare_ends = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.int64()), pa.array(sizes), pa.array(score),
-                 pa.array(bases, pa.float64()), pa.array(seens, pa.int64()), pa.array(rares, pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))),
+                 pa.array(bases, pa.float64()), pa.array(seens, pa.int64()), pa.ListArray.from_arrays(pa.array([0, *rare_ends], pa.int32()), pa.array(base_scores.rare, pa.binary())),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs))],
                 names=["row", "doc_id", "n_tokens", "n_bytes", "score", "base", "seen", "rare", "pairs"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scores = write_table(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         scored, f"row long, doc_id {kind}, n_tokens long, n_bytes long, score double, base double, seen long, "
-                "rare array<struct<token: binary, n: long>>, pairs array<long>"), name="token-scores")
-    tokens = (scores.select("row", F.explode("rare").alias("r")).select("row", "r.token", F.col("r.n").alias("times")).join(vocabulary, "token", "left")
-              .select("row", (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth)).alias("base"),
-                      F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("seen"), F.lit(0.0).alias("score")))
+                "rare array<binary>, pairs array<long>"), name="token-scores")
+    tokens = (scores.select("row", F.explode("rare").alias("token")).join(vocabulary, "token", "left")
+              .select("row", F.log10((F.coalesce("n", F.lit(0)) + 0.5) / smooth).alias("base"),
+                      F.col("n").isNotNull().cast("long").alias("seen"), F.lit(0.0).alias("score")))
     pairs = (scores.select("row", F.explode("pairs").alias("pair")).join(costs.select("pair", "cost"), "pair")
              .select("row", F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("seen"), F.col("cost").alias("score")))
     parts = ["base", "seen", "score"]
