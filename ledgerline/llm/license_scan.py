@@ -70,6 +70,20 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+#: Short mentions inside a sentence, whatever verb stands before them; their names end in ``-mention``.
+MENTIONS = {
+    "Apache-2.0-mention": "under the Apache License 2.0",
+    "Apache-2.0-name-mention": "under the Apache 2.0 License",
+    "BSD-2-Clause-mention": "under the BSD 2-Clause License",
+    "BSD-3-Clause-mention": "under the BSD 3-Clause License",
+    "ISC-mention": "under the ISC License",
+    "MIT-mention": "under the MIT License",
+    "MIT-terms-mention": "under the terms of the MIT License",
+}
+#: Identifiers that source files name in a line of their own; found under names that end in ``-tag``.
+TAGGED = ("AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0",
+          "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only",
+          "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense")
 
 
 def _full_texts() -> dict[str, str]:
@@ -77,7 +91,7 @@ def _full_texts() -> dict[str, str]:
     return {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in sorted((files("ledgerline.llm") / "licenses").iterdir(), key=lambda x: x.name)}
 
 
-TEMPLATES = NOTICES | _full_texts()
+TEMPLATES = NOTICES | MENTIONS | {f"{name}-tag": f"SPDX-License-Identifier: {name}" for name in TAGGED} | _full_texts()
 
 
 def bands_for(shingles: int, size: int) -> int:

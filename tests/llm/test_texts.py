@@ -94,6 +94,20 @@ def test_the_best_contained_licence_is_named():
     assert [x["license"] for x in next(scanner.scan([both.encode()]))] == ["GPL-2.0-or-later", "GPL-3.0-or-later"]
 
 
+def test_short_mentions_and_tags_are_found():
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT-mention"],
+        "Released under the MIT License": ["MIT"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0-tag"],
+        "# SPDX-License-Identifier: MIT": ["MIT-tag"],
+        "It is distributed under the BSD 3-clause license": ["BSD-3-Clause-mention"],
+        "The MIT campus sells a fishing license": [],
+    }
+    for text, names in texts.items():
+        for whole in (text, f"{BASE} {text} {BASE}"):
+            assert [x["license"] for x in next(license_scan.Scanner(license_scan.TEMPLATES).scan([whole.encode()]))] == names, whole
+
+
 def test_pages_show_what_a_reader_sees(spark):
     page = """<!DOCTYPE html><title>No</title><style>p{}</style><body><h1>Fish &amp;  chips</h1><p>One<br>two<p>Three <b>four</b>five
       <div hidden>no</div><div style="display: none">no</div><ol start=3><li>a<li>b</ol><script>var t = "</p>";</script>
