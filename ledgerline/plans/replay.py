@@ -9,9 +9,10 @@ same file was made. Feed rows are reduced to per-load partial aggregates
 once, each partial is expanded over the run days its load is current, and
 every report step then simply carries ``run_day`` as one more key.
 
-The expansion multiplies only the per-load partials (and the counter readings
-and click rows, which the gap fill and click pairing need individually) by
-the length of their validity interval, never the raw tracked rows.
+The expansion multiplies only the per-load partials and the click rows, which
+the click pairing needs individually, by the length of their validity
+interval, never the raw tracked rows. Counter gaps are filled once for each
+span of run days without a change nearby, and only sums are expanded.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.operators.rules import DEFAULT_KEY, formula_case
 from ledgerline.operators.series import fill_single_gaps, running_to_daily
 from ledgerline.plans.audits import rejected_deal_loads, rejected_feed_loads
+from ledgerline.plans.counters import SERIES, distinct_by_series
 from ledgerline.plans.reports import reconcile
 from ledgerline.plans.tracked import merge_daily_activity
 from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RawTables
 
 RUN = "run_day"
-SERIES = ["operator", "marketing_source"]
 
 
 def run_days(log: DataFrame) -> DataFrame:
@@ -105,6 +106,41 @@ def monthly_settlement(tables: RawTables) -> DataFrame:
         "month", "marketing_source", "commission", (F.col("payable") - F.col("commission")).alias("adjustment"), "payable")
 
 
+def filled_totals(tables: RawTables, validity: DataFrame) -> DataFrame:
+    """Filled counter totals per date and source: ``total_earnings`` holds on run days from ``start`` to before ``stop``.
+
+    A filled reading depends only on the readings of its own day and of the
+    days before and after. So each day of a series is filled once for every
+    span of run days on which the same loads hold those three days, not once
+    for every run day. Several rows of a date and source add up.
+    """
+    spans = validity.where(F.col("dataset") == "counters").groupBy(F.col("id").alias("file_id")).agg(
+        F.min(RUN).alias("_from"), F.date_add(F.max(RUN), 1).alias("_until"))
+    readings = _named(tables, "counters").select(
+        "file_id", _feed_date().alias("date"), *SERIES, measure(F.col("total_earnings")).alias("raw_total_earnings")).join(
+        broadcast_if_small(spans, tables.row_bound()), "file_id").drop("file_id").dropna(subset=["date", *SERIES])
+    near = distinct_by_series(readings, tables.row_bound("counters")).withColumn(
+        "day", F.explode(F.array(F.date_sub("date", 1), "date", F.date_add("date", 1))))
+    series_day = Window.partitionBy(*SERIES, "day")
+    edges = F.array_union(F.collect_set("_from").over(series_day), F.collect_set("_until").over(series_day))
+    parts = near.withColumn("_edges", edges).withColumn("start", F.explode(
+        F.filter("_edges", lambda edge: (edge >= F.col("_from")) & (edge < F.col("_until"))))).withColumn(
+        "stop", F.array_min(F.filter("_edges", lambda edge: edge > F.col("start"))))
+
+    # A day without a reading of its own gets a NULL reading between its neighbours.
+    state = [*SERIES, "day", "start", "stop"]
+    whole = Window.partitionBy(*state)
+    bare = ~F.max(F.col("date") == F.col("day")).over(whole) & (F.row_number().over(whole.orderBy("date")) == 1)
+    own = F.struct("date", "raw_total_earnings", "copies")
+    gap = F.struct(F.col("day").alias("date"), F.lit(None).cast("int").alias("raw_total_earnings"), F.lit(1).cast("bigint").alias("copies"))
+    dense = parts.withColumn("_bare", bare).select(*state, F.explode(
+        F.when(F.col("_bare"), F.array(own, gap)).otherwise(F.array(own))).alias("_row")).select(*state, "_row.*")
+    filled = fill_single_gaps(dense, state, [F.col("date").asc(), F.col("raw_total_earnings").asc_nulls_last()],
+                              {"raw_total_earnings": "total_earnings"}, copies="copies")
+    return filled.where(F.col("date") == F.col("day")).groupBy("date", "marketing_source", "start", "stop").agg(
+        sum_or_null(F.col("total_earnings") * F.col("copies")).alias("total_earnings"))
+
+
 def replayed_reports(tables: RawTables, days: DataFrame) -> DataFrame:
     """The final daily report as each run day in ``days`` would have produced it: ``run_day`` and the report's columns."""
     spark = tables.spark
@@ -159,30 +195,17 @@ def replayed_reports(tables: RawTables, days: DataFrame) -> DataFrame:
 
     method_1 = price(activity, ("raw_earnings", "clicks", "signups")).select(*keys, "commission")
 
-    # Method 2: counter readings expanded over run days, densified per run day.
-    readings = _expand(_named(tables, "counters").select(
-        "file_id", _feed_date().alias("date"), "operator", "marketing_source",
-        measure(F.col("total_earnings")).alias("raw_total_earnings"),
-        measure(F.col("visits")).alias("raw_visits")), validity, "counters").drop("file_id")
-    # Identical readings of a run day travel as one row with a copy count.
-    readings = collapse_copies(readings, [RUN, "date", *SERIES, "raw_total_earnings", "raw_visits"])
-    bounds = readings.groupBy(RUN).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    grid = (readings.select(RUN, *SERIES).distinct().join(bounds, RUN)
-            .select(RUN, *SERIES, F.explode(F.sequence("_lo", "_hi")).alias("date")))
-    obs = readings.select(*[F.col(c).alias(f"_r_{c}") for c in (RUN, "date", *SERIES)],
-                          "raw_total_earnings", "raw_visits", "copies")
-    cond = [grid[c] == obs[f"_r_{c}"] for c in (RUN, "date", *SERIES)]
-    dense = grid.join(obs, cond, "left").select(RUN, "date", *SERIES, "raw_total_earnings", "raw_visits",
-                                                F.coalesce(F.col("copies"), F.lit(1)).alias("copies"))
-    order = [F.col("date").asc(), F.col("raw_total_earnings").asc_nulls_last(),
-             F.col("raw_visits").asc_nulls_last()]
-    filled = fill_single_gaps(dense, [RUN, *SERIES], order,
-                              {"raw_total_earnings": "total_earnings", "raw_visits": "visits"}, copies="copies")
-    running = filled.groupBy(*keys).agg(
-        sum_or_null(F.col("total_earnings") * F.col("copies")).alias("running_total_earnings"),
-        sum_or_null(F.col("visits") * F.col("copies")).alias("running_total_visits"))
-    daily = running_to_daily(running, [RUN, "marketing_source"], "date",
-                             {"running_total_earnings": "raw_earnings", "running_total_visits": "visits"})
+    # Method 2: every source with a reading has one running total per day of the run day's calendar.
+    present = _expand(_named(tables, "counters").groupBy("file_id", "marketing_source").agg(
+        F.min(_feed_date()).alias("_lo"), F.max(_feed_date()).alias("_hi")), validity, "counters")
+    bounds = present.groupBy(RUN).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    grid = (present.select(RUN, "marketing_source").distinct().join(bounds, RUN)
+            .select(RUN, "marketing_source", F.explode(F.sequence("_lo", "_hi")).alias("date")))
+    runs = F.array(*[F.lit(r[RUN]) for r in days.collect()]).cast("array<date>")  # one for each run day
+    totals = filled_totals(tables, validity).withColumn(RUN, F.explode(
+        F.filter(runs, lambda run: (run >= F.col("start")) & (run < F.col("stop")))))
+    running = grid.join(totals.groupBy(*keys).agg(sum_or_null("total_earnings").alias("running_total_earnings")), keys, "left")
+    daily = running_to_daily(running, [RUN, "marketing_source"], "date", {"running_total_earnings": "raw_earnings"})
     click_rows = collapse_copies(mapped.where(F.col("marketing_source").isNotNull()).select(
         *[F.col(c).alias(f"_c_{c}") for c in keys], "clicks"), [f"_c_{c}" for c in keys] + ["clicks"])
     paired = daily.join(click_rows, [daily[c] == click_rows[f"_c_{c}"] for c in keys], "left").select(
