@@ -35,6 +35,10 @@ def test_refresh_publishes_everything_or_nothing(spark, tmp_path):
     assert refresh.published_version(spark, root) == published
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _bag(frame):
     return sorted((tuple(r) for r in frame.collect()), key=repr)
 
@@ -52,6 +56,15 @@ def _corrected(spark):
                        tracked=TRACKED, manual=MANUAL + CORRECTED, clicks=CLICKS, counters=COUNTERS)
 
 
+def test_withdrawn_loads_are_left_out_without_a_shuffle_of_raw_rows(spark):
+    warehouse = retract.copy_warehouse(_corrected(spark))
+    assert "Exchange hashpartitioning" not in _plan(ingest.read_warehouse(spark, warehouse).table("manual"))
+    retract.record_retraction(spark, warehouse, ingest.read_ingest_log(spark, warehouse), spark.createDataFrame([(10,)], "id bigint"))
+    left = ingest.read_warehouse(spark, warehouse).table("manual")
+    assert "Exchange hashpartitioning" not in _plan(left)
+    assert left.where("file_id = 10").isEmpty() and not left.where("file_id = 11").isEmpty()
+
+
 def test_retraction_revives_the_previous_delivery(spark):
     before = _corrected(spark)
     warehouse = retract.copy_warehouse(before)
