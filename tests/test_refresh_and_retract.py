@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import make_tables, ts
-from ledgerline.plans import refresh, reports
+from ledgerline.plans import counters, refresh, reports
 from ledgerline.session import delete_own, scratch_path
 from ledgerline.sources import ingest, retract
 from ledgerline.streaming import feeds
@@ -39,6 +39,12 @@ def _plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_refresh_fills_counter_series_once(spark, tmp_path):
+    state = _state(spark)
+    refresh.daily_refresh(state, str(tmp_path / "published"))
+    assert "Window" not in _plan(counters.filled_series(state))
+
+
 def _bag(frame):
     return sorted((tuple(r) for r in frame.collect()), key=repr)
 
