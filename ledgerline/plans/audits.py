@@ -66,8 +66,9 @@ def _log_names(tables: RawTables) -> DataFrame:
 def bad_feed_cells(tables: RawTables) -> DataFrame:
     """Every malformed date or measure cell in every delivery of the four feeds.
 
-    Cells are unpivoted with a filtered array (only bad cells leave the row),
-    then counted per (table, load, column, value) with a partial aggregate.
+    Rows with a bad cell are picked by a plain filter, as few hold one. Their
+    cells are then unpivoted with a filtered array (only bad cells leave the
+    row) and counted per (table, load, column, value) with a partial aggregate.
     """
     log = _log_names(tables)
     parts = []
@@ -76,14 +77,12 @@ def bad_feed_cells(tables: RawTables) -> DataFrame:
         rows = raw.join(log, raw["file_id"] == log["_log_id"], "left")
         text = feed_date_text(F.col("date"), F.col("file_name"))
         date_bad = text.isNotNull() & ~feed_date_is_valid(text)
-        cells = [F.struct(F.lit("date").alias("column"), F.col("date").alias("value"),
-                          date_bad.alias("bad"))]
-        for name in MEASURES[dataset]:
-            cells.append(F.struct(F.lit(name).alias("column"), F.col(name).alias("value"),
-                                  (~measure_is_valid(F.col(name))).alias("bad")))
+        checks = {"date": date_bad, **{name: ~measure_is_valid(F.col(name)) for name in MEASURES[dataset]}}
+        cells = [F.struct(F.lit(name).alias("column"), F.col(name).alias("value"), is_bad.alias("bad"))
+                 for name, is_bad in checks.items()]
         bad = F.filter(F.array(*cells), lambda c: c["bad"])
         parts.append(
-            rows.select(F.lit(table).alias("table"), "file_id", "file_name",
+            rows.where(reduce(Column.__or__, checks.values())).select(F.lit(table).alias("table"), "file_id", "file_name",
                         F.coalesce(F.col("is_current"), F.lit(False)).alias("is_current"),
                         F.explode(bad).alias("cell"))
             .select("table", "file_id", F.col("cell.column").alias("column"),

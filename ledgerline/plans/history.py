@@ -17,6 +17,7 @@ from ledgerline.plans.audits import rejected_deal_loads, rejected_feed_loads, sn
 from ledgerline.plans.reports import total_commission_by_source
 from ledgerline.operators.rules import rule_book
 from ledgerline.plans.tracked import daily_activity, mapped_clicks, price_activity, reported_commission_by_operator
+from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import RawTables
 
 
@@ -115,9 +116,11 @@ def state_as_of(tables: RawTables, cutoff) -> RawTables:
     A feed load with any malformed date or measure text and a deals load that
     cannot price (NULL or disallowed formula, formula naming signups, no
     Default rule) count as never made, so an earlier delivery stays current.
+    Their ids are written once: every later step asks which loads are current,
+    and would otherwise check all feed rows again.
     """
     state = tables.as_of(cutoff)
-    rejected = rejected_feed_loads(state).unionByName(rejected_deal_loads(state))
+    rejected = write_table(rejected_feed_loads(state).unionByName(rejected_deal_loads(state)), name="rejected-loads")
     return state.without_loads(rejected)
 
 

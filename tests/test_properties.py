@@ -73,3 +73,11 @@ def test_as_of_after_the_last_load_is_the_report(spark, data_dir):
     tables = RawTables.read(spark, _tiny(data_dir))
     late = history.commission_as_of(tables, "2100-01-01 00:00:00")
     assert _bag(late) == _bag(reports.total_commission_by_source(RawTables.read(spark, _tiny(data_dir))))
+
+
+def test_feed_rows_are_checked_once_for_a_past_state(spark, data_dir):
+    from ledgerline.plans import history
+
+    tables = RawTables.read(spark, _tiny(data_dir))
+    log = history.state_as_of(tables, "2024-03-15 00:00:00").log
+    assert log.count() and not [f for f in log.inputFiles() if "_raw.parquet" in f]
