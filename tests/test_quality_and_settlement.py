@@ -53,6 +53,22 @@ def test_key_counts_match_a_count_per_set(spark):
     assert {tuple(r)[1:] for r in quality.key_counts(frame.where("1 = 0"), ["a", "b", "c"]).collect()} == {(0, 0, 0, 0)}
 
 
+@pytest.mark.parametrize("apart", [["c"], ["b", "c"], ["a", "b", "c"]])
+def test_key_counts_do_not_depend_on_where_rows_lie(spark, apart):
+    choose = random.Random(5)
+    frame = spark.createDataFrame([tuple(choose.choice([None, "x", "y", "z"]) for _ in range(4)) for _ in range(60)], "a string, b string, c string, n string")
+    columns = ["a", "b", "c"]
+    assert sorted(quality.key_counts(frame, columns, apart).collect()) == sorted(quality.key_counts(frame, columns).collect())
+
+
+def test_whole_rows_are_shuffled_once_by_the_dividing_columns(spark):
+    frame = spark.range(9).select(*[F.col("id").alias(c) for c in "abcn"])
+    plan = quality.key_counts(frame, ["a", "b", "c"], ["a", "b"])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert "Expand" not in plan and shuffles
+    assert all("REPARTITION_BY_NUM" in x or x.startswith("_set#") for x in shuffles)
+
+
 def test_all_forty_column_sets(spark, sf_tiny):
     rows = jobs.feed_key_candidates(spark, sf_tiny).collect()
     assert Counter(r.feed for r in rows) == {"tracked": 15, "counters": 15, "manual": 7, "clicks": 3}
