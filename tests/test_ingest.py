@@ -6,7 +6,9 @@ All file contents below are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import re
 import time
 
 import pytest
@@ -144,3 +146,24 @@ def test_stream_takes_the_later_named_delivery(spark, tmp_path):
         if delivery != "d001":   # the last correction equals its predecessor in size and time
             ingest_available(spark, root, wh, cp)
             assert [r["marketing_source"] for r in current_rows(ingest.read_warehouse(spark, wh), "manual").collect()] == [source]
+
+
+def test_broken_files_match_the_rule_applied_to_whole_texts(spark, tmp_path):
+    # Delivery texts made up for the test, many of them deliberately corrupted.
+    pieces = ["a,b\n", "\n", "\r\n", '"', '"x\n\ny"', '""', "c"]
+    texts = ["".join(chosen) for n in (1, 2, 3) for chosen in itertools.product(pieces, repeat=n)]
+    for i, text in enumerate(texts):
+        (tmp_path / f"f {i}.csv").write_bytes(text.encode())
+    expected = {i for i, text in enumerate(texts)
+                if text.count('"') % 2 or re.search(r"\A\r?\n|\n\r?\n", re.sub(r'"[^"]*"', "q", text))}
+    found = ingest.broken_files(spark, [str(tmp_path)])
+    assert found == {f"{tmp_path}/f%20{i}.csv" for i in expected}
+
+
+def test_a_row_is_matched_to_its_load_without_taking_its_path_apart(spark, tmp_path):
+    (tmp_path / "clicks").mkdir()
+    (tmp_path / "clicks" / "2024-01-01 a.csv").write_text("date,brand,clicks\n2024-01-01,x,1\n")
+    pending = ingest.discover_files(spark, str(tmp_path)).collect()
+    rows = ingest.stage_files(spark, pending, 7, dt.datetime(2024, 1, 2))[0]["clicks"]
+    assert [tuple(r) for r in rows.collect()] == [("2024-01-01", "x", "1", 7)]
+    assert "regexp_extract" not in rows._jdf.queryExecution().optimizedPlan().toString()
